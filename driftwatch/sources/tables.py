@@ -69,33 +69,24 @@ def training_features(card: DataFrame) -> DataFrame:
     )
 
 
-def served(spark: SparkSession, data_dir: str, model_version: str = CHAMPION, value: str = "predicted") -> DataFrame:
-    """Per transaction, the model's latest scoring row with a non-NULL ``value``.
+def served_latest(spark: SparkSession, data_dir: str, model_version: str = CHAMPION) -> DataFrame:
+    """Per transaction the model's decision and score, each from its latest row where it is set.
 
     Retried calls give a second row with a later ``scored_at``; timed-out
-    calls have NULL score and decision and are skipped.
+    calls have NULL score and decision and are passed over.  One
+    aggregation on ``txn_id``, so the result is hash-partitioned on the
+    key it is joined on.
     """
-    s = (
-        read_table(spark, data_dir, "served_scores")
-        .where((F.col("model_version") == F.lit(model_version)) & F.col(value).isNotNull())
-        .select("txn_id", "scored_at", value)
-    )
+    s = read_table(spark, data_dir, "served_scores").where(F.col("model_version") == F.lit(model_version))
+    ts = F.col("scored_at")
     return (
         s.groupBy("txn_id")
-        .agg(F.max_by(F.col(value), F.col("scored_at")).alias(value))
-    )
-
-
-def served_both(spark: SparkSession, data_dir: str, model_version: str = CHAMPION) -> DataFrame:
-    """Per transaction, score and decision of the model's latest row with a non-NULL score."""
-    s = (
-        read_table(spark, data_dir, "served_scores")
-        .where((F.col("model_version") == F.lit(model_version)) & F.col("score").isNotNull())
-        .select("txn_id", "scored_at", "score", "predicted")
+        .agg(
+            F.max_by(F.col("predicted"), F.when(F.col("predicted").isNotNull(), ts)).alias("predicted"),
+            F.max_by(F.col("score"), F.when(F.col("score").isNotNull(), ts)).alias("score"),
+        )
+        .where(F.col("predicted").isNotNull() | F.col("score").isNotNull())
     )
-    return s.groupBy("txn_id").agg(
-        F.max_by(F.struct("score", "predicted"), F.col("scored_at")).alias("_s")
-    ).select("txn_id", "_s.score", "_s.predicted")
 
 
 def labelled_batches(spark: SparkSession, data_dir: str, columns=()) -> DataFrame:
@@ -112,7 +103,6 @@ __all__ = [
     "labelled_batches",
     "read_table",
     "reference",
-    "served",
-    "served_both",
+    "served_latest",
     "training_features",
 ]

@@ -1,4 +1,4 @@
-"""Exact running sums in value order without sending a group to one task.
+"""Exact running aggregates in value order without sending a group to one task.
 
 A window ``partitionBy(group).orderBy(value)`` sorts each whole group in a
 single task, and one batch or feature can hold a third of all rows.  The
@@ -7,43 +7,49 @@ helper here splits every group into value ranges first:
 1. approximate quantiles of the order column per group give at most
    ``n_buckets - 1`` bounds (a small table);
 2. each row gets the index of its range;
-3. per (group, range) totals are summed in range order on that small
+3. per (group, range) totals are combined in range order on that small
    table, giving each range's offset;
-4. the running sum inside a range, plus its offset, is the exact running
-   sum over the whole group.
+4. the running aggregate inside a range, combined with its offset, is the
+   exact running aggregate over the whole group.
 
-Rows must be distinct per (group, order value, tie-break columns).
+Sums and maxima are supported (both are associative).  Rows must be
+distinct per (group, order value, tie-break columns).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+_AGG = {"sum": F.sum, "max": F.max}
 
-def running_sums(
+
+def running_aggregates(
     df: DataFrame,
     group: Sequence[str],
     order: str,
-    measures: Sequence[str],
+    measures: Mapping[str, str],
     descending: bool = False,
     tiebreak: Sequence[str] = (),
     n_buckets: int = 64,
     accuracy: int = 1_000,
     prefix: str = "cum_",
 ) -> DataFrame:
-    """Adds ``<prefix><measure>``: the sum of the measure over rows at or before each row.
+    """Adds ``<prefix><measure>``: the sum or max of the measure over rows at or before each row.
 
-    "Before" is ascending ``order`` (descending with ``descending``) within
-    ``group``, rows with equal ``order`` ranked by ``tiebreak``.  Exact; the
+    ``measures`` maps a column to ``"sum"`` or ``"max"``.  "Before" is
+    ascending ``order`` (descending with ``descending``) within ``group``,
+    rows with equal ``order`` ranked by ``tiebreak``.  Exact; the
     approximate quantiles only decide how the work is split.
     """
     group = list(group)
     if not group:
-        out = running_sums(df.withColumn("_g", F.lit(0)), ["_g"], order, measures, descending, tiebreak, n_buckets, accuracy, prefix)
+        out = running_aggregates(
+            df.withColumn("_g", F.lit(0)), ["_g"], order, measures, descending, tiebreak, n_buckets, accuracy, prefix
+        )
         return out.drop("_g")
     key = F.col(order) if not descending else -F.col(order)
     keyed = df.withColumn("_k", key.cast("double"))
@@ -52,13 +58,33 @@ def running_sums(
     bucketed = keyed.join(bounds, group, "left").withColumn(
         "_b", F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")), lambda b: b < F.col("_k")))
     ).drop("_bounds")
-    totals = bucketed.groupBy(*group, "_b").agg(*[F.sum(m).alias(f"_t_{m}") for m in measures])
+    totals = bucketed.groupBy(*group, "_b").agg(*[_AGG[how](m).alias(f"_t_{m}") for m, how in measures.items()])
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group, "_b", *[F.coalesce(F.sum(f"_t_{m}").over(before), F.lit(0)).alias(f"_o_{m}") for m in measures]
-    )
+    offsets = totals.select(*group, "_b", *[_AGG[how](f"_t_{m}").over(before).alias(f"_o_{m}") for m, how in measures.items()])
     inside = Window.partitionBy(*group, "_b").orderBy("_k", *tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = bucketed.join(offsets, [*group, "_b"])
-    for m in measures:
-        out = out.withColumn(f"{prefix}{m}", F.sum(m).over(inside) + F.col(f"_o_{m}"))
+    for m, how in measures.items():
+        local = _AGG[how](m).over(inside)
+        if how == "sum":
+            combined = local + F.coalesce(F.col(f"_o_{m}"), F.lit(0))
+        else:
+            combined = F.greatest(local, F.col(f"_o_{m}"))
+        out = out.withColumn(f"{prefix}{m}", combined)
     return out.drop("_k", "_b", *[f"_o_{m}" for m in measures])
+
+
+def running_sums(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    measures: Sequence[str],
+    descending: bool = False,
+    tiebreak: Sequence[str] = (),
+    n_buckets: int = 64,
+    accuracy: int = 1_000,
+    prefix: str = "cum_",
+) -> DataFrame:
+    """Running sums of ``measures``; see :func:`running_aggregates`."""
+    return running_aggregates(
+        df, group, order, {m: "sum" for m in measures}, descending, tiebreak, n_buckets, accuracy, prefix
+    )

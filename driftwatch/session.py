@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 STORE_CONF = "spark.driftwatch.store"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "driftwatch") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "driftwatch", driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the library assumes: UTC, adaptive execution, no UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -76,3 +77,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def materialise(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Cuts the lineage (and the plan) of an intermediate result that later
+    steps read several times; a reliable checkpoint survives lost executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -36,8 +36,9 @@ def _f1(tp: Column, fp: Column, fn: Column) -> Column:
     return F.when(d > 0, F.lit(2.0) * tp / d).otherwise(F.lit(0.0))
 
 
-def macro_f1_expr(tp: Column = F.col("tp"), fp: Column = F.col("fp"), fn: Column = F.col("fn"), tn: Column = F.col("tn")) -> Column:
+def macro_f1_expr(tp: Column | None = None, fp: Column | None = None, fn: Column | None = None, tn: Column | None = None) -> Column:
     """Mean of the per-class F1 over classes present among labels or predictions."""
+    tp, fp, fn, tn = (c if c is not None else F.col(n) for c, n in ((tp, "tp"), (fp, "fp"), (fn, "fn"), (tn, "tn")))
     has1 = (tp + fp + fn) > 0
     has0 = (tn + fp + fn) > 0
     f1_1 = _f1(tp, fp, fn)

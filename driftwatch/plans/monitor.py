@@ -244,3 +244,66 @@ def week_label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     prod = read_table(spark, data_dir, "prod_txns").select("week")
     first = batches(spark, data_dir, ["target"])
     return quality.label_counts(prod, first)
+
+
+DEFAULT_RUN_DATE = dt.date(2024, 5, 13)
+
+WEEKLY_ALERT_SCHEMA = "week int, type string, severity string, max_psi double, n_drifted int, f1 double"
+
+
+class MissingBatch(RuntimeError):
+    """The scheduled batch has no rows; nothing was written."""
+
+
+def weekly_monitor_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: dt.date = DEFAULT_RUN_DATE,
+    ref_version: int = 1,
+    model_version: str = CHAMPION,
+    store: MonitorStore | None = None,
+) -> DataFrame:
+    """Scheduled entry point: monitor the batch of ``run_date`` alone and record its alerts.
+
+    The week is floor(days since the epoch / 7) + 1.  A week without rows
+    fails before anything is written.  Alerts go to the store's log once
+    per (model, week, type) and the week's F1 and PR-AUC to its metrics,
+    so a retry for the same date returns the same rows and appends
+    nothing.  Returns the week's alerts, zero to two rows.
+    """
+    from driftwatch.functions.columns import batch_of_date
+    from driftwatch.session import store_root
+
+    week = batch_of_date(run_date)
+    store = store or MonitorStore(f"{store_root(spark)}/weekly")
+    prod = read_table(spark, data_dir, "prod_txns")
+    if not prod.where(F.col("week") == F.lit(week)).select("week").limit(1).collect():
+        raise MissingBatch(f"no production rows for week {week} (run date {run_date.isoformat()}); nothing written")
+    first = batches(spark, data_dir, [*FEATURES, "target"]).where(F.col("week") == F.lit(week))
+    first = first.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ref_long = drift.long_values(reference(spark, data_dir, ref_version), [], FEATURES)
+        psi = _materialise(batch_psi(first, ref_long))
+        scores = served_latest(spark, data_dir, model_version)
+        results = _materialise(results_table(first, psi, batch_quality(first, scores)))
+    finally:
+        first.unpersist()
+    sinks.overwrite_partitions(results, store.results, ["week"])
+    sinks.overwrite_partitions(drift.feature_drift_report(psi, ["week"]), store.reports, ["week"])
+    record_alerts(spark, results, store.alert_log, model_version, dt.datetime.combine(run_date, dt.time(9, 0), dt.timezone.utc))
+    run = F.concat(F.lit("monitoring_week_"), F.lpad(F.col("week").cast("string"), 2, "0"))
+    tracked = results.select(
+        run.alias("run_name"),
+        F.explode(F.array(
+            F.struct(F.lit("f1_score").alias("name"), F.col("f1").alias("value")),
+            F.struct(F.lit("pr_auc").alias("name"), F.col("pr_auc").alias("value")),
+        )).alias("_m"),
+        F.col("week").alias("step"),
+    ).select("run_name", F.lit("metric").alias("kind"), "_m.name", "_m.value", F.lit(None).cast("string").alias("text"), "step")
+    tracked = tracked.where(F.col("value").isNotNull())
+    logged = sinks.read_or_empty(spark, store.metrics, METRICS_SCHEMA)
+    sinks.append(_materialise(tracked.join(logged.select("run_name", "name"), ["run_name", "name"], "left_anti")), store.metrics)
+    raised = alerts.all_alerts(results.withColumn("model_name", F.lit(model_version)), ["model_name"], "week")
+    return raised.join(results, "week").select(
+        F.col("week").cast("int"), "type", "severity", "max_psi", "n_drifted", "f1"
+    )

@@ -100,16 +100,13 @@ def approx_edges(
 def bin_of(value: Column, edges: Column, max_edges: int = N_BINS + 1) -> Column:
     """1-based bin of ``value`` among ``edges``; NULL when outside or missing.
 
-    Bins are [lo, hi) with the last also holding hi.  The comparison is
-    unrolled over at most ``max_edges`` edges, so it stays a plain
-    code-generated expression rather than a per-row lambda.
+    Bins are [lo, hi) with the last also holding hi.  For row-level use
+    prefer :func:`with_edge_columns` and :func:`bin_from_edge_columns`,
+    which compare against plain columns instead of array elements.
     """
-    at_or_below = sum(
-        F.coalesce((F.try_element_at(edges, F.lit(j)) <= value).cast("int"), F.lit(0))
-        for j in range(1, max_edges + 1)
-    )
+    at_or_below = F.size(F.filter(edges, lambda e: e <= value))
     k = F.size(edges)
-    last = F.try_element_at(edges, k)
+    last = F.element_at(edges, F.greatest(k, F.lit(1)))
     return (
         F.when(value.isNull() | (k < 2), F.lit(None).cast("int"))
         .when(at_or_below == 0, F.lit(None).cast("int"))
@@ -118,6 +115,39 @@ def bin_of(value: Column, edges: Column, max_edges: int = N_BINS + 1) -> Column:
     )
 
 
+def with_edge_columns(edges: DataFrame, max_edges: int = N_BINS + 1) -> DataFrame:
+    """Edges table with the list spread over ``_e1.._eN``, its length ``_k`` and last edge ``_last``.
+
+    Done once per feature on the small edges table, so the row-level
+    binning after the broadcast join only compares doubles.
+    """
+    k = F.size("edges")
+    return edges.select(
+        "*",
+        *[F.try_element_at("edges", F.lit(j)).alias(f"_e{j}") for j in range(1, max_edges + 1)],
+        k.alias("_k"),
+        F.when(k > 0, F.element_at("edges", F.greatest(k, F.lit(1)))).alias("_last"),
+    ).drop("edges")
+
+
+def bin_from_edge_columns(value: Column, max_edges: int = N_BINS + 1) -> Column:
+    """Bin of ``value`` from the columns added by :func:`with_edge_columns`."""
+    at_or_below = sum(F.when(F.col(f"_e{j}") <= value, F.lit(1)).otherwise(F.lit(0)) for j in range(1, max_edges + 1))
+    k = F.col("_k")
+    return (
+        F.when(value.isNull() | (k < 2), F.lit(None).cast("int"))
+        .when(at_or_below == 0, F.lit(None).cast("int"))
+        .when(at_or_below < k, at_or_below.cast("int"))
+        .when(value == F.col("_last"), (k - 1).cast("int"))
+    )
+
+
+def _binned(long: DataFrame, edges: DataFrame, keys: Sequence[str], keep: Sequence[str], n_bins: int) -> DataFrame:
+    """Join the broadcast edge columns on ``keys`` and add ``bin``."""
+    wide = with_edge_columns(edges.select(*keys, "edges"), n_bins + 1)
+    return long.join(F.broadcast(wide), list(keys)).select(*keep, bin_from_edge_columns(F.col("value"), n_bins + 1).alias("bin"))
+
+
 def profile_from_edges(ref_long: DataFrame, edges: DataFrame, by: Sequence[str] = ("feature",), eps: float = SHARE_EPS, n_bins: int = N_BINS) -> DataFrame:
     """Reference bins with counts and smoothed shares, features with >= 2 edges only.
 
@@ -127,9 +157,7 @@ def profile_from_edges(ref_long: DataFrame, edges: DataFrame, by: Sequence[str]
     """
     by = list(by)
     usable = edges.where(F.size("edges") >= 2)
-    binned = ref_long.join(F.broadcast(usable.select(*by, "edges")), by).select(
-        *by, bin_of(F.col("value"), F.col("edges"), n_bins + 1).alias("bin")
-    )
+    binned = _binned(ref_long, usable, by, by, n_bins)
     counts = binned.where(F.col("bin").isNotNull()).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("ref_count"))
     grid = usable.select(
         *by,
@@ -174,10 +202,10 @@ def batch_bin_counts(batch_long: DataFrame, edges: DataFrame, group: Sequence[st
     Partial aggregation collapses hot groups before the shuffle.
     """
     edge_keys = list(edge_keys)
+    extra = [k for k in edge_keys if k not in group]
     return (
-        batch_long.join(F.broadcast(edges.select(*edge_keys, "edges")), edge_keys)
-        .select(*group, *[k for k in edge_keys if k not in group], "value", bin_of(F.col("value"), F.col("edges"), n_bins + 1).alias("bin"))
-        .groupBy(*group, *[k for k in edge_keys if k not in group], "bin")
+        _binned(batch_long, edges, edge_keys, [*group, *extra, "value"], n_bins)
+        .groupBy(*group, *extra, "bin")
         .agg(F.count("value").alias("cnt"))
     )
 
@@ -199,11 +227,11 @@ def psi_from_counts(counts: DataFrame, profile: DataFrame, edges: DataFrame, gro
     extra = [k for k in edge_keys if k not in group]
     keys = group + extra
     base = profile.groupBy(*edge_keys).agg(F.sum(_psi_term(F.lit(eps), F.col("ref_share"))).alias("_base"))
-    totals = counts.groupBy(*keys).agg(F.sum("cnt").alias("n_batch"))
+    with_n = counts.withColumn("n_batch", F.sum("cnt").over(Window.partitionBy(*keys)))
+    totals = with_n.groupBy(*keys).agg(F.first("n_batch").alias("n_batch"))
     filled = (
-        counts.where(F.col("bin").isNotNull() & (F.col("cnt") > 0))
+        with_n.where(F.col("bin").isNotNull() & (F.col("cnt") > 0))
         .join(F.broadcast(profile.select(*edge_keys, "bin", "ref_share")), [*edge_keys, "bin"])
-        .join(totals, keys)
         .withColumn("_c", F.col("cnt") / F.col("n_batch") + F.lit(eps))
         .groupBy(*keys)
         .agg(F.sum(_psi_term(F.col("_c"), F.col("ref_share")) - _psi_term(F.lit(eps), F.col("ref_share"))).alias("_delta"))
@@ -224,9 +252,19 @@ def psi_from_counts(counts: DataFrame, profile: DataFrame, edges: DataFrame, gro
 
 
 def psi_table(batch_long: DataFrame, ref_long: DataFrame, group: Sequence[str] = ("week",), n_bins: int = N_BINS, eps: float = SHARE_EPS, approximate: bool = False) -> DataFrame:
-    """PSI of every feature per batch group against a reference, both in long form."""
+    """PSI of every feature per batch group against a reference, both in long form.
+
+    The edges, the profile and the batch bin counts are small (features x
+    bins rows per group) and are each written once to the checkpoint
+    folder, so the batch rows are scanned exactly once and the rest of the
+    plan works on small tables.
+    """
+    from driftwatch.session import materialise
+
     edges, profile = reference_profile(ref_long, ("feature",), n_bins, eps, approximate)
-    counts = batch_bin_counts(batch_long, edges, list(group), ("feature",), n_bins)
+    edges = materialise(edges)
+    profile = materialise(profile)
+    counts = materialise(batch_bin_counts(batch_long, edges, list(group), ("feature",), n_bins))
     return psi_from_counts(counts, profile, edges, list(group), ("feature",), eps)
 
 

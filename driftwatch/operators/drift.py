@@ -60,6 +60,7 @@ def exact_edges(ref_long: DataFrame, by: Sequence[str] = ("feature",), n_bins: i
     references.
     """
     probs = F.array(*[F.lit(p) for p in _probabilities(n_bins)])
+    ref_long = ref_long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
     agg = ref_long.groupBy(*by).agg(
         F.percentile(F.col("value"), probs).alias("_q"),
         F.count("value").alias("n_ref"),
@@ -84,6 +85,7 @@ def approx_edges(
     accuracy, not by the number of distinct values.
     """
     interior = [i / n_bins for i in range(1, n_bins)]
+    ref_long = ref_long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
     agg = ref_long.groupBy(*by).agg(
         F.percentile_approx("value", interior, accuracy).alias("_q"),
         F.min("value").alias("_lo"),
@@ -143,9 +145,10 @@ def bin_from_edge_columns(value: Column, max_edges: int = N_BINS + 1) -> Column:
 
 
 def _binned(long: DataFrame, edges: DataFrame, keys: Sequence[str], keep: Sequence[str], n_bins: int) -> DataFrame:
-    """Join the broadcast edge columns on ``keys`` and add ``bin``."""
+    """Join the broadcast edge columns on ``keys`` and add ``bin`` (NaN counts as missing)."""
     wide = with_edge_columns(edges.select(*keys, "edges"), n_bins + 1)
-    return long.join(F.broadcast(wide), list(keys)).select(*keep, bin_from_edge_columns(F.col("value"), n_bins + 1).alias("bin"))
+    clean = long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+    return clean.join(F.broadcast(wide), list(keys)).select(*keep, bin_from_edge_columns(F.col("value"), n_bins + 1).alias("bin"))
 
 
 def profile_from_edges(ref_long: DataFrame, edges: DataFrame, by: Sequence[str] = ("feature",), eps: float = SHARE_EPS, n_bins: int = N_BINS) -> DataFrame:

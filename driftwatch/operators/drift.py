@@ -51,24 +51,60 @@ def _probabilities(n_bins: int) -> list[float]:
     return [i / n_bins for i in range(n_bins + 1)]
 
 
+def exact_quantiles(long: DataFrame, probabilities: Sequence[float], by: Sequence[str] = ("feature",)) -> DataFrame:
+    """Exact linearly interpolated quantiles per group, without a per-group value buffer.
+
+    Quantile p sits at position p * (n - 1) of the n sorted values and
+    interpolates between the values at its floor and ceiling ranks (the
+    definition of Spark's ``percentile`` and NumPy's default).  The values
+    at those ranks are found from exact running counts over distinct
+    values, split into value ranges, so a feature with billions of
+    reference rows is never gathered in one task.  Returns
+    ``(by..., _q array<double>, n)``; groups without values get no row.
+    """
+    from driftwatch.operators.ordered import running_sums
+
+    by = list(by)
+    clean = long.withColumn("value", F.when(~F.isnan("value"), F.col("value"))).where(F.col("value").isNotNull())
+    points = clean.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("rc"))
+    cum = running_sums(points, by, "value", ["rc"])
+    sizes = points.groupBy(*by).agg(F.sum("rc").alias("n"))
+    pos = [F.lit(float(p)) * (F.col("n") - 1) for p in probabilities]
+    wanted = sizes.select(
+        *by, "n",
+        F.array(*[F.floor(x).cast("long") for x in pos], *[F.ceil(x).cast("long") for x in pos]).alias("_ranks"),
+    )
+    found = (
+        cum.join(F.broadcast(wanted), by)
+        .select(*by, "value", F.explode(F.array_distinct(F.filter(
+            "_ranks", lambda r: (r >= F.col("cum_rc") - F.col("rc")) & (r < F.col("cum_rc"))
+        ))).alias("_r"))
+        .groupBy(*by)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_r", "value"))).alias("_at"))
+    )
+
+    def interpolate(x):
+        lo, hi = F.floor(x).cast("long"), F.ceil(x).cast("long")
+        vlo, vhi = F.element_at("_at", lo), F.element_at("_at", hi)
+        return F.when(lo == hi, vlo).otherwise((hi.cast("double") - x) * vlo + (x - lo.cast("double")) * vhi)
+
+    return wanted.join(found, by).select(*by, F.array(*[interpolate(x) for x in pos]).alias("_q"), "n")
+
+
 def exact_edges(ref_long: DataFrame, by: Sequence[str] = ("feature",), n_bins: int = N_BINS) -> DataFrame:
     """Decile edges per group: distinct exact percentiles, ascending.
 
     Returns ``(by..., edges array<double>, n_ref)``; a group with no values
-    gets an empty list.  Spark's exact ``percentile`` keeps one counter per
-    distinct value of a group; use :func:`approx_edges` for very large
-    references.
+    gets an empty list.  See :func:`exact_quantiles` for how the ranks
+    are found without gathering a group in one task.
     """
-    probs = F.array(*[F.lit(p) for p in _probabilities(n_bins)])
-    ref_long = ref_long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
-    agg = ref_long.groupBy(*by).agg(
-        F.percentile(F.col("value"), probs).alias("_q"),
-        F.count("value").alias("n_ref"),
-    )
-    return agg.select(
+    by = list(by)
+    groups = ref_long.select(*by).distinct()
+    q = exact_quantiles(ref_long, _probabilities(n_bins), by)
+    return groups.join(q, by, "left").select(
         *by,
         F.coalesce(F.array_sort(F.array_distinct("_q")), F.array().cast("array<double>")).alias("edges"),
-        "n_ref",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_ref"),
     )
 
 

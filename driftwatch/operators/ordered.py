@@ -5,15 +5,18 @@ single task, and one batch or feature can hold a third of all rows.  The
 helper here splits every group into value ranges first:
 
 1. approximate quantiles of the order column per group give at most
-   ``n_buckets - 1`` bounds (a small table);
+   ``max_ranges - 1`` candidate bounds (a small table);
 2. each row gets the index of its range;
 3. per (group, range) totals are combined in range order on that small
    table, giving each range's offset;
 4. the running aggregate inside a range, combined with its offset, is the
    exact running aggregate over the whole group.
 
-Sums and maxima are supported (both are associative).  Rows must be
-distinct per (group, order value, tie-break columns).
+Each group gets just enough ranges for at most ``rows_per_range`` rows in
+a range (a power of two, up to ``max_ranges``), so small groups are not
+split at all and a hot group is spread over many tasks.  Sums and maxima
+are supported (both are associative).  Rows must be distinct per (group,
+order value, tie-break columns).
 """
 
 from __future__ import annotations
@@ -34,8 +37,9 @@ def running_aggregates(
     measures: Mapping[str, str],
     descending: bool = False,
     tiebreak: Sequence[str] = (),
-    n_buckets: int = 64,
-    accuracy: int = 1_000,
+    max_ranges: int = 256,
+    rows_per_range: int = 1 << 21,
+    accuracy: int = 2_000,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Adds ``<prefix><measure>``: the sum or max of the measure over rows at or before each row.
@@ -48,13 +52,20 @@ def running_aggregates(
     group = list(group)
     if not group:
         out = running_aggregates(
-            df.withColumn("_g", F.lit(0)), ["_g"], order, measures, descending, tiebreak, n_buckets, accuracy, prefix
+            df.withColumn("_g", F.lit(0)), ["_g"], order, measures, descending, tiebreak, max_ranges, rows_per_range, accuracy, prefix
         )
         return out.drop("_g")
     key = F.col(order) if not descending else -F.col(order)
     keyed = df.withColumn("_k", key.cast("double"))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = keyed.groupBy(*group).agg(F.array_distinct(F.percentile_approx("_k", probs, accuracy)).alias("_bounds"))
+    probs = [i / max_ranges for i in range(1, max_ranges)]
+    sizes = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_k", probs, accuracy).alias("_q"))
+    wanted = F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_range)), F.lit(1))
+    n_ranges = F.least(F.lit(max_ranges), F.pow(F.lit(2), F.ceil(F.log2(wanted)))).cast("int")
+    step = (F.lit(max_ranges) / n_ranges).cast("int")
+    bounds = sizes.select(
+        *group,
+        F.array_distinct(F.filter("_q", lambda x, i: (i + 1) % step == 0)).alias("_bounds"),
+    )
     bucketed = keyed.join(bounds, group, "left").withColumn(
         "_b", F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")), lambda b: b < F.col("_k")))
     ).drop("_bounds")
@@ -80,11 +91,12 @@ def running_sums(
     measures: Sequence[str],
     descending: bool = False,
     tiebreak: Sequence[str] = (),
-    n_buckets: int = 64,
-    accuracy: int = 1_000,
+    max_ranges: int = 256,
+    rows_per_range: int = 1 << 21,
+    accuracy: int = 2_000,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Running sums of ``measures``; see :func:`running_aggregates`."""
     return running_aggregates(
-        df, group, order, {m: "sum" for m in measures}, descending, tiebreak, n_buckets, accuracy, prefix
+        df, group, order, {m: "sum" for m in measures}, descending, tiebreak, max_ranges, rows_per_range, accuracy, prefix
     )

@@ -54,7 +54,7 @@ def macro_f1(df: DataFrame, group: Sequence[str], label: str = "target", pred: s
     return c.select(*group, macro_f1_expr().alias("f1"), "n")
 
 
-def average_precision(df: DataFrame, group: Sequence[str], label: str = "target", score: str = "score", n_buckets: int = 64) -> DataFrame:
+def average_precision(df: DataFrame, group: Sequence[str], label: str = "target", score: str = "score") -> DataFrame:
     """Per group: ``pr_auc`` (average precision), ``n`` and ``n_pos``.
 
     Every distinct score is a threshold and tied scores form one step:
@@ -66,7 +66,7 @@ def average_precision(df: DataFrame, group: Sequence[str], label: str = "target"
     steps = df.groupBy(*group, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count(F.lit(1)).alias("tot")
     )
-    cum = running_sums(steps, group, score, ["pos", "tot"], descending=True, n_buckets=n_buckets)
+    cum = running_sums(steps, group, score, ["pos", "tot"], descending=True)
     contrib = cum.select(*group, (F.col("pos") * F.col("cum_pos") / F.col("cum_tot")).alias("_c"), "pos", "tot")
     agg = contrib.groupBy(*group).agg(
         F.sum("_c").alias("_s"), F.sum("pos").alias("n_pos"), F.sum("tot").alias("n")

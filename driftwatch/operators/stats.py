@@ -56,8 +56,8 @@ def cdf_points(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str]
     """
     group = list(group)
     ref_long, batch_long = _clean(ref_long), _clean(batch_long)
-    refp = _reference_points(ref_long, key)
-    bp = _batch_points(batch_long, group, key)
+    refp = materialise(_reference_points(ref_long, key))
+    bp = materialise(_batch_points(batch_long, group, key))
     union = (
         refp.select(key, "value", "rc")
         .unionByName(bp.select(key, "value", F.lit(0).cast("long").alias("rc")))

@@ -80,10 +80,14 @@ def local_path(path: str) -> str:
 
 
 def materialise(df):
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table in the checkpoint folder and continue from it.
 
     Cuts the lineage (and the plan) of an intermediate result that later
-    steps read several times; a reliable checkpoint survives lost executors.
+    steps read several times.  The plan runs once, the copy is columnar
+    (later reads prune columns and push filters down), and it lives in the
+    shared checkpoint folder, so it survives lost executors.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/driftwatch-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -29,20 +29,29 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "is_integer") and not isinstance(v, bool) and not isinstance(v, int):
-        return round(float(v), digits)
+        return float(v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) if not isinstance(x, tuple) else (False, "t", str(x)) for x in row)
+def _key(row, digits=6):
+    def one(x):
+        if isinstance(x, tuple):
+            return (False, "t", str(x))
+        if isinstance(x, float):
+            return (False, "n", round(x, digits))
+        if isinstance(x, int) and not isinstance(x, bool):
+            return (False, "n", x)
+        return (x is None, str(type(x)), x if x is not None else 0)
+
+    return tuple(one(x) for x in row)
 
 
 def compare(spark_df, data_dir: str, sql: str, digits: int = 6, rel: float = 1e-6) -> None:
@@ -57,7 +66,11 @@ def compare(spark_df, data_dir: str, sql: str, digits: int = 6, rel: float = 1e-
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
         for a, b, c in zip(g, e, cols):
-            if isinstance(a, float) and isinstance(b, float):
+            if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and (isinstance(a, float) or isinstance(b, float)):
                 assert math.isclose(a, b, rel_tol=rel, abs_tol=10 ** -digits), (c, g, e)
+            elif isinstance(a, tuple) and isinstance(b, tuple):
+                assert len(a) == len(b) and all(
+                    math.isclose(x, y, rel_tol=rel, abs_tol=10 ** -digits) if isinstance(x, float) else x == y for x, y in zip(a, b)
+                ), (c, g, e)
             else:
                 assert a == b, (c, g, e)

@@ -51,22 +51,53 @@ def _probabilities(n_bins: int) -> list[float]:
     return [i / n_bins for i in range(n_bins + 1)]
 
 
-def exact_quantiles(long: DataFrame, probabilities: Sequence[float], by: Sequence[str] = ("feature",)) -> DataFrame:
-    """Exact linearly interpolated quantiles per group, without a per-group value buffer.
+def value_counts(long: DataFrame, by: Sequence[str] = ("feature",)) -> DataFrame:
+    """Rows per ``(by..., value)``, NaN folded into NULL, written once to the checkpoint folder.
+
+    Missing values keep a row (value NULL) so that groups without any
+    value are still listed.  Map-side partial counts collapse repeated
+    values before the shuffle.
+    """
+    from driftwatch.session import materialise
+
+    clean = long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+    return materialise(clean.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("rc")))
+
+
+def quantiles_from_counts(
+    points: DataFrame,
+    probabilities: Sequence[float],
+    by: Sequence[str] = ("feature",),
+    max_distinct: int = 1 << 20,
+) -> DataFrame:
+    """Exact linearly interpolated quantiles per group from ``(by..., value, rc)`` counts.
 
     Quantile p sits at position p * (n - 1) of the n sorted values and
     interpolates between the values at its floor and ceiling ranks (the
-    definition of Spark's ``percentile`` and NumPy's default).  The values
-    at those ranks are found from exact running counts over distinct
-    values, split into value ranges, so a feature with billions of
-    reference rows is never gathered in one task.  Returns
+    definition of Spark's ``percentile`` and NumPy's default).
+
+    When every group has at most ``max_distinct`` distinct values, Spark's
+    ``percentile`` runs on the counts (its buffer holds one entry per
+    distinct value, so this bound is its memory bound).  Otherwise the
+    values at the needed ranks are found from exact running counts over
+    distinct values, split into value ranges, so a feature with billions
+    of distinct reference values is never gathered in one task.  Returns
     ``(by..., _q array<double>, n)``; groups without values get no row.
     """
+    by = list(by)
+    points = points.where(F.col("value").isNotNull())
+    widest = points.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if widest <= max_distinct:
+        return points.groupBy(*by).agg(
+            F.percentile("value", [float(p) for p in probabilities], F.col("rc")).alias("_q"),
+            F.sum("rc").alias("n"),
+        )
+    return _ranked_quantiles(points, probabilities, by)
+
+
+def _ranked_quantiles(points: DataFrame, probabilities: Sequence[float], by: list[str]) -> DataFrame:
     from driftwatch.operators.ordered import running_sums
 
-    by = list(by)
-    clean = long.withColumn("value", F.when(~F.isnan("value"), F.col("value"))).where(F.col("value").isNotNull())
-    points = clean.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("rc"))
     cum = running_sums(points, by, "value", ["rc"])
     sizes = points.groupBy(*by).agg(F.sum("rc").alias("n"))
     pos = [F.lit(float(p)) * (F.col("n") - 1) for p in probabilities]
@@ -91,16 +122,32 @@ def exact_quantiles(long: DataFrame, probabilities: Sequence[float], by: Sequenc
     return wanted.join(found, by).select(*by, F.array(*[interpolate(x) for x in pos]).alias("_q"), "n")
 
 
-def exact_edges(ref_long: DataFrame, by: Sequence[str] = ("feature",), n_bins: int = N_BINS) -> DataFrame:
+def exact_quantiles(
+    long: DataFrame,
+    probabilities: Sequence[float],
+    by: Sequence[str] = ("feature",),
+    max_distinct: int = 1 << 20,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group; see :func:`quantiles_from_counts`."""
+    return quantiles_from_counts(value_counts(long, by), probabilities, by, max_distinct)
+
+
+def exact_edges(
+    ref_long: DataFrame,
+    by: Sequence[str] = ("feature",),
+    n_bins: int = N_BINS,
+    max_distinct: int = 1 << 20,
+) -> DataFrame:
     """Decile edges per group: distinct exact percentiles, ascending.
 
     Returns ``(by..., edges array<double>, n_ref)``; a group with no values
-    gets an empty list.  See :func:`exact_quantiles` for how the ranks
-    are found without gathering a group in one task.
+    gets an empty list.  The reference is scanned once, into per-value
+    counts that both the group list and the quantiles read.
     """
     by = list(by)
-    groups = ref_long.select(*by).distinct()
-    q = exact_quantiles(ref_long, _probabilities(n_bins), by)
+    points = value_counts(ref_long, by)
+    groups = points.select(*by).distinct()
+    q = quantiles_from_counts(points, _probabilities(n_bins), by, max_distinct)
     return groups.join(q, by, "left").select(
         *by,
         F.coalesce(F.array_sort(F.array_distinct("_q")), F.array().cast("array<double>")).alias("edges"),
@@ -229,7 +276,9 @@ def reference_profile(ref_long: DataFrame, by: Sequence[str] = ("feature",), n_b
 
     Returns ``(edges, profile)``; both are small and meant to be reused.
     """
-    edges = approx_edges(ref_long, by, n_bins) if approximate else exact_edges(ref_long, by, n_bins)
+    from driftwatch.session import materialise
+
+    edges = materialise(approx_edges(ref_long, by, n_bins) if approximate else exact_edges(ref_long, by, n_bins))
     return edges, profile_from_edges(ref_long, edges, by, eps, n_bins)
 
 
@@ -301,7 +350,6 @@ def psi_table(batch_long: DataFrame, ref_long: DataFrame, group: Sequence[str] =
     from driftwatch.session import materialise
 
     edges, profile = reference_profile(ref_long, ("feature",), n_bins, eps, approximate)
-    edges = materialise(edges)
     profile = materialise(profile)
     counts = materialise(batch_bin_counts(batch_long, edges, list(group), ("feature",), n_bins))
     return psi_from_counts(counts, profile, edges, list(group), ("feature",), eps)

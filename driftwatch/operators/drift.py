@@ -330,10 +330,16 @@ def psi_from_counts(counts: DataFrame, profile: DataFrame, edges: DataFrame, gro
         .when(F.col("n_batch") == 0, F.lit(None).cast("double"))
         .otherwise(F.col("_base") + F.coalesce(F.col("_delta"), F.lit(0.0)))
     )
+    # Group keys may be NULL (a batch without a merchant is still a batch), so match them null-safely.
+    filled = filled.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_delta")
+    same = [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in keys]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
     out = (
         totals.join(F.broadcast(edges.select(*edge_keys, "edges")), edge_keys, "left")
         .join(F.broadcast(base), edge_keys, "left")
-        .join(filled, keys, "left")
+        .join(filled, cond, "left")
         .select(*keys, psi.alias("psi"), F.col("n_batch").cast("long").alias("n_batch"))
     )
     return out
@@ -394,8 +400,13 @@ def drift_summary(psi: DataFrame, group: Sequence[str] = ("week",), warning: flo
 
 
 def ranked_features(psi: DataFrame, group: Sequence[str] = ("week",)) -> DataFrame:
-    """Features with a PSI, ranked per group by descending PSI, ties in reference order."""
-    w = Window.partitionBy(*group).orderBy(F.col("psi").desc(), F.col("_ord"))
+    """Features with a PSI, ranked per group by descending PSI, ties in reference order.
+
+    PSIs are compared at 12 decimals: two features with the same bin
+    shares can differ in the last bits depending on summation order, and
+    they still count as a tie.
+    """
+    w = Window.partitionBy(*group).orderBy(F.round("psi", 12).desc(), F.col("_ord"))
     return (
         psi.where(F.col("psi").isNotNull())
         .withColumn("_ord", feature_ordinal())

@@ -14,7 +14,10 @@ helper here splits every group into value ranges first:
 
 Each group gets just enough ranges for at most ``rows_per_range`` rows in
 a range (a power of two, up to ``max_ranges``), so small groups are not
-split at all and a hot group is spread over many tasks.  Sums and maxima
+split at all and a hot group is spread over many tasks.  When the largest
+group (counted first, one small aggregation) holds at most
+``rows_per_range`` rows, the split is skipped and one window per group
+does the work.  Sums and maxima
 are supported (both are associative).  Rows must be distinct per (group,
 order value, tie-break columns).
 """
@@ -57,6 +60,14 @@ def running_aggregates(
         return out.drop("_g")
     key = F.col(order) if not descending else -F.col(order)
     keyed = df.withColumn("_k", key.cast("double"))
+    largest = keyed.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= rows_per_range:
+        # Every group fits one task: a plain window is exact and bounded.
+        whole = Window.partitionBy(*group).orderBy("_k", *tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = keyed
+        for m, how in measures.items():
+            out = out.withColumn(f"{prefix}{m}", _AGG[how](m).over(whole))
+        return out.drop("_k")
     probs = [i / max_ranges for i in range(1, max_ranges)]
     sizes = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_k", probs, accuracy).alias("_q"))
     wanted = F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_range)), F.lit(1))

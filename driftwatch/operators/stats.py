@@ -41,23 +41,30 @@ def _reference_points(ref_long: DataFrame, key: str) -> DataFrame:
 
 
 def _batch_points(batch_long: DataFrame, group: Sequence[str], key: str) -> DataFrame:
-    """Batch values counted per (group, key, value): ``cnt`` rows at the value."""
-    return batch_long.where(F.col("value").isNotNull()).groupBy(*group, key, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    """Batch values counted per (group, key, value): ``cnt`` rows at the value.
+
+    Missing values are kept as one NULL point per (group, key), so the
+    pairs present can be listed from this table without another scan.
+    """
+    return batch_long.groupBy(*group, key, "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def cdf_points(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str] = ("week",), key: str = "feature") -> tuple[DataFrame, DataFrame]:
+def cdf_points(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str] = ("week",), key: str = "feature") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Both empirical CDFs at every distinct batch value.
 
-    Returns ``(points, ref_summary)``.  ``points`` has one row per
+    Returns ``(points, ref_summary, pairs)``.  ``points`` has one row per
     (group, key, value) with ``cnt``/``cum_cnt``/``m`` for the batch and
     ``rc``/``cum_rc`` (reference rows at and up to the value) and
     ``cum_rv`` (sum of reference values up to it); ``ref_summary`` has
-    ``n_ref``, ``mean_ref`` and ``sd_ref`` per key.
+    ``n_ref``, ``mean_ref`` and ``sd_ref`` per key; ``pairs`` lists every
+    (group, key) present in the batches with ``n_batch`` (its non-missing
+    values) beside the reference summary.
     """
     group = list(group)
     ref_long, batch_long = _clean(ref_long), _clean(batch_long)
     refp = materialise(_reference_points(ref_long, key))
-    bp = materialise(_batch_points(batch_long, group, key))
+    all_points = materialise(_batch_points(batch_long, group, key))
+    bp = all_points.where(F.col("value").isNotNull())
     union = (
         refp.select(key, "value", "rc")
         .unionByName(bp.select(key, "value", F.lit(0).cast("long").alias("rc")))
@@ -75,7 +82,10 @@ def cdf_points(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str]
     ref_summary = ref_long.where(F.col("value").isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("n_ref"), F.avg("value").alias("mean_ref"), F.stddev_pop("value").alias("sd_ref")
     )
-    return materialise(points), materialise(ref_summary)
+    ref_summary = materialise(ref_summary)
+    n_batch = F.sum(F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).cast("long")
+    pairs = all_points.groupBy(*group, key).agg(n_batch.alias("n_batch")).join(F.broadcast(ref_summary), key, "left")
+    return materialise(points), ref_summary, materialise(pairs)
 
 
 def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
@@ -90,12 +100,6 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(lam < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def _pairs(batch_long: DataFrame, group: Sequence[str], key: str, ref_summary: DataFrame) -> DataFrame:
-    """Every (group, key) pair present in the batches, with the reference size."""
-    pairs = _clean(batch_long).groupBy(*group, key).agg(F.count("value").alias("n_batch"))
-    return pairs.join(F.broadcast(ref_summary), key, "left")
-
-
 def ks_table(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str] = ("week",), key: str = "feature", alpha: float = KS_ALPHA) -> DataFrame:
     """KS statistic, p-value and verdict per (group, key); NULL when a side is empty.
 
@@ -103,13 +107,12 @@ def ks_table(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str] =
     F_b(v) - F_ref(v) or, just below v, as F_ref(v-) - F_b(v-).
     """
     group = list(group)
-    points, ref_summary = cdf_points(ref_long, batch_long, group, key)
+    points, ref_summary, pairs = cdf_points(ref_long, batch_long, group, key)
     pts = points.join(F.broadcast(ref_summary.select(key, "n_ref")), key)
     n, m = F.col("n_ref"), F.col("m")
     up = F.col("cum_cnt") / m - F.col("cum_rc") / n
     down = (F.col("cum_rc") - F.col("rc")) / n - (F.col("cum_cnt") - F.col("cnt")) / m
     gaps = pts.groupBy(*group, key).agg(F.max(F.greatest(up, down)).alias("_d"))
-    pairs = _pairs(batch_long, group, key, ref_summary)
     out = pairs.join(gaps, [*group, key], "left")
     has = (F.col("n_batch") > 0) & F.coalesce(F.col("n_ref") > 0, F.lit(False))
     d = F.when(has, F.greatest(F.col("_d"), F.lit(0.0)))
@@ -144,7 +147,7 @@ def wasserstein_table(
     reference rank intervals and lookup levels, ordered by rank.
     """
     group = list(group)
-    points, ref_summary = cdf_points(ref_long, batch_long, group, key)
+    points, ref_summary, pairs = cdf_points(ref_long, batch_long, group, key)
     n_tab = ref_summary.select(key, "n_ref", "mean_ref", "sd_ref")
     pts = points.join(F.broadcast(n_tab), key)
     n, m = F.col("n_ref"), F.col("m")
@@ -203,7 +206,6 @@ def wasserstein_table(
         .agg(F.sum("_a").alias("_pos"))
     )
     means = points.select(*group, key, "m", (F.col("_sv") / F.col("m")).alias("mean_b")).distinct()
-    pairs = _pairs(batch_long, group, key, ref_summary)
     out = pairs.join(means.drop("m"), [*group, key], "left").join(pos, [*group, key], "left")
     has = (F.col("n_batch") > 0) & F.coalesce(F.col("n_ref") > 0, F.lit(False))
     dist = F.when(has, F.greatest(F.lit(0.0), F.col("mean_b") - F.col("mean_ref") + F.lit(2.0) * F.coalesce(F.col("_pos"), F.lit(0.0))))

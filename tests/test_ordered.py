@@ -30,7 +30,8 @@ def test_running_sums_split_into_many_ranges(spark):
 def test_descending_with_tiebreak_and_no_group(spark):
     rows = [(float(i % 4), i) for i in range(40)]
     df = spark.createDataFrame(rows, "v double, id long").withColumn("one", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(1))
-    out = running_sums(df, [], "v", ["one"], descending=True, tiebreak=["id"], rows_per_range=3).collect()
-    ranks = {r.id: r.cum_one for r in out}
     expected = sorted(rows, key=lambda t: (-t[0], t[1]))
-    assert [ranks[i] for _, i in expected] == list(range(1, 41))
+    for per_range in (3, 1 << 21):
+        out = running_sums(df, [], "v", ["one"], descending=True, tiebreak=["id"], rows_per_range=per_range).collect()
+        ranks = {r.id: r.cum_one for r in out}
+        assert [ranks[i] for _, i in expected] == list(range(1, 41))

@@ -100,14 +100,23 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(lam < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def ks_table(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str] = ("week",), key: str = "feature", alpha: float = KS_ALPHA) -> DataFrame:
+def ks_table(
+    ref_long: DataFrame,
+    batch_long: DataFrame,
+    group: Sequence[str] = ("week",),
+    key: str = "feature",
+    alpha: float = KS_ALPHA,
+    prepared: tuple[DataFrame, DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """KS statistic, p-value and verdict per (group, key); NULL when a side is empty.
 
     The sup of |F_b - F_ref| is reached at a batch value v, either as
     F_b(v) - F_ref(v) or, just below v, as F_ref(v-) - F_b(v-).
+    ``prepared`` takes the result of :func:`cdf_points` for these inputs
+    when it is already computed.
     """
     group = list(group)
-    points, ref_summary, pairs = cdf_points(ref_long, batch_long, group, key)
+    points, ref_summary, pairs = prepared or cdf_points(ref_long, batch_long, group, key)
     pts = points.join(F.broadcast(ref_summary.select(key, "n_ref")), key)
     n, m = F.col("n_ref"), F.col("m")
     up = F.col("cum_cnt") / m - F.col("cum_rc") / n
@@ -136,6 +145,7 @@ def wasserstein_table(
     key: str = "feature",
     threshold: float = WASSERSTEIN_THRESHOLD,
     sd_floor: float = SD_FLOOR,
+    prepared: tuple[DataFrame, DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """First Wasserstein distance per (group, key), raw and over the reference sd.
 
@@ -145,9 +155,11 @@ def wasserstein_table(
     G(c) - G(u0) - b (c - u0) for u0 = max(c-, phi) < c, where G is the
     integral of Q_ref.  G at a level is found by rank: a running max over
     reference rank intervals and lookup levels, ordered by rank.
+    ``prepared`` takes the result of :func:`cdf_points` for these inputs
+    when it is already computed.
     """
     group = list(group)
-    points, ref_summary, pairs = cdf_points(ref_long, batch_long, group, key)
+    points, ref_summary, pairs = prepared or cdf_points(ref_long, batch_long, group, key)
     n_tab = ref_summary.select(key, "n_ref", "mean_ref", "sd_ref")
     pts = points.join(F.broadcast(n_tab), key)
     n, m = F.col("n_ref"), F.col("m")

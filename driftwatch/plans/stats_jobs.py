@@ -43,7 +43,8 @@ def channel_drift(spark: SparkSession, data_dir: str, ref_version: int = 1) -> D
 def dataset_drift(spark: SparkSession, data_dir: str, ref_version: int = 1) -> DataFrame:
     """Per week and monitored column: the chosen test and its verdict, plus the week's verdict.
 
-    KS and Wasserstein run on every numeric feature in one pass each;
+    KS and Wasserstein share one computation of both CDFs over the numeric
+    features, each test reading the features chosen for it;
     chi-square runs on the categorical columns and on numeric columns with
     few distinct reference values (compared as numbers).
     """
@@ -66,12 +67,30 @@ def dataset_drift(spark: SparkSession, data_dir: str, ref_version: int = 1) -> D
         cols = tests.where(F.col("test") == test).select(F.col("column_name").alias(col))
         return long_df.join(F.broadcast(cols), col, "left_semi")
 
-    ks = stats.ks_table(chosen(ref_long, "feature", "ks"), chosen(b_long, "feature", "ks"), ["week"], "feature").select(
-        "week", F.col("feature").alias("column_name"), F.lit("ks").alias("test"), "drifted"
-    )
-    ws = stats.wasserstein_table(
-        chosen(ref_long, "feature", "wasserstein"), chosen(b_long, "feature", "wasserstein"), ["week"], "feature"
-    ).select("week", F.col("feature").alias("column_name"), F.lit("wasserstein").alias("test"), "drifted")
+    # The test names in use (at most four values) decide which tests run at all.
+    in_use = {r.test for r in tests.select("test").distinct().collect()}
+    parts = []
+    numeric_tests = [t for t in ("ks", "wasserstein") if t in in_use]
+    if numeric_tests:
+        # Both numeric tests share one computation of the two CDFs; each then reads its own features.
+        numeric = tests.where(F.col("test").isin(*numeric_tests)).select(F.col("column_name").alias("feature"))
+        shared = stats.cdf_points(
+            ref_long.join(F.broadcast(numeric), "feature", "left_semi"),
+            b_long.join(F.broadcast(numeric), "feature", "left_semi"),
+            ["week"],
+            "feature",
+        )
+
+        def share_of(test):
+            cols = tests.where(F.col("test") == test).select(F.col("column_name").alias("feature"))
+            return tuple(t.join(F.broadcast(cols), "feature", "left_semi") for t in shared)
+
+        table = {"ks": stats.ks_table, "wasserstein": stats.wasserstein_table}
+        for test in numeric_tests:
+            out = table[test](
+                chosen(ref_long, "feature", test), chosen(b_long, "feature", test), ["week"], "feature", prepared=share_of(test)
+            )
+            parts.append(out.select("week", F.col("feature").alias("column_name"), F.lit(test).alias("test"), "drifted"))
 
     def as_category(v):
         return F.when(v.isNotNull(), (v + F.lit(0.0)).cast("string"))
@@ -82,11 +101,15 @@ def dataset_drift(spark: SparkSession, data_dir: str, ref_version: int = 1) -> D
     b_cats = b_long.select("week", F.col("feature").alias("column"), as_category(F.col("value")).alias("category")).unionByName(
         _channel_long(first, ["week"])
     )
-    chi = stats.categorical_table(
-        chosen(ref_cats, "column", "chi_square"), chosen(b_cats, "column", "chi_square"), ["week"], "column"
-    ).select("week", F.col("column").alias("column_name"), F.lit("chi_square").alias("test"), "drifted")
-
-    verdicts = ks.unionByName(ws).unionByName(chi)
+    if "chi_square" in in_use:
+        chi = stats.categorical_table(
+            chosen(ref_cats, "column", "chi_square"), chosen(b_cats, "column", "chi_square"), ["week"], "column"
+        )
+        parts.append(chi.select("week", F.col("column").alias("column_name"), F.lit("chi_square").alias("test"), "drifted"))
+
+    verdicts = spark.createDataFrame([], "week int, column_name string, test string, drifted boolean")
+    for part in parts:
+        verdicts = verdicts.unionByName(part.withColumn("week", F.col("week").cast("int")))
     present = b_cats.select("week", F.col("column").alias("column_name")).distinct()
     grid = present.join(F.broadcast(tests.select("column_name", "test")), "column_name")
     per_col = grid.join(verdicts, ["week", "column_name", "test"], "left")

@@ -82,17 +82,19 @@ def quantiles_from_counts(
     values at the needed ranks are found from exact running counts over
     distinct values, split into value ranges, so a feature with billions
     of distinct reference values is never gathered in one task.  Returns
-    ``(by..., _q array<double>, n)``; groups without values get no row.
+    ``(by..., _q array<double>, n)`` for every group in ``points``; a group
+    whose values are all missing gets ``_q`` NULL and ``n`` 0.
     """
     by = list(by)
-    points = points.where(F.col("value").isNotNull())
-    widest = points.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    present = F.col("value").isNotNull()
+    widest = points.where(present).groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    n = F.sum(F.when(present, F.col("rc")).otherwise(F.lit(0))).cast("long").alias("n")
     if widest <= max_distinct:
-        return points.groupBy(*by).agg(
-            F.percentile("value", [float(p) for p in probabilities], F.col("rc")).alias("_q"),
-            F.sum("rc").alias("n"),
-        )
-    return _ranked_quantiles(points, probabilities, by)
+        # percentile skips NULL values, so one aggregation lists every group with its quantiles.
+        return points.groupBy(*by).agg(F.percentile("value", [float(p) for p in probabilities], F.col("rc")).alias("_q"), n)
+    groups = points.groupBy(*by).agg(n)
+    ranked = _ranked_quantiles(points.where(present), probabilities, by).drop("n")
+    return groups.join(ranked, by, "left").select(*by, "_q", "n")
 
 
 def _ranked_quantiles(points: DataFrame, probabilities: Sequence[float], by: list[str]) -> DataFrame:
@@ -142,16 +144,14 @@ def exact_edges(
 
     Returns ``(by..., edges array<double>, n_ref)``; a group with no values
     gets an empty list.  The reference is scanned once, into per-value
-    counts that both the group list and the quantiles read.
+    counts that the quantiles read.
     """
     by = list(by)
-    points = value_counts(ref_long, by)
-    groups = points.select(*by).distinct()
-    q = quantiles_from_counts(points, _probabilities(n_bins), by, max_distinct)
-    return groups.join(q, by, "left").select(
+    q = quantiles_from_counts(value_counts(ref_long, by), _probabilities(n_bins), by, max_distinct)
+    return q.select(
         *by,
         F.coalesce(F.array_sort(F.array_distinct("_q")), F.array().cast("array<double>")).alias("edges"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_ref"),
+        F.col("n").alias("n_ref"),
     )
 
 

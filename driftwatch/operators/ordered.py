@@ -1,25 +1,19 @@
 """Exact running aggregates in value order without sending a group to one task.
 
 A window ``partitionBy(group).orderBy(value)`` sorts each whole group in a
-single task, and one batch or feature can hold a third of all rows.  The
-helper here splits every group into value ranges first:
+single task, and one batch or feature can hold a third of all rows.  Here
+the rows are range-partitioned by (group, order, tie-break) instead and
+stored once with the number of their range:
 
-1. approximate quantiles of the order column per group give at most
-   ``max_ranges - 1`` candidate bounds (a small table);
-2. each row gets the index of its range;
-3. per (group, range) totals are combined in range order on that small
-   table, giving each range's offset;
-4. the running aggregate inside a range, combined with its offset, is the
+1. totals per (group, range) are a small table, at most one row per group
+   and range boundary; summed in range order they give each range's offset;
+2. the running aggregate inside a range, combined with its offset, is the
    exact running aggregate over the whole group.
 
-Each group gets just enough ranges for at most ``rows_per_range`` rows in
-a range (a power of two, up to ``max_ranges``), so small groups are not
-split at all and a hot group is spread over many tasks.  When the largest
-group (counted first, one small aggregation) holds at most
-``rows_per_range`` rows, the split is skipped and one window per group
-does the work.  Sums and maxima
-are supported (both are associative).  Rows must be distinct per (group,
-order value, tie-break columns).
+There is one path for every size: Spark balances the ranges, their number
+follows ``spark.sql.shuffle.partitions``, and adaptive execution merges
+small ones.  Sums and maxima are supported (both are associative).  Rows
+must be distinct per (group, order value, tie-break columns).
 """
 
 from __future__ import annotations
@@ -30,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from driftwatch.session import materialise
+
 _AGG = {"sum": F.sum, "max": F.max}
 
 
@@ -40,59 +36,31 @@ def running_aggregates(
     measures: Mapping[str, str],
     descending: bool = False,
     tiebreak: Sequence[str] = (),
-    max_ranges: int = 256,
-    rows_per_range: int = 1 << 21,
-    accuracy: int = 2_000,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Adds ``<prefix><measure>``: the sum or max of the measure over rows at or before each row.
 
     ``measures`` maps a column to ``"sum"`` or ``"max"``.  "Before" is
     ascending ``order`` (descending with ``descending``) within ``group``,
-    rows with equal ``order`` ranked by ``tiebreak``.  Exact; the
-    approximate quantiles only decide how the work is split.
+    rows with equal ``order`` ranked by ``tiebreak``; NULL comes first, and
+    NULL group keys form a group of their own.  ``df`` should be narrow: it
+    is written once to the checkpoint folder.
     """
-    group = list(group)
-    if not group:
-        out = running_aggregates(
-            df.withColumn("_g", F.lit(0)), ["_g"], order, measures, descending, tiebreak, max_ranges, rows_per_range, accuracy, prefix
-        )
-        return out.drop("_g")
-    key = F.col(order) if not descending else -F.col(order)
-    keyed = df.withColumn("_k", key.cast("double"))
-    largest = keyed.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= rows_per_range:
-        # Every group fits one task: a plain window is exact and bounded.
-        whole = Window.partitionBy(*group).orderBy("_k", *tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = keyed
-        for m, how in measures.items():
-            out = out.withColumn(f"{prefix}{m}", _AGG[how](m).over(whole))
-        return out.drop("_k")
-    probs = [i / max_ranges for i in range(1, max_ranges)]
-    sizes = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_k", probs, accuracy).alias("_q"))
-    wanted = F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_range)), F.lit(1))
-    n_ranges = F.least(F.lit(max_ranges), F.pow(F.lit(2), F.ceil(F.log2(wanted)))).cast("int")
-    step = (F.lit(max_ranges) / n_ranges).cast("int")
-    bounds = sizes.select(
-        *group,
-        F.array_distinct(F.filter("_q", lambda x, i: (i + 1) % step == 0)).alias("_bounds"),
-    )
-    bucketed = keyed.join(bounds, group, "left").withColumn(
-        "_b", F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")), lambda b: b < F.col("_k")))
-    ).drop("_bounds")
-    totals = bucketed.groupBy(*group, "_b").agg(*[_AGG[how](m).alias(f"_t_{m}") for m, how in measures.items()])
-    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, "_b", *[_AGG[how](f"_t_{m}").over(before).alias(f"_o_{m}") for m, how in measures.items()])
-    inside = Window.partitionBy(*group, "_b").orderBy("_k", *tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = bucketed.join(offsets, [*group, "_b"])
+    by = [F.col(order).desc_nulls_first() if descending else F.col(order).asc_nulls_first(), *[F.col(t) for t in tiebreak]]
+    key = F.struct(*[F.col(c) for c in group]) if group else F.struct(F.lit(0).alias("all"))
+    ranged = materialise(df.withColumn("_g", key).repartitionByRange(F.col("_g"), *by).withColumn("_b", F.spark_partition_id()))
+
+    totals = ranged.groupBy("_g", "_b").agg(*[_AGG[how](m).alias(f"_t_{m}") for m, how in measures.items()])
+    before = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_g", "_b", *[_AGG[how](f"_t_{m}").over(before).alias(f"_o_{m}") for m, how in measures.items()])
+
+    inside = Window.partitionBy("_g", "_b").orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged.join(offsets, ["_g", "_b"])
     for m, how in measures.items():
         local = _AGG[how](m).over(inside)
-        if how == "sum":
-            combined = local + F.coalesce(F.col(f"_o_{m}"), F.lit(0))
-        else:
-            combined = F.greatest(local, F.col(f"_o_{m}"))
+        combined = local + F.coalesce(F.col(f"_o_{m}"), F.lit(0)) if how == "sum" else F.greatest(local, F.col(f"_o_{m}"))
         out = out.withColumn(f"{prefix}{m}", combined)
-    return out.drop("_k", "_b", *[f"_o_{m}" for m in measures])
+    return out.drop("_g", "_b", *[f"_o_{m}" for m in measures])
 
 
 def running_sums(
@@ -102,12 +70,7 @@ def running_sums(
     measures: Sequence[str],
     descending: bool = False,
     tiebreak: Sequence[str] = (),
-    max_ranges: int = 256,
-    rows_per_range: int = 1 << 21,
-    accuracy: int = 2_000,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Running sums of ``measures``; see :func:`running_aggregates`."""
-    return running_aggregates(
-        df, group, order, {m: "sum" for m in measures}, descending, tiebreak, max_ranges, rows_per_range, accuracy, prefix
-    )
+    return running_aggregates(df, group, order, {m: "sum" for m in measures}, descending, tiebreak, prefix)

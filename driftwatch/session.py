@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,24 +69,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{store_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
-
-
 def materialise(df):
     """Write ``df`` as a Parquet table in the checkpoint folder and continue from it.
 
     Cuts the lineage (and the plan) of an intermediate result that later
     steps read several times.  The plan runs once, the copy is columnar
     (later reads prune columns and push filters down), and it lives in the
-    shared checkpoint folder, so it survives lost executors.
+    shared checkpoint folder, so it survives lost executors.  The copy is
+    deleted when the session's JVM ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/driftwatch-tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

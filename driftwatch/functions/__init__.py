@@ -1,37 +1 @@
 """Column expressions used by the operators."""
-
-from driftwatch.functions.columns import (
-    batch_index,
-    batch_of_date,
-    clean_category,
-    clean_status,
-    drift_magnitude,
-    drift_phase,
-    escalation_band,
-    fixed_decimals,
-    hour_of_day,
-    is_missing,
-    log_amount,
-    psi_status,
-    seeded_hash,
-    seeded_normal,
-    seeded_uniform,
-)
-
-__all__ = [
-    "batch_index",
-    "batch_of_date",
-    "clean_category",
-    "clean_status",
-    "drift_magnitude",
-    "drift_phase",
-    "escalation_band",
-    "fixed_decimals",
-    "hour_of_day",
-    "is_missing",
-    "log_amount",
-    "psi_status",
-    "seeded_hash",
-    "seeded_normal",
-    "seeded_uniform",
-]

@@ -145,9 +145,3 @@ def seeded_normal(seed, *keys) -> Column:
 def fixed_decimals(x, places: int) -> Column:
     """Round half away from zero, then print with exactly ``places`` decimals."""
     return F.format_string(f"%.{places}f", F.round(_col(x), places))
-
-
-def is_missing(x) -> Column:
-    """NULL and NaN both count as missing."""
-    c = _col(x)
-    return c.isNull() | F.isnan(c)

@@ -25,6 +25,8 @@ from pyspark.sql.window import Window
 
 from driftwatch.constants import FEATURES, N_BINS, PSI_CRITICAL, PSI_WARNING, SHARE_EPS
 from driftwatch.functions.columns import psi_status
+from driftwatch.operators.ordered import running_sums
+from driftwatch.session import materialise
 
 
 def feature_ordinal(features: Sequence[str] = FEATURES) -> Column:
@@ -52,93 +54,54 @@ def _probabilities(n_bins: int) -> list[float]:
 
 
 def value_counts(long: DataFrame, by: Sequence[str] = ("feature",)) -> DataFrame:
-    """Rows per ``(by..., value)``, NaN folded into NULL, written once to the checkpoint folder.
+    """Rows per ``(by..., value)``, NaN folded into NULL.
 
     Missing values keep a row (value NULL) so that groups without any
     value are still listed.  Map-side partial counts collapse repeated
     values before the shuffle.
     """
-    from driftwatch.session import materialise
-
     clean = long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
-    return materialise(clean.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("rc")))
+    return clean.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("rc"))
 
 
-def quantiles_from_counts(
-    points: DataFrame,
-    probabilities: Sequence[float],
-    by: Sequence[str] = ("feature",),
-    max_distinct: int = 1 << 20,
-) -> DataFrame:
+def quantiles_from_counts(points: DataFrame, probabilities: Sequence[float], by: Sequence[str] = ("feature",)) -> DataFrame:
     """Exact linearly interpolated quantiles per group from ``(by..., value, rc)`` counts.
 
     Quantile p sits at position p * (n - 1) of the n sorted values and
-    interpolates between the values at its floor and ceiling ranks (the
-    definition of Spark's ``percentile`` and NumPy's default).
-
-    When every group has at most ``max_distinct`` distinct values, Spark's
-    ``percentile`` runs on the counts (its buffer holds one entry per
-    distinct value, so this bound is its memory bound).  Otherwise the
-    values at the needed ranks are found from exact running counts over
-    distinct values, split into value ranges, so a feature with billions
-    of distinct reference values is never gathered in one task.  Returns
-    ``(by..., _q array<double>, n)`` for every group in ``points``; a group
-    whose values are all missing gets ``_q`` NULL and ``n`` 0.
+    interpolates between the values at its floor and ceiling ranks
+    (NumPy's default).  The values at those ranks are found from exact
+    running counts over value ranges, so a feature with billions of
+    distinct values is never gathered in one task.  Returns ``(by..., _q
+    array<double>, n)`` for every group in ``points``; a group whose values
+    are all missing gets ``_q`` NULL and ``n`` 0.
     """
     by = list(by)
-    present = F.col("value").isNotNull()
-    widest = points.where(present).groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    n = F.sum(F.when(present, F.col("rc")).otherwise(F.lit(0))).cast("long").alias("n")
-    if widest <= max_distinct:
-        # percentile skips NULL values, so one aggregation lists every group with its quantiles.
-        return points.groupBy(*by).agg(F.percentile("value", [float(p) for p in probabilities], F.col("rc")).alias("_q"), n)
-    groups = points.groupBy(*by).agg(n)
-    ranked = _ranked_quantiles(points.where(present), probabilities, by).drop("n")
-    return groups.join(ranked, by, "left").select(*by, "_q", "n")
-
-
-def _ranked_quantiles(points: DataFrame, probabilities: Sequence[float], by: list[str]) -> DataFrame:
-    from driftwatch.operators.ordered import running_sums
-
-    cum = running_sums(points, by, "value", ["rc"])
-    sizes = points.groupBy(*by).agg(F.sum("rc").alias("n"))
+    counted = points.withColumn("_m", F.when(F.col("value").isNotNull(), F.col("rc")).otherwise(F.lit(0)))
+    cum = running_sums(counted, by, "value", ["_m"])
     pos = [F.lit(float(p)) * (F.col("n") - 1) for p in probabilities]
-    wanted = sizes.select(
-        *by, "n",
-        F.array(*[F.floor(x).cast("long") for x in pos], *[F.ceil(x).cast("long") for x in pos]).alias("_ranks"),
-    )
+    ranks = F.array(*[F.floor(x).cast("long") for x in pos], *[F.ceil(x).cast("long") for x in pos])
+    wanted = cum.groupBy(*by).agg(F.sum("_m").cast("long").alias("n")).withColumn("_ranks", ranks)
+    held = F.filter("_ranks", lambda r: (r >= F.col("cum__m") - F.col("_m")) & (r < F.col("cum__m")))
     found = (
         cum.join(F.broadcast(wanted), by)
-        .select(*by, "value", F.explode(F.array_distinct(F.filter(
-            "_ranks", lambda r: (r >= F.col("cum_rc") - F.col("rc")) & (r < F.col("cum_rc"))
-        ))).alias("_r"))
+        .select(*by, "value", F.explode(F.array_distinct(held)).alias("_r"))
         .groupBy(*by)
         .agg(F.map_from_entries(F.collect_list(F.struct("_r", "value"))).alias("_at"))
     )
 
-    def interpolate(x):
+    def interpolate(x: Column) -> Column:
         lo, hi = F.floor(x).cast("long"), F.ceil(x).cast("long")
         vlo, vhi = F.element_at("_at", lo), F.element_at("_at", hi)
-        return F.when(lo == hi, vlo).otherwise((hi.cast("double") - x) * vlo + (x - lo.cast("double")) * vhi)
+        return F.when(vlo == vhi, vlo).otherwise((hi.cast("double") - x) * vlo + (x - lo.cast("double")) * vhi)
 
-    return wanted.join(found, by).select(*by, F.array(*[interpolate(x) for x in pos]).alias("_q"), "n")
-
-
-def exact_quantiles(
-    long: DataFrame,
-    probabilities: Sequence[float],
-    by: Sequence[str] = ("feature",),
-    max_distinct: int = 1 << 20,
-) -> DataFrame:
-    """Exact quantiles of ``value`` per group; see :func:`quantiles_from_counts`."""
-    return quantiles_from_counts(value_counts(long, by), probabilities, by, max_distinct)
+    quantiles = F.when(F.col("n") > 0, F.array(*[interpolate(x) for x in pos]))
+    return wanted.join(found, by, "left").select(*by, quantiles.alias("_q"), "n")
 
 
 def exact_edges(
     ref_long: DataFrame,
     by: Sequence[str] = ("feature",),
     n_bins: int = N_BINS,
-    max_distinct: int = 1 << 20,
 ) -> DataFrame:
     """Decile edges per group: distinct exact percentiles, ascending.
 
@@ -147,7 +110,7 @@ def exact_edges(
     counts that the quantiles read.
     """
     by = list(by)
-    q = quantiles_from_counts(value_counts(ref_long, by), _probabilities(n_bins), by, max_distinct)
+    q = quantiles_from_counts(value_counts(ref_long, by), _probabilities(n_bins), by)
     return q.select(
         *by,
         F.coalesce(F.array_sort(F.array_distinct("_q")), F.array().cast("array<double>")).alias("edges"),
@@ -182,24 +145,6 @@ def approx_edges(
     return agg.select(*by, edges.alias("edges"), "n_ref")
 
 
-def bin_of(value: Column, edges: Column, max_edges: int = N_BINS + 1) -> Column:
-    """1-based bin of ``value`` among ``edges``; NULL when outside or missing.
-
-    Bins are [lo, hi) with the last also holding hi.  For row-level use
-    prefer :func:`with_edge_columns` and :func:`bin_from_edge_columns`,
-    which compare against plain columns instead of array elements.
-    """
-    at_or_below = F.size(F.filter(edges, lambda e: e <= value))
-    k = F.size(edges)
-    last = F.element_at(edges, F.greatest(k, F.lit(1)))
-    return (
-        F.when(value.isNull() | (k < 2), F.lit(None).cast("int"))
-        .when(at_or_below == 0, F.lit(None).cast("int"))
-        .when(at_or_below < k, at_or_below.cast("int"))
-        .when(value == last, (k - 1).cast("int"))
-    )
-
-
 def with_edge_columns(edges: DataFrame, max_edges: int = N_BINS + 1) -> DataFrame:
     """Edges table with the list spread over ``_e1.._eN``, its length ``_k`` and last edge ``_last``.
 
@@ -276,8 +221,6 @@ def reference_profile(ref_long: DataFrame, by: Sequence[str] = ("feature",), n_b
 
     Returns ``(edges, profile)``; both are small and meant to be reused.
     """
-    from driftwatch.session import materialise
-
     edges = materialise(approx_edges(ref_long, by, n_bins) if approximate else exact_edges(ref_long, by, n_bins))
     return edges, profile_from_edges(ref_long, edges, by, eps, n_bins)
 
@@ -305,44 +248,31 @@ def _psi_term(c: Column, r: Column) -> Column:
 def psi_from_counts(counts: DataFrame, profile: DataFrame, edges: DataFrame, group: Sequence[str], edge_keys: Sequence[str] = ("feature",), eps: float = SHARE_EPS) -> DataFrame:
     """PSI per (group, feature) from batch bin counts and a reference profile.
 
-    An empty batch bin has share ``eps``; rather than materialising every
-    empty bin, each feature's PSI starts from the profile's value for an
-    all-empty batch and adds a correction for each bin that holds values.
-    Returns ``(group..., feature, psi, n_batch)``.
+    The terms of the feature's bins are summed in bin order, empty bins
+    included.  No term is negative and equal shares give exactly zero, so
+    neither is or does their sum.  Returns ``(group..., feature, psi, n_batch)``.
     """
-    group = list(group)
     edge_keys = list(edge_keys)
-    extra = [k for k in edge_keys if k not in group]
-    keys = group + extra
-    base = profile.groupBy(*edge_keys).agg(F.sum(_psi_term(F.lit(eps), F.col("ref_share"))).alias("_base"))
-    with_n = counts.withColumn("n_batch", F.sum("cnt").over(Window.partitionBy(*keys)))
-    totals = with_n.groupBy(*keys).agg(F.first("n_batch").alias("n_batch"))
-    filled = (
-        with_n.where(F.col("bin").isNotNull() & (F.col("cnt") > 0))
-        .join(F.broadcast(profile.select(*edge_keys, "bin", "ref_share")), [*edge_keys, "bin"])
-        .withColumn("_c", F.col("cnt") / F.col("n_batch") + F.lit(eps))
-        .groupBy(*keys)
-        .agg(F.sum(_psi_term(F.col("_c"), F.col("ref_share")) - _psi_term(F.lit(eps), F.col("ref_share"))).alias("_delta"))
-    )
-    k = F.size(F.col("edges"))
+    keys = [*group, *(k for k in edge_keys if k not in group)]
+    per_bin = F.map_from_entries(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", "cnt"))))
+    batch = counts.groupBy(*keys).agg(F.sum("cnt").cast("long").alias("n_batch"), per_bin.alias("_cnt"))
+    shares = profile.groupBy(*edge_keys).agg(F.array_sort(F.collect_list(F.struct("bin", "ref_share"))).alias("_ref"))
+
+    def term(ref: Column) -> Column:
+        share = F.coalesce(F.try_element_at("_cnt", ref["bin"]), F.lit(0)) / F.col("n_batch") + F.lit(eps)
+        return _psi_term(share, ref["ref_share"])
+
+    total = F.aggregate("_ref", F.lit(0.0), lambda acc, ref: acc + term(ref))
     psi = (
-        F.when(F.coalesce(k, F.lit(0)) < 2, F.lit(0.0))
+        F.when(F.coalesce(F.size("edges"), F.lit(0)) < 2, F.lit(0.0))
         .when(F.col("n_batch") == 0, F.lit(None).cast("double"))
-        .otherwise(F.col("_base") + F.coalesce(F.col("_delta"), F.lit(0.0)))
+        .otherwise(total)
     )
-    # Group keys may be NULL (a batch without a merchant is still a batch), so match them null-safely.
-    filled = filled.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_delta")
-    same = [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in keys]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    out = (
-        totals.join(F.broadcast(edges.select(*edge_keys, "edges")), edge_keys, "left")
-        .join(F.broadcast(base), edge_keys, "left")
-        .join(filled, cond, "left")
-        .select(*keys, psi.alias("psi"), F.col("n_batch").cast("long").alias("n_batch"))
+    return (
+        batch.join(F.broadcast(edges.select(*edge_keys, "edges")), edge_keys, "left")
+        .join(F.broadcast(shares), edge_keys, "left")
+        .select(*keys, psi.alias("psi"), "n_batch")
     )
-    return out
 
 
 def psi_table(batch_long: DataFrame, ref_long: DataFrame, group: Sequence[str] = ("week",), n_bins: int = N_BINS, eps: float = SHARE_EPS, approximate: bool = False) -> DataFrame:
@@ -353,8 +283,6 @@ def psi_table(batch_long: DataFrame, ref_long: DataFrame, group: Sequence[str] =
     folder, so the batch rows are scanned exactly once and the rest of the
     plan works on small tables.
     """
-    from driftwatch.session import materialise
-
     edges, profile = reference_profile(ref_long, ("feature",), n_bins, eps, approximate)
     profile = materialise(profile)
     counts = materialise(batch_bin_counts(batch_long, edges, list(group), ("feature",), n_bins))

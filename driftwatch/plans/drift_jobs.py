@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from driftwatch.constants import FEATURES
 from driftwatch.operators import drift
-from driftwatch.sources.tables import batches, reference
+from driftwatch.session import materialise
+from driftwatch.sources.tables import batches, read_table, reference
 
 
 def reference_long(spark: SparkSession, data_dir: str, version: int | None = 1, keys=()) -> DataFrame:
@@ -72,9 +73,9 @@ def week_top_drifted(spark: SparkSession, data_dir: str, ref_version: int = 1, k
 
 def latest_week_report(spark: SparkSession, data_dir: str, ref_version: int = 1) -> DataFrame:
     """The per-feature report of the highest week present, however small that week is."""
-    report = week_feature_report(spark, data_dir, ref_version)
-    latest = report.agg(F.max("week").alias("week"))
-    return report.join(F.broadcast(latest), "week", "left_semi")
+    latest = read_table(spark, data_dir, "prod_txns").agg(F.max("week")).first()[0]
+    rows = batch_long(spark, data_dir).where(F.col("week") == F.lit(latest))
+    return drift.feature_drift_report(drift.psi_table(rows, reference_long(spark, data_dir, ref_version), ("week",)).withColumn("week", F.col("week").cast("int")))
 
 
 def psi_by_week_and_merchant(spark: SparkSession, data_dir: str, ref_version: int = 1) -> DataFrame:
@@ -91,7 +92,7 @@ def psi_by_week_and_merchant(spark: SparkSession, data_dir: str, ref_version: in
 def psi_by_week_approx(spark: SparkSession, data_dir: str, ref_version: int = 1, accuracy: int = 10_000) -> DataFrame:
     """PSI per week and feature from approximate reference deciles (bounded memory per feature)."""
     ref_long = reference_long(spark, data_dir, ref_version)
-    edges = drift.approx_edges(ref_long, ("feature",), accuracy=accuracy)
+    edges = materialise(drift.approx_edges(ref_long, ("feature",), accuracy=accuracy))
     profile = drift.profile_from_edges(ref_long, edges)
     counts = drift.batch_bin_counts(batch_long(spark, data_dir), edges, ("week",))
     psi = drift.psi_from_counts(counts, profile, edges, ("week",))

@@ -77,20 +77,24 @@ def ingest_batches(spark: SparkSession, delivered: DataFrame, table_path: str, r
     """Land delivered rows as a clean table partitioned by week.
 
     One row per (week, txn_id), the first received; channel trimmed and
-    lower-cased.  Only the weeks present in the delivery are rewritten,
-    so running twice gives the same table.  A per-week count of dropped
+    lower-cased.  Only the weeks present in the delivery are rewritten, with
+    the rows they already hold, so late rows join their week and running
+    twice gives the same table.  A per-week count of dropped
     copies is written beside it.
     """
     check_schema(delivered, PROD_SCHEMA)
-    clean = first_receipts(delivered).withColumn("channel", clean_category("channel"))
+    weeks = [r.week for r in delivered.select("week").distinct().collect()]  # batch numbers, which prune the table's partitions
+    earlier = sinks.read_or_empty(spark, table_path, PROD_SCHEMA).where(F.col("week").isin(weeks))
+    before = materialise(earlier.groupBy("week").agg(F.count(F.lit(1)).alias("n_before")))
+    clean = first_receipts(earlier.unionByName(delivered)).withColumn("channel", clean_category("channel"))
     sinks.overwrite_partitions(clean, table_path, ["week"])
     stored = spark.read.parquet(table_path).select(*PROD_SCHEMA.names)
     kept = stored.join(F.broadcast(delivered.select("week").distinct()), "week", "left_semi").groupBy("week").agg(
         F.count(F.lit(1)).alias("n_kept")
     )
     raw = delivered.groupBy("week").agg(F.count(F.lit(1)).alias("n_rows"))
-    report = raw.join(kept, "week", "left").select(
-        F.col("week").cast("int"), "n_rows", "n_kept", (F.col("n_rows") - F.coalesce("n_kept", F.lit(0))).alias("n_dropped")
+    report = raw.join(kept, "week", "left").join(before, "week", "left").select(
+        F.col("week").cast("int"), "n_rows", "n_kept", (F.col("n_rows") + F.coalesce("n_before", F.lit(0)) - F.coalesce("n_kept", F.lit(0))).alias("n_dropped")
     )
     sinks.overwrite(report, report_path)
     return stored

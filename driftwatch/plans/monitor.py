@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
@@ -111,6 +111,12 @@ def results_table(first: DataFrame, psi: DataFrame, qual: DataFrame) -> DataFram
     )
 
 
+def run_name(week: Column) -> Column:
+    """Name of a week's tracked run; the number has two digits at least."""
+    text = week.cast("string")
+    return F.concat(F.lit("monitoring_week_"), F.when(F.length(text) < 2, F.lpad(text, 2, "0")).otherwise(text))
+
+
 def metric_rows(results: DataFrame, top: DataFrame) -> DataFrame:
     """Per week a tracked run: named metrics and parameters in long form.
 
@@ -118,7 +124,7 @@ def metric_rows(results: DataFrame, top: DataFrame) -> DataFrame:
     psi_<feature> of the week's top features; parameters: week and
     alert_status.  NULL metrics give no row.
     """
-    run = F.concat(F.lit("monitoring_week_"), F.lpad(F.col("week").cast("string"), 2, "0"))
+    run = run_name(F.col("week"))
     metric_cols = {
         "f1_score": F.col("f1"),
         "pr_auc": F.col("pr_auc"),
@@ -291,7 +297,7 @@ def weekly_monitor_run(
     sinks.overwrite_partitions(results, store.results, ["week"])
     sinks.overwrite_partitions(drift.feature_drift_report(psi, ["week"]), store.reports, ["week"])
     record_alerts(spark, results, store.alert_log, model_version, dt.datetime.combine(run_date, dt.time(9, 0), dt.timezone.utc))
-    run = F.concat(F.lit("monitoring_week_"), F.lpad(F.col("week").cast("string"), 2, "0"))
+    run = run_name(F.col("week"))
     tracked = results.select(
         run.alias("run_name"),
         F.explode(F.array(

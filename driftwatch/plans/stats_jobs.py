@@ -114,7 +114,7 @@ def dataset_drift(spark: SparkSession, data_dir: str, ref_version: int = 1) -> D
     grid = present.join(F.broadcast(tests.select("column_name", "test")), "column_name")
     per_col = grid.join(verdicts, ["week", "column_name", "test"], "left")
     share = per_col.groupBy("week").agg(
-        (F.count_if(F.col("drifted")) / F.count("drifted")).alias("share_drifted")
+        F.try_divide(F.count_if(F.col("drifted")), F.count("drifted")).alias("share_drifted")
     )
     return per_col.join(share, "week").select(
         F.col("week").cast("int"),

@@ -87,22 +87,3 @@ def served_latest(spark: SparkSession, data_dir: str, model_version: str = CHAMP
         )
         .where(F.col("predicted").isNotNull() | F.col("score").isNotNull())
     )
-
-
-def labelled_batches(spark: SparkSession, data_dir: str, columns=()) -> DataFrame:
-    """First receipts with a known label: ``week``, ``txn_id``, ``target`` and ``columns``."""
-    b = batches(spark, data_dir, ["target", *columns])
-    return b.where(F.col("target").isNotNull()).select("week", "txn_id", "target", *columns)
-
-
-__all__ = [
-    "FEATURES",
-    "batches",
-    "first_receipts",
-    "history_txns",
-    "labelled_batches",
-    "read_table",
-    "reference",
-    "served_latest",
-    "training_features",
-]

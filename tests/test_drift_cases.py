@@ -31,19 +31,19 @@ def test_edges_are_interpolated_deciles(spark):
     assert edges == pytest.approx([0.0, 0.4, 0.8, 1.2, 1.6, 2.0, 2.4, 2.8, 3.2, 3.6, 4.0])
 
 
-@pytest.mark.parametrize("max_distinct", [1 << 20, 0], ids=["percentile", "ranked"])
-def test_both_quantile_paths_match_numpy(spark, max_distinct):
+def test_edges_match_numpy(spark):
     import numpy as np
 
     groups = {
         "ties": [1.0, 1.0, 1.0, 2.0, 2.0, 7.5, 7.5, 7.5, 7.5, 10.0, float("nan"), None],
         "constant": [3.0] * 5,
+        "rounding": [7.81] * 52,
         "spread": [float(v) * 0.37 - 4.0 for v in range(41)],
         "empty": [None, float("nan")],
     }
     rows = [(g, v) for g, vals in groups.items() for v in vals]
     long = spark.createDataFrame(rows, "feature string, value double")
-    got = {r.feature: (r.edges, r.n_ref) for r in drift.exact_edges(long, max_distinct=max_distinct).collect()}
+    got = {r.feature: (r.edges, r.n_ref) for r in drift.exact_edges(long).collect()}
     assert set(got) == set(groups)
     for g, vals in groups.items():
         clean = np.array([v for v in vals if v is not None and not math.isnan(v)])
@@ -52,6 +52,7 @@ def test_both_quantile_paths_match_numpy(spark, max_distinct):
             continue
         want = sorted(set(np.percentile(clean, [10 * i for i in range(11)]).tolist()))
         assert got[g][1] == clean.size
+        assert len(got[g][0]) == len(want)
         assert got[g][0] == pytest.approx(want, abs=1e-12)
 
 

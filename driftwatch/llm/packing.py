@@ -25,14 +25,14 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.llm.rows import named, others
+from driftwatch.llm.rows import named, others, small_batches
 from driftwatch.operators.ordered import running_sums
 from driftwatch.session import materialise
 
 #: How byte-level BPE of this family splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose tokens are remembered, and their longest length.
-REMEMBERED, LONGEST = 300_000, 40
+REMEMBERED, LONGEST = 100_000, 40
 FIELDS = ("start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 
 
@@ -122,7 +122,8 @@ def pack(
     encoded = F.pandas_udf(encode, "binary").asNondeterministic()
     rest = [c for c in others(docs, [text, *FIELDS])]
     rows = docs.select(F.struct(*rest, F.lit(0).alias("_")).alias("row"), named(key).alias("key"), named(source).cast("string").alias("source"), encoded(F.coalesce(named(text), F.lit(""))).alias("ids"))
-    tokens = materialise(rows.withColumn("n", (F.octet_length("ids") / 2).cast("long")).withColumn("at", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        tokens = materialise(rows.withColumn("n", (F.octet_length("ids") / 2).cast("long")).withColumn("at", F.monotonically_increasing_id()))
 
     sizes = tokens.select("key", "at", "source", "n")
     shares = [(s, i, max(1.0, length * sequences_per_round * share)) for i, (s, share) in enumerate(source_shares(sizes, targets))]

@@ -119,11 +119,11 @@ def pack(
         for batch in texts:
             yield batch.map(ids, na_action=None)
 
+    small_batches(docs.sparkSession)
     encoded = F.pandas_udf(encode, "binary").asNondeterministic()
     rest = [c for c in others(docs, [text, *FIELDS])]
     rows = docs.select(F.struct(*rest, F.lit(0).alias("_")).alias("row"), named(key).alias("key"), named(source).cast("string").alias("source"), encoded(F.coalesce(named(text), F.lit(""))).alias("ids"))
-    with small_batches(docs.sparkSession):
-        tokens = materialise(rows.withColumn("n", (F.octet_length("ids") / 2).cast("long")).withColumn("at", F.monotonically_increasing_id()))
+    tokens = materialise(rows.withColumn("n", (F.octet_length("ids") / 2).cast("long")).withColumn("at", F.monotonically_increasing_id()))
 
     sizes = tokens.select("key", "at", "source", "n")
     shares = [(s, i, max(1.0, length * sequences_per_round * share)) for i, (s, share) in enumerate(source_shares(sizes, targets))]

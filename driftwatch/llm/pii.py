@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.llm.rows import add_fields
+from driftwatch.llm.rows import add_fields, small_batches
 
 Span = tuple[int, int]
 
@@ -208,5 +208,6 @@ def find_personal_data(docs: DataFrame, text: str | Column = "text") -> DataFram
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every found span of ``text`` replaced by its kind; a null text stays null."""
+    small_batches(docs.sparkSession)
     clean = F.pandas_udf(lambda texts: texts.map(lambda t: None if t is None else redacted(t, spans(t)[1])), "string")
     return docs.withColumn(text, clean(text))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,21 +37,18 @@ def row_function(function: Callable[..., tuple], schema: str, fields: Sequence[s
 
 def add_fields(df: DataFrame, function: Callable[..., tuple], schema: str, inputs: Sequence[Column | str]) -> DataFrame:
     """``df`` with the fields of ``schema`` ("name type, ...") computed per row; columns of these names are replaced."""
+    small_batches(df.sparkSession)
     fields = [part.split()[0] for part in schema.split(",")]
     made = next(f"made{i}" for i in range(len(df.columns) + 1) if f"made{i}" not in {c.lower() for c in df.columns})
     wide = df.select(*others(df, fields), row_function(function, schema, fields)(*inputs).alias(made))
     return wide.select(*others(wide, [made]), f"{made}.*")
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """From now on the session hands Python workers at most ``rows`` rows at a time.
 
-
-@contextmanager
-def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
-    """Jobs run inside hand Python workers ``rows`` rows at a time, which bounds memory where texts are long."""
+    Texts can be long, and Spark holds whole batches of them outside its heap.
+    """
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.llm.components import components
+from driftwatch.llm.rows import small_batches
 from driftwatch.session import materialise
 
 #: Shingles hashed at a time, which bounds memory for very long texts.
@@ -185,6 +186,7 @@ def near_duplicate_groups(docs: DataFrame, distance: int = 3, shingle_words: int
     smallest key of their group, NULL if there is none.  An empty table gives
     an empty result, and further columns of ``docs`` are ignored.
     """
+    small_batches(docs.sparkSession)
     simhash = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle_words), na_action=None).astype("int64"), "long")
     prints = materialise(docs.select(F.col(key).alias("key"), simhash(F.coalesce(text, F.lit(""))).alias("code")))
     codes = materialise(prints.groupBy("code").agg(F.min("key").alias("first")))

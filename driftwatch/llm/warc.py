@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm.rows import named
+from driftwatch.llm.rows import named, small_batches
 from driftwatch.operators.ordered import running_sums
 from driftwatch.session import materialise
 
@@ -121,6 +121,7 @@ def write_archive(
     ``date`` stands in every record, since pages carry none.
     """
     spark = pages.sparkSession
+    small_batches(spark)
     rows = pages.select(named(key).cast("long").alias("page_id"), named(url).alias("url"), F.coalesce(named(html), F.lit("")).alias("html"))
     sizes = rows.groupBy("page_id").agg(F.sum(F.octet_length("html") + F.lit(1)).alias("n"))
     shard = F.floor((F.col("cum_n") - F.col("n")) / F.lit(shard_bytes))

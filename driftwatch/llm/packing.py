@@ -121,8 +121,8 @@ def pack(
 
     small_batches(docs.sparkSession)
     encoded = F.pandas_udf(encode, "binary").asNondeterministic()
-    rest = [c for c in others(docs, [text, *FIELDS])]
-    rows = docs.select(F.struct(*rest, F.lit(0).alias("_")).alias("row"), named(key).alias("key"), named(source).cast("string").alias("source"), encoded(F.coalesce(named(text), F.lit(""))).alias("ids"))
+    rest = others(docs, [text, *FIELDS])
+    rows = docs.select(F.struct(*rest).alias("row"), named(key).alias("key"), named(source).cast("string").alias("source"), encoded(F.coalesce(named(text), F.lit(""))).alias("ids"))
     tokens = materialise(rows.withColumn("n", (F.octet_length("ids") / 2).cast("long")).withColumn("at", F.monotonically_increasing_id()))
 
     sizes = tokens.select("key", "at", "source", "n")
@@ -144,4 +144,4 @@ def pack(
 
     last = F.expr(f"(first + n - 1) div {length}")
     pieces = F.transform(F.sequence(F.expr(f"first div {length}"), last), piece)
-    return tokens.join(placed, "at").select("row", F.inline(pieces)).select("row.*", *FIELDS).drop("_")
+    return tokens.join(placed, "at").select("row", F.inline(pieces)).select("row.*", *FIELDS)

@@ -92,8 +92,8 @@ def filter_urls(pages: DataFrame, model: PipelineModel, rules: Sequence[tuple[st
     fits it.  Columns with the names in ``FIELDS`` are replaced; repeated
     rows are answered each.
     """
-    kept = pages.select(F.struct(*others(pages, FIELDS), F.lit(0).alias("_")).alias("row"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
+    kept = pages.select(F.struct(*others(pages, FIELDS)).alias("row"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     scored = model.transform(kept.withColumn("grams", ngrams(F.col("host"), F.col("path"))))
     judged = scored.select("row", "host", "path", longest_rule(F.col("host"), F.col("path"), rules).alias("found"), vector_to_array("probability")[1].alias("block_probability"))
     verdict = F.coalesce("found.verdict", F.when(F.col("block_probability") > threshold, "block").otherwise("allow"))
-    return judged.select("row.*", "host", "path", "found.rule", verdict.alias("verdict"), "block_probability").drop("_")
+    return judged.select("row.*", "host", "path", "found.rule", verdict.alias("verdict"), "block_probability")

@@ -77,16 +77,15 @@ def quantiles_from_counts(points: DataFrame, probabilities: Sequence[float], by:
     """
     by = list(by)
     counted = points.withColumn("_m", F.when(F.col("value").isNotNull(), F.col("rc")).otherwise(F.lit(0)))
-    cum = running_sums(counted, by, "value", ["_m"])
+    cum = running_sums(counted, by, "value", ["_m"], totals=True).withColumn("n", F.col("all__m").cast("long"))
     pos = [F.lit(float(p)) * (F.col("n") - 1) for p in probabilities]
     ranks = F.array(*[F.floor(x).cast("long") for x in pos], *[F.ceil(x).cast("long") for x in pos])
-    wanted = cum.groupBy(*by).agg(F.sum("_m").cast("long").alias("n")).withColumn("_ranks", ranks)
-    held = F.filter("_ranks", lambda r: (r >= F.col("cum__m") - F.col("_m")) & (r < F.col("cum__m")))
+    held = F.filter(F.array_distinct(ranks), lambda r: (r >= F.col("cum__m") - F.col("_m")) & (r < F.col("cum__m")))
     found = (
-        cum.join(F.broadcast(wanted), by)
-        .select(*by, "value", F.explode(F.array_distinct(held)).alias("_r"))
+        cum.select(*by, "n", "value", held.alias("_held"))
+        .select(*by, "n", F.when(F.size("_held") > 0, F.transform("_held", lambda r: F.struct(r.alias("rank"), F.col("value").alias("value")))).alias("_held"))
         .groupBy(*by)
-        .agg(F.map_from_entries(F.collect_list(F.struct("_r", "value"))).alias("_at"))
+        .agg(F.max("n").alias("n"), F.map_from_entries(F.flatten(F.collect_list("_held"))).alias("_at"))
     )
 
     def interpolate(x: Column) -> Column:
@@ -95,7 +94,7 @@ def quantiles_from_counts(points: DataFrame, probabilities: Sequence[float], by:
         return F.when(vlo == vhi, vlo).otherwise((hi.cast("double") - x) * vlo + (x - lo.cast("double")) * vhi)
 
     quantiles = F.when(F.col("n") > 0, F.array(*[interpolate(x) for x in pos]))
-    return wanted.join(found, by, "left").select(*by, quantiles.alias("_q"), "n")
+    return found.select(*by, quantiles.alias("_q"), "n")
 
 
 def exact_edges(
@@ -220,8 +219,11 @@ def reference_profile(ref_long: DataFrame, by: Sequence[str] = ("feature",), n_b
     """Edges and binned profile of a reference in long form.
 
     Returns ``(edges, profile)``; both are small and meant to be reused.
+    A reference without rows, such as an unknown version, is an error.
     """
     edges = materialise(approx_edges(ref_long, by, n_bins) if approximate else exact_edges(ref_long, by, n_bins))
+    if edges.isEmpty():
+        raise ValueError("the reference holds no rows; does this version exist?")
     return edges, profile_from_edges(ref_long, edges, by, eps, n_bins)
 
 
@@ -278,15 +280,13 @@ def psi_from_counts(counts: DataFrame, profile: DataFrame, edges: DataFrame, gro
 def psi_table(batch_long: DataFrame, ref_long: DataFrame, group: Sequence[str] = ("week",), n_bins: int = N_BINS, eps: float = SHARE_EPS, approximate: bool = False) -> DataFrame:
     """PSI of every feature per batch group against a reference, both in long form.
 
-    The edges, the profile and the batch bin counts are small (features x
-    bins rows per group) and are each written once to the checkpoint
-    folder, so the batch rows are scanned exactly once and the rest of the
-    plan works on small tables.
+    The edges and the result are small and are written once to the
+    checkpoint folder, so the batch rows are scanned exactly once however
+    often the result is read.
     """
     edges, profile = reference_profile(ref_long, ("feature",), n_bins, eps, approximate)
-    profile = materialise(profile)
-    counts = materialise(batch_bin_counts(batch_long, edges, list(group), ("feature",), n_bins))
-    return psi_from_counts(counts, profile, edges, list(group), ("feature",), eps)
+    counts = batch_bin_counts(batch_long, edges, list(group), ("feature",), n_bins)
+    return materialise(psi_from_counts(counts, profile, edges, list(group), ("feature",), eps))
 
 
 def bin_count_table(batch_long: DataFrame, edges: DataFrame, profile: DataFrame, group: Sequence[str] = ("week",), n_bins: int = N_BINS, eps: float = SHARE_EPS) -> DataFrame:

@@ -37,6 +37,7 @@ def running_aggregates(
     descending: bool = False,
     tiebreak: Sequence[str] = (),
     prefix: str = "cum_",
+    totals: bool = False,
 ) -> DataFrame:
     """Adds ``<prefix><measure>``: the sum or max of the measure over rows at or before each row.
 
@@ -44,15 +45,17 @@ def running_aggregates(
     ascending ``order`` (descending with ``descending``) within ``group``,
     rows with equal ``order`` ranked by ``tiebreak``; NULL comes first, and
     NULL group keys form a group of their own.  ``df`` should be narrow: it
-    is written once to the checkpoint folder.
+    is written once to the checkpoint folder.  With ``totals``,
+    ``all_<measure>`` is the aggregate of the whole group on each of its rows.
     """
     by = [F.col(order).desc_nulls_first() if descending else F.col(order).asc_nulls_first(), *[F.col(t) for t in tiebreak]]
     key = F.struct(*[F.col(c) for c in group]) if group else F.struct(F.lit(0).alias("all"))
     ranged = materialise(df.withColumn("_g", key).repartitionByRange(F.col("_g"), *by).withColumn("_b", F.spark_partition_id()))
 
-    totals = ranged.groupBy("_g", "_b").agg(*[_AGG[how](m).alias(f"_t_{m}") for m, how in measures.items()])
+    parts = ranged.groupBy("_g", "_b").agg(*[_AGG[how](m).alias(f"_t_{m}") for m, how in measures.items()])
     before = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_g", "_b", *[_AGG[how](f"_t_{m}").over(before).alias(f"_o_{m}") for m, how in measures.items()])
+    whole = [_AGG[how](f"_t_{m}").over(Window.partitionBy("_g")).alias(f"all_{m}") for m, how in measures.items()] if totals else []
+    offsets = parts.select("_g", "_b", *[_AGG[how](f"_t_{m}").over(before).alias(f"_o_{m}") for m, how in measures.items()], *whole)
 
     inside = Window.partitionBy("_g", "_b").orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = ranged.join(offsets, ["_g", "_b"])
@@ -71,6 +74,7 @@ def running_sums(
     descending: bool = False,
     tiebreak: Sequence[str] = (),
     prefix: str = "cum_",
+    totals: bool = False,
 ) -> DataFrame:
     """Running sums of ``measures``; see :func:`running_aggregates`."""
-    return running_aggregates(df, group, order, {m: "sum" for m in measures}, descending, tiebreak, prefix)
+    return running_aggregates(df, group, order, {m: "sum" for m in measures}, descending, tiebreak, prefix, totals)

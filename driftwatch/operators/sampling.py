@@ -97,12 +97,14 @@ def inject_shift(
     key: str = "txn_id",
     noise_ratio: float = 0.3,
     seed: int = 42,
+    salt: Sequence[str] = (),
 ) -> DataFrame:
     """Shift ``columns`` by magnitude x sigma plus Gaussian noise of sd noise_ratio x magnitude x sigma.
 
     ``stddevs`` is ``(feature, stddev)`` (one row per feature, broadcast as
     a single row); labels and other columns are untouched.  The noise is
-    a seeded function of the row key and the column, so reruns agree.
+    a seeded function of the row key, the column and the ``salt`` columns,
+    so reruns agree.
     """
     sig = stddevs.where(F.col("feature").isin(list(columns))).groupBy().pivot("feature", list(columns)).agg(F.first("stddev"))
     sig = sig.select(F.lit(1).alias("_one"), *[F.col(c).alias(f"_sd_{c}") for c in columns])
@@ -111,6 +113,6 @@ def inject_shift(
     out = joined
     for c in columns:
         sd = F.col(f"_sd_{c}")
-        noise = seeded_normal(seed, F.lit(c), F.col(key)) * F.lit(noise_ratio) * m * sd
+        noise = seeded_normal(seed, F.lit(c), *salt, F.col(key)) * F.lit(noise_ratio) * m * sd
         out = out.withColumn(c, F.col(c) + m * sd + noise)
     return out.drop(*[f"_sd_{c}" for c in columns])

@@ -184,8 +184,8 @@ def wasserstein_table(
     )
     ref_cum = materialise(ref_cum)
     # Levels to look up: c_hi always, u0 when it is the lower step end.
-    levels = steps.select(*group, key, "value", F.lit("hi").alias("which"), (F.col("k_hi") * F.col("n_ref")).alias("num"), "m").unionByName(
-        steps.where(~F.col("u0_is_phi")).select(*group, key, "value", F.lit("lo").alias("which"), (F.col("k_lo") * F.col("n_ref")).alias("num"), "m")
+    levels = steps.select(*group, key, "value", F.lit("hi").alias("which"), (F.col("k_hi").cast("decimal(19,0)") * F.col("n_ref")).alias("num"), "m").unionByName(
+        steps.where(~F.col("u0_is_phi")).select(*group, key, "value", F.lit("lo").alias("which"), (F.col("k_lo").cast("decimal(19,0)") * F.col("n_ref")).alias("num"), "m")
     )
     # Rank threshold T = ceil(num / m); level 0 has G = 0 and needs no lookup.
     levels = materialise(levels.withColumn("rank", F.expr("(num + m - 1) div m")))
@@ -200,7 +200,7 @@ def wasserstein_table(
     found = matched.join(ref_cum.withColumn("start", (F.col("cum_lt") + 1).cast("long")), [key, "start"]).select(
         key, "rank", F.col("value").alias("q"), "cum_lt", "sum_lt"
     )
-    g = (F.col("sum_lt") + F.col("q") * (F.col("num") / F.col("m") - F.col("cum_lt"))) / F.col("n_ref_l")
+    g = (F.col("sum_lt") + F.col("q") * (F.col("num").cast("double") / F.col("m") - F.col("cum_lt"))) / F.col("n_ref_l")
     g_levels = (
         levels.join(found, [key, "rank"], "left")
         .join(F.broadcast(n_tab.select(key, F.col("n_ref").alias("n_ref_l"))), key)

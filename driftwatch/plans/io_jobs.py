@@ -87,7 +87,7 @@ def ingest_batches(spark: SparkSession, delivered: DataFrame, table_path: str, r
     earlier = sinks.read_or_empty(spark, table_path, PROD_SCHEMA).where(F.col("week").isin(weeks))
     before = materialise(earlier.groupBy("week").agg(F.count(F.lit(1)).alias("n_before")))
     clean = first_receipts(earlier.unionByName(delivered)).withColumn("channel", clean_category("channel"))
-    sinks.overwrite_partitions(clean, table_path, ["week"])
+    sinks.overwrite_partitions(clean, table_path, ["week"], reads_path=sinks.table_exists(spark, table_path))
     stored = spark.read.parquet(table_path).select(*PROD_SCHEMA.names)
     kept = stored.join(F.broadcast(delivered.select("week").distinct()), "week", "left_semi").groupBy("week").agg(
         F.count(F.lit(1)).alias("n_kept")

@@ -1,14 +1,14 @@
 """The end-to-end monitor: drift, quality and alert status for every batch.
 
-One plan replaces the script's loop over weeks and features:
+Weeks and features are grouping keys, not loops:
 
-* production rows are de-duplicated once (first receipt per week and
-  transaction) and feed both the drift and the quality branch;
 * PSI per (week, feature) comes from the broadcast reference profile;
-* the served model's decisions and scores are joined on ``txn_id``;
-  both sides are hash-partitioned on it, so the join adds no shuffle;
-* per-week results, the per-feature report, alerts and tracked metrics
-  are written from small per-week tables.
+* the served model's decisions and scores are joined on ``txn_id`` to the
+  labels alone, so the features are shuffled once;
+* both are computed at the same time, each from its own pruned scan;
+* results, the per-feature report, alerts and tracked metrics are written
+  from small per-week tables, the results last: a week with stored results
+  is complete.
 
 The functions taking ``(spark, data_dir)`` are the runnable jobs; the
 others are the reusable pieces.
@@ -17,16 +17,17 @@ others are the reusable pieces.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from driftwatch.constants import CHAMPION, FEATURES
 from driftwatch.operators import alerts, drift, quality
-from driftwatch.session import run_folder
+from driftwatch.functions.columns import batch_of_date
+from driftwatch.session import materialise, run_folder, store_root, together
 from driftwatch.sources import alert_log, sinks
 from driftwatch.sources.tables import batches, read_table, reference, served_latest
 
@@ -67,46 +68,32 @@ class MonitorStore:
     def metrics(self) -> str:
         return f"{self.root}/metrics"
 
-    @property
-    def psi(self) -> str:
-        return f"{self.root}/psi"
-
-
-def first_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First receipts with everything the monitor reads: features and label."""
-    return batches(spark, data_dir, [*FEATURES, "target"])
-
 
-def batch_quality(first: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per week: macro F1 and average precision of the served model on labelled rows."""
-    labelled = first.where(F.col("target").isNotNull()).select("week", "txn_id", "target")
-    joined = labelled.join(scores, "txn_id")
-    f1 = quality.macro_f1(joined.where(F.col("predicted").isNotNull()), ["week"]).select("week", "f1")
-    ap = quality.average_precision(joined.where(F.col("score").isNotNull()), ["week"]).select("week", "pr_auc")
-    return f1.join(ap, "week", "full")
+def served_rows(first: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every batch row's week and label beside the served decision and score, written once."""
+    return materialise(first.select("week", "txn_id", "target").join(scores, "txn_id", "left").drop("txn_id"))
 
 
-def batch_psi(first: DataFrame, ref_long: DataFrame) -> DataFrame:
-    """PSI per (week, feature) of the first-receipt rows against the reference."""
-    long = drift.long_values(first, ["week"], FEATURES)
-    return drift.psi_table(long, ref_long, ["week"])
+def batch_quality(served: DataFrame) -> DataFrame:
+    """Per week: rows, macro F1 and average precision of the served model on labelled rows."""
+    labelled = served.where(F.col("target").isNotNull())
+    sizes = served.groupBy("week").agg(F.count(F.lit(1)).alias("n_txn"))
+    f1 = quality.macro_f1(labelled.where(F.col("predicted").isNotNull()), ["week"]).select("week", "f1")
+    ap = quality.average_precision(labelled.where(F.col("score").isNotNull()), ["week"]).select("week", "pr_auc")
+    return sizes.join(f1, "week", "left").join(ap, "week", "left")
 
 
-def results_table(first: DataFrame, psi: DataFrame, qual: DataFrame) -> DataFrame:
+def results_table(batch: DataFrame, psi: DataFrame) -> DataFrame:
     """One row per week present: size, quality, drift summary and alert status."""
-    sizes = first.groupBy("week").agg(F.count(F.lit(1)).alias("n_txn"))
-    summary = drift.drift_summary(psi, ["week"])
-    out = sizes.join(summary, "week", "left").join(qual, "week", "left")
-    out = out.withColumn("max_psi", F.coalesce("max_psi", F.lit(0.0))).withColumn(
-        "n_drifted", F.coalesce("n_drifted", F.lit(0)).cast("int")
-    )
+    out = batch.join(drift.drift_summary(psi, ["week"]), "week", "left")
+    out = out.withColumn("max_psi", F.coalesce("max_psi", F.lit(0.0)))
     return out.select(
         F.col("week").cast("int"),
         F.col("n_txn").cast("long"),
         "f1",
         "pr_auc",
         "max_psi",
-        "n_drifted",
+        F.coalesce("n_drifted", F.lit(0)).cast("int").alias("n_drifted"),
         alerts.alert_status(F.col("max_psi"), F.col("f1")).alias("alert_status"),
     )
 
@@ -152,25 +139,18 @@ def metric_rows(results: DataFrame, top: DataFrame) -> DataFrame:
     return rows.where((F.col("kind") == "param") | F.col("value").isNotNull())
 
 
-def record_alerts(spark: SparkSession, results: DataFrame, log_path: str, model: str, run_time: dt.datetime) -> DataFrame:
-    """Append the weeks' alerts to the stored log once per (model, week, type).
-
-    Returns the rows appended by this call.
-    """
+def record_alerts(spark: SparkSession, results: DataFrame, log_path: str, model: str, run_time: dt.datetime) -> None:
+    """Append the weeks' alerts to the stored log once per (model, week, type)."""
     raised = alerts.all_alerts(results.withColumn("model_name", F.lit(model)), ["model_name"], "week")
-    new_rows = alert_log.new_alert_rows(raised, run_time)
     existing = sinks.read_or_empty(spark, log_path, alert_log.LOG_SCHEMA)
-    fresh = _materialise(alert_log.unseen(new_rows, existing).select(*alert_log.LOG_SCHEMA.names))
-    sinks.append(fresh, log_path)
-    return fresh
+    fresh = alert_log.unseen(alert_log.new_alert_rows(raised, run_time), existing)
+    sinks.append(fresh.select(*alert_log.LOG_SCHEMA.names), log_path)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint a small frame so writing it cannot re-read what it depends on."""
-    from driftwatch.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def log_metrics(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append tracked metrics and parameters once per run and name."""
+    logged = sinks.read_or_empty(spark, path, METRICS_SCHEMA).select("run_name", "name")
+    sinks.append(rows.join(logged, ["run_name", "name"], "left_anti").select(*METRICS_SCHEMA.names), path)
 
 
 def run_monitor(
@@ -180,31 +160,82 @@ def run_monitor(
     ref_version: int = 1,
     model_version: str = CHAMPION,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
+    weeks: Sequence[int] | None = None,
+    tracked: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Monitor every batch; write results, reports, alerts and metrics; return the results.
+    """Monitor every batch, or those of ``weeks``; write results, reports, alerts and metrics; return the results.
 
-    The first-receipt rows feed two actions (the PSI table, then sizes and
-    quality), so they are persisted for the run; a lost executor only
-    means recomputing its blocks from the lineage.  The PSI table (weeks x
-    features rows) is written once and read back by the report, the alert
-    and the metrics steps.
+    Results and reports of the monitored weeks replace stored ones; alerts
+    and metrics that are already stored aren't added again.  ``tracked``
+    names the metrics to log, all by default.
     """
-    first = first_batch_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+
+    def rows(columns: Sequence[str]) -> DataFrame:
+        first = batches(spark, data_dir, columns)
+        return first if weeks is None else first.where(F.col("week").isin(list(weeks)))
+
+    def drifted() -> DataFrame:
         ref_long = drift.long_values(reference(spark, data_dir, ref_version), [], FEATURES)
-        sinks.overwrite(batch_psi(first, ref_long), store.psi)
-        psi = spark.read.parquet(store.psi)
-        scores = served_latest(spark, data_dir, model_version)
-        sinks.overwrite(results_table(first, psi, batch_quality(first, scores)), store.results)
-    finally:
-        first.unpersist()
-    results = spark.read.schema(RESULT_SCHEMA).parquet(store.results)
-    sinks.overwrite(drift.feature_drift_report(psi, ["week"]), store.reports, ["week"])
-    record_alerts(spark, results, store.alert_log, model_version, run_time)
-    sinks.append(metric_rows(results, drift.top_drifted(psi, 3, ["week"])), store.metrics)
+        return drift.psi_table(drift.long_values(rows(FEATURES), ["week"], FEATURES), ref_long, ["week"])
+
+    def served() -> DataFrame:
+        first = rows(["target"])
+        scores = served_latest(spark, data_dir, model_version, None if weeks is None else first.select("txn_id"))
+        return materialise(batch_quality(served_rows(first, scores)))
+
+    psi, batch = together(spark, drifted, served)
+    results = materialise(results_table(batch, psi))
+    metrics = metric_rows(results, drift.top_drifted(psi, 3, ["week"]))
+    if tracked is not None:
+        metrics = metrics.where(F.col("name").isin(list(tracked)))
+
+    def save(table: DataFrame, path: str) -> None:
+        """Replaces the monitored weeks; every task writes the files of its own weeks."""
+        spread = table.repartition(spark.sparkContext.defaultParallelism, "week")
+        (sinks.overwrite if weeks is None else sinks.overwrite_partitions)(spread, path, ["week"])
+
+    together(
+        spark,
+        lambda: save(drift.feature_drift_report(psi, ["week"]), store.reports),
+        lambda: record_alerts(spark, results, store.alert_log, model_version, run_time),
+        lambda: log_metrics(spark, metrics, store.metrics),
+    )
+    save(results, store.results)
     return results
 
 
+def stored_results(spark: SparkSession, store: MonitorStore) -> DataFrame:
+    """The stored results table; empty before the first run."""
+    columns = [c.split()[0] for c in RESULT_SCHEMA.split(",")]
+    return sinks.read_or_empty(spark, store.results, RESULT_SCHEMA).select(*columns)
+
+
+def backfill(
+    spark: SparkSession,
+    data_dir: str,
+    store: MonitorStore,
+    ref_version: int = 1,
+    model_version: str = CHAMPION,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Monitor the weeks that an outage left without stored results; return the completed results table.
+
+    Missed are all weeks between the first and the last delivered one that
+    have no stored result.  ``source`` tells stored weeks from backfilled
+    ones and from those without data (``no_data``), which can't be
+    monitored.  A second run finds nothing left to do.
+    """
+    delivered = {r.week for r in read_table(spark, data_dir, "prod_txns").select("week").distinct().collect()} - {None}
+    done = {r.week for r in stored_results(spark, store).select("week").collect()}
+    missed = [w for w in range(min(delivered), max(delivered) + 1) if w not in done] if delivered else []
+    found = [w for w in missed if w in delivered]
+    if found:
+        run_monitor(spark, data_dir, store, ref_version, model_version, run_time, found)
+    source = F.when(F.col("week").isin(found), "backfilled").otherwise("stored")
+    absent = spark.createDataFrame([(w, 0, None, None, None, None, None, "no_data") for w in missed if w not in delivered], f"{RESULT_SCHEMA}, source string")
+    return stored_results(spark, store).withColumn("source", source).unionByName(absent)
+
+
 def monitor_batches(spark: SparkSession, data_dir: str, ref_version: int = 1, model_version: str = CHAMPION) -> DataFrame:
     """Drift, served-model quality and alert status for every weekly batch."""
     store = MonitorStore(run_folder(spark, "monitor"))
@@ -277,38 +308,13 @@ def weekly_monitor_run(
     so a retry for the same date returns the same rows and appends
     nothing.  Returns the week's alerts, zero to two rows.
     """
-    from driftwatch.functions.columns import batch_of_date
-    from driftwatch.session import store_root
-
     week = batch_of_date(run_date)
     store = store or MonitorStore(f"{store_root(spark)}/weekly")
     prod = read_table(spark, data_dir, "prod_txns")
-    if not prod.where(F.col("week") == F.lit(week)).select("week").limit(1).collect():
+    if prod.where(F.col("week") == F.lit(week)).select("week").isEmpty():
         raise MissingBatch(f"no production rows for week {week} (run date {run_date.isoformat()}); nothing written")
-    first = batches(spark, data_dir, [*FEATURES, "target"]).where(F.col("week") == F.lit(week))
-    first = first.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ref_long = drift.long_values(reference(spark, data_dir, ref_version), [], FEATURES)
-        psi = _materialise(batch_psi(first, ref_long))
-        scores = served_latest(spark, data_dir, model_version)
-        results = _materialise(results_table(first, psi, batch_quality(first, scores)))
-    finally:
-        first.unpersist()
-    sinks.overwrite_partitions(results, store.results, ["week"])
-    sinks.overwrite_partitions(drift.feature_drift_report(psi, ["week"]), store.reports, ["week"])
-    record_alerts(spark, results, store.alert_log, model_version, dt.datetime.combine(run_date, dt.time(9, 0), dt.timezone.utc))
-    run = run_name(F.col("week"))
-    tracked = results.select(
-        run.alias("run_name"),
-        F.explode(F.array(
-            F.struct(F.lit("f1_score").alias("name"), F.col("f1").alias("value")),
-            F.struct(F.lit("pr_auc").alias("name"), F.col("pr_auc").alias("value")),
-        )).alias("_m"),
-        F.col("week").alias("step"),
-    ).select("run_name", F.lit("metric").alias("kind"), "_m.name", "_m.value", F.lit(None).cast("string").alias("text"), "step")
-    tracked = tracked.where(F.col("value").isNotNull())
-    logged = sinks.read_or_empty(spark, store.metrics, METRICS_SCHEMA)
-    sinks.append(_materialise(tracked.join(logged.select("run_name", "name"), ["run_name", "name"], "left_anti")), store.metrics)
+    run_time = dt.datetime.combine(run_date, dt.time(9, 0), dt.timezone.utc)
+    results = run_monitor(spark, data_dir, store, ref_version, model_version, run_time, [week], ["f1_score", "pr_auc"])
     raised = alerts.all_alerts(results.withColumn("model_name", F.lit(model_version)), ["model_name"], "week")
     return raised.join(results, "week").select(
         F.col("week").cast("int"), "type", "severity", "max_psi", "n_drifted", "f1"

@@ -37,7 +37,7 @@ def drift_persistence(spark: SparkSession, data_dir: str, ref_version: int = 1)
 
 def labelled_first_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """First receipt per transaction, labelled rows only, with event time and features."""
-    first = batches(spark, data_dir, ["event_time", *FEATURES, "target"])
+    first = batches(spark, data_dir, ["event_time", *FEATURES, "target"], keys=["txn_id"])
     return first.where(F.col("target").isNotNull())
 
 
@@ -70,7 +70,7 @@ def model_comparison(
     promote is true on every row when the challenger beats the champion on
     both macro F1 and average precision over all shared transactions.
     """
-    labelled = batches(spark, data_dir, [*features, "target"]).where(F.col("target").isNotNull())
+    labelled = batches(spark, data_dir, [*features, "target"], keys=["txn_id"]).where(F.col("target").isNotNull())
     a, b = _scored(spark, data_dir, champion), _scored(spark, data_dir, challenger)
     both = a.select("txn_id").join(b.select("txn_id"), "txn_id")
     holdout = materialise(labelled.join(both, "txn_id"))
@@ -134,7 +134,7 @@ def reference_refresh(spark: SparkSession, data_dir: str, updated_at: dt.datetim
     The new version (highest stored plus one) and its date are written
     under the store root; the recomputed PSI replaces the stored history.
     """
-    first = batches(spark, data_dir, ["event_time", "channel", *FEATURES, "target"])
+    first = batches(spark, data_dir, ["event_time", "channel", *FEATURES, "target"], keys=["txn_id"])
     recent = response.recent_window(first, days)
     version = next_reference_version(spark, data_dir).withColumn("_one", F.lit(1))
     new_ref = recent.withColumn("_one", F.lit(1)).join(F.broadcast(version), "_one").select(

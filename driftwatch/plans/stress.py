@@ -41,7 +41,7 @@ def drift_stress_test(
     rows = drawn.join(feats, "txn_id")
     sched = sampling.drift_schedule(rows.select(F.col("batch").alias("week")).distinct())
     rows = rows.join(F.broadcast(sched.select(F.col("week").alias("batch"), "magnitude")), "batch")
-    shifted = sampling.inject_shift(rows, list(columns), "magnitude", stds, "txn_id", seed=seed)
+    shifted = sampling.inject_shift(rows, list(columns), "magnitude", stds, "txn_id", seed=seed, salt=["batch"])
     long = drift.long_values(shifted.withColumnRenamed("batch", "week"), ["week"], FEATURES)
     psi = drift.psi_table(long, reference_long(spark, data_dir, ref_version), ["week"])
     summary = materialise(drift.drift_summary(psi, ["week"]).join(F.broadcast(sched), "week"))

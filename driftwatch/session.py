@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.driftwatch.store"
@@ -84,3 +87,10 @@ def materialise(df):
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Results of independent ``steps``, whose Spark jobs are submitted at the same time."""
+    checkpoint_dir(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [started.result() for started in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]

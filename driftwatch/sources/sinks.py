@@ -1,8 +1,7 @@
 """Writers for the tables the monitor keeps: results, reports, logs, profiles.
 
 Plain Parquet folders.  Upserts rewrite only the partitions they touch
-(dynamic partition overwrite); a result that reads the table it replaces
-is checkpointed first, which also cuts its lineage.
+(dynamic partition overwrite).
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwatch.session import checkpoint_dir
+from driftwatch.session import materialise
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -40,11 +39,13 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     w.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; the others stay as they are."""
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    stable = df.checkpoint(eager=True)
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], reads_path: bool = False) -> None:
+    """Replace only the partitions present in ``df``; the others stay as they are.
+
+    ``reads_path`` says that ``df`` reads the table it replaces, so that its
+    rows are stored elsewhere first.
+    """
+    stable = materialise(df) if reads_path else df
     (
         stable.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

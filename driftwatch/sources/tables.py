@@ -32,8 +32,8 @@ def first_receipts(prod: DataFrame, keys=("week", "txn_id"), order: str = "recei
     return prod.groupBy(*keys).agg(picked).select(*keys, "_first.*").select(*prod.columns)
 
 
-def batches(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    """Production transactions, first receipt per week and transaction.
+def batches(spark: SparkSession, data_dir: str, columns=None, keys=("week", "txn_id")) -> DataFrame:
+    """Production transactions, first receipt per week and transaction (or per ``keys``).
 
     ``columns`` prunes the scan; ``week``, ``txn_id`` and ``received_at``
     are always read because the de-duplication needs them.
@@ -42,7 +42,7 @@ def batches(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     if columns is not None:
         keep = ["week", "txn_id", "received_at"] + [c for c in columns if c not in ("week", "txn_id", "received_at")]
         prod = prod.select(*keep)
-    return first_receipts(prod)
+    return first_receipts(prod, keys)
 
 
 def reference(spark: SparkSession, data_dir: str, version: int | None = 1) -> DataFrame:
@@ -69,18 +69,23 @@ def training_features(card: DataFrame) -> DataFrame:
     )
 
 
-def served_latest(spark: SparkSession, data_dir: str, model_version: str = CHAMPION) -> DataFrame:
+def served_latest(spark: SparkSession, data_dir: str, model_version: str | None = CHAMPION, txns: DataFrame | None = None) -> DataFrame:
     """Per transaction the model's decision and score, each from its latest row where it is set.
 
     Retried calls give a second row with a later ``scored_at``; timed-out
     calls have NULL score and decision and are passed over.  One
     aggregation on ``txn_id``, so the result is hash-partitioned on the
-    key it is joined on.
+    key it is joined on.  Without ``model_version``, one row per transaction
+    and model; with ``txns``, only the transactions listed there.
     """
-    s = read_table(spark, data_dir, "served_scores").where(F.col("model_version") == F.lit(model_version))
+    s = read_table(spark, data_dir, "served_scores")
+    if model_version is not None:
+        s = s.where(F.col("model_version") == F.lit(model_version))
+    if txns is not None:
+        s = s.join(txns, "txn_id", "left_semi")
     ts = F.col("scored_at")
     return (
-        s.groupBy("txn_id")
+        s.groupBy("txn_id", *([] if model_version is not None else ["model_version"]))
         .agg(
             F.max_by(F.col("predicted"), F.when(F.col("predicted").isNotNull(), ts)).alias("predicted"),
             F.max_by(F.col("score"), F.when(F.col("score").isNotNull(), ts)).alias("score"),

@@ -26,12 +26,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group; equal repeated rows become one.
 
-    Rows without an id can't be told apart by it, so they all stay.
+    Ids may be missing or shared by different texts, so a row goes by its id
+    and its text's hash; rows without an id come last in their group.
     """
-    groups = simhash.near_duplicate_groups(docs.where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash")).alias("name")
+    groups = simhash.near_duplicate_groups(docs.select(name, "text"), key="name")
+    first = groups.where("name = component_id").select("name").distinct()
+    return docs.select(F.struct("*").alias("row"), name).join(first, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -69,10 +69,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources by weights 5, 2 and 1 takes."""
     docs = materialise(table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    taken = mixing.mix(docs).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    unit = F.struct("doc_id", "source").alias("unit")
+    copies = mixing.mix(docs).groupBy(unit).agg((F.max("mix_copy") + 1).alias("copies"))
     plans = mixing.source_targets(docs).withColumnRenamed("source", "name")
-    planned = docs.join(plans, docs["source"].eqNullSafe(plans["name"])).drop("name")
-    return planned.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    planned = docs.join(plans, docs["source"].eqNullSafe(plans["name"])).select("*", unit).join(copies, "unit", "left")
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,5 +41,22 @@ def test_pipeline_stages_keep_the_columns_and_survive_odd_rows(spark, sf0001):
         assert (corpus_pipeline.pack_sequences(spark, rows, sf0001).count() > 0) == (rows is docs)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, sf0001):
+    schema = jobs.table(spark, sf0001, "documents").schema
+    texts = ["one two three four", "five six seven eight", "nine ten eleven twelve"]
+    ids = [(7, 0), (7, 0), (7, 1), (9, 1), (None, 1), (None, 2), (None, 2)]
+    docs = spark.createDataFrame([tuple({"doc_id": i, "text": texts[t]}.get(c) for c in schema.names) for i, t in ids], schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(texts[0], 7), (texts[1], 7), (texts[2], None)])
+
+
+def test_mix_counts_rows_without_id_and_rows_that_share_one(spark, tmp_path):
+    rows = [(None, "s", "a b c"), (1, "s", "a b"), (1, "s", "a b c d"), (1, "t", "a"), (2, "t", None)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = jobs.source_mix(spark, str(tmp_path)).collect()
+    assert len(out) == len(rows) and all(r.taken % max(1, r.size) == 0 and r.taken <= 3 * r.size for r in out)
+    assert sum(r.taken for r in out) >= 5
+
+
 def test_whole_pipeline(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 50

@@ -57,8 +57,8 @@ def test_ordinary_prose_has_none(text):
 
 
 def test_frames_with_odd_rows(spark):
-    rows = [(1, None, "x"), (2, "", "x"), (3, "a@b.co", "x"), (3, "a@b.co", "x"), (4, "1" * 100_000 + " " + "a" * 100_000 + "@", "x")]
+    rows = [(1, None, "x"), (2, "", "x"), (3, "a@b.co", "x"), (3, "a@b.co", "x"), (4, "1" * 100_000 + " " + "a" * 100_000 + "@ " + "0" * 9000 + "1.2.3.0", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
-    assert [r.spans for r in pii.find_personal_data(docs).orderBy("doc_id").collect()] == ["", "", "email:0:6", "email:0:6", ""]
+    assert [r.spans for r in pii.find_personal_data(docs).orderBy("doc_id").collect()] == ["", "", "email:0:6", "email:0:6", "ip:200003:209010"]
     assert [r.text for r in pii.redact(docs).orderBy("doc_id").collect()][:4] == [None, "", "[EMAIL]", "[EMAIL]"]
     assert pii.find_personal_data(docs.limit(0)).count() == pii.redact(docs.limit(0)).count() == 0

@@ -70,8 +70,12 @@ class MonitorStore:
 
 
 def served_rows(first: DataFrame, scores: DataFrame) -> DataFrame:
-    """Every batch row's week and label beside the served decision and score, written once."""
-    return materialise(first.select("week", "txn_id", "target").join(scores, "txn_id", "left").drop("txn_id"))
+    """Every batch row's week and label beside the decision and score given for it, written once.
+
+    ``scores`` has one row per transaction, or per week and transaction.
+    """
+    keys = [c for c in ("week", "txn_id") if c in scores.columns]
+    return materialise(first.select("week", "txn_id", "target").join(scores, keys, "left").drop("txn_id"))
 
 
 def batch_quality(served: DataFrame) -> DataFrame:
@@ -162,12 +166,16 @@ def run_monitor(
     run_time: dt.datetime = DEFAULT_RUN_TIME,
     weeks: Sequence[int] | None = None,
     tracked: Sequence[str] | None = None,
+    ref_rows: DataFrame | None = None,
+    scores: DataFrame | None = None,
 ) -> DataFrame:
     """Monitor every batch, or those of ``weeks``; write results, reports, alerts and metrics; return the results.
 
     Results and reports of the monitored weeks replace stored ones; alerts
     and metrics that are already stored aren't added again.  ``tracked``
-    names the metrics to log, all by default.
+    names the metrics to log, all by default.  ``ref_rows`` takes the place of
+    the folder's reference, and ``scores (week, txn_id, predicted, score)`` that
+    of the served scores.
     """
 
     def rows(columns: Sequence[str]) -> DataFrame:
@@ -175,13 +183,13 @@ def run_monitor(
         return first if weeks is None else first.where(F.col("week").isin(list(weeks)))
 
     def drifted() -> DataFrame:
-        ref_long = drift.long_values(reference(spark, data_dir, ref_version), [], FEATURES)
+        ref_long = drift.long_values(reference(spark, data_dir, ref_version) if ref_rows is None else ref_rows, [], FEATURES)
         return drift.psi_table(drift.long_values(rows(FEATURES), ["week"], FEATURES), ref_long, ["week"])
 
     def served() -> DataFrame:
         first = rows(["target"])
-        scores = served_latest(spark, data_dir, model_version, None if weeks is None else first.select("txn_id"))
-        return materialise(batch_quality(served_rows(first, scores)))
+        given = served_latest(spark, data_dir, model_version, None if weeks is None else first.select("txn_id")) if scores is None else scores
+        return materialise(batch_quality(served_rows(first, given)))
 
     psi, batch = together(spark, drifted, served)
     results = materialise(results_table(batch, psi))

@@ -8,12 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.constants import CHALLENGER, CHAMPION, FEATURES
+from driftwatch.constants import CHALLENGER, CHAMPION, FEATURES, PSI_CRITICAL
 from driftwatch.operators import drift, quality, response, sampling
 from driftwatch.plans.drift_jobs import batch_long, psi_by_week, reference_long
 from driftwatch.session import materialise, run_folder
 from driftwatch.sources import sinks
-from driftwatch.sources.tables import batches, history_txns, read_table, training_features
+from driftwatch.sources.tables import batches, first_receipts, history_txns, read_table, reference, training_features
 
 DEFAULT_REFRESH_TIME = dt.datetime(2025, 1, 6, 0, 0, 0, tzinfo=dt.timezone.utc)
 SEGMENT_FEATURES = ("v14", "v10", "v4", "amount_log")
@@ -161,3 +161,39 @@ def reference_refresh(spark: SparkSession, data_dir: str, updated_at: dt.datetim
     )
     sinks.overwrite(out, f"{root}/psi_history")
     return spark.read.parquet(f"{root}/psi_history")
+
+
+def reference_rollover(spark: SparkSession, data_dir: str, days: int = 60, confirm: int = 3, level: float = PSI_CRITICAL, store: str | None = None) -> DataFrame:
+    """Monitor week by week; after ``confirm`` drifted weeks in a row, rebuild the reference and go on against it.
+
+    A new version holds the last ``days`` of the weeks seen so far.  It is
+    stored with the time of its latest transaction as its date, and so is the
+    PSI of every week against it.  The number of passes over the batches is
+    that of the versions; only one row per week reaches the driver.
+    """
+    root = store or run_folder(spark, "reference_rollover")
+    first = materialise(batches(spark, data_dir, ["event_time", "channel", *FEATURES, "target"]).where("week is not null"))
+    waiting = sorted(r.week for r in first.select("week").distinct().collect())
+    values = drift.long_values(first, ["week"], FEATURES)
+    version, ref = 1, reference(spark, data_dir, 1)
+    newest = next_reference_version(spark, data_dir).first().ref_version
+    rows: list[tuple[int, int, float, int, bool]] = []
+    while True:
+        psi = drift.psi_table(values, drift.long_values(ref, [], FEATURES), ["week"])
+        sinks.overwrite_partitions(psi.withColumn("ref_version", F.lit(version)), f"{root}/psi_history", ["ref_version"])
+        stored = spark.read.parquet(f"{root}/psi_history").where(F.col("ref_version") == version)
+        found = {r.week: (r.max_psi, r.n_drifted) for r in drift.drift_summary(stored).collect()}
+        drifted = 0
+        while waiting and drifted < confirm:
+            week = waiting.pop(0)
+            max_psi, n_drifted = found[week]
+            drifted = drifted + 1 if max_psi >= level else 0
+            rows.append((week, version, max_psi, n_drifted, drifted == confirm))
+        if drifted < confirm:
+            return spark.createDataFrame(rows, "week int, ref_version int, max_psi double, n_drifted int, refreshed boolean")
+        version, newest = newest, newest + 1
+        recent = response.recent_window(first_receipts(first.where(F.col("week") <= week), ["txn_id"]), days)
+        latest = first.where(F.col("week") <= week).agg(F.max("event_time")).first()[0]
+        rebuilt = recent.select(F.col("txn_id").alias("ref_row_id"), F.lit(version).alias("ref_version"), F.lit(latest).alias("created_at"), "channel", *FEATURES, F.col("target").cast("int"))
+        sinks.overwrite_partitions(rebuilt, f"{root}/reference_rows", ["ref_version"])
+        ref = spark.read.parquet(f"{root}/reference_rows").where(F.col("ref_version") == version)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from driftwatch.constants import CHALLENGER, CHAMPION, FEATURES, PSI_CRITICAL
 from driftwatch.operators import drift, quality, response, sampling
 from driftwatch.plans.drift_jobs import batch_long, psi_by_week, reference_long
-from driftwatch.session import materialise, run_folder
+from driftwatch.session import materialise, run_folder, together
 from driftwatch.sources import sinks
 from driftwatch.sources.tables import batches, first_receipts, history_txns, read_table, reference, training_features
 
@@ -173,16 +173,19 @@ def reference_rollover(spark: SparkSession, data_dir: str, days: int = 60, confi
     """
     root = store or run_folder(spark, "reference_rollover")
     first = materialise(batches(spark, data_dir, ["event_time", "channel", *FEATURES, "target"]).where("week is not null"))
-    waiting = sorted(r.week for r in first.select("week").distinct().collect())
+    latest = {r.week: r.latest for r in first.groupBy("week").agg(F.max(F.unix_micros("event_time")).alias("latest")).collect()}
+    waiting = sorted(latest)
     values = drift.long_values(first, ["week"], FEATURES)
     version, ref = 1, reference(spark, data_dir, 1)
     newest = next_reference_version(spark, data_dir).first().ref_version
     rows: list[tuple[int, int, float, int, bool]] = []
     while True:
         psi = drift.psi_table(values, drift.long_values(ref, [], FEATURES), ["week"])
-        sinks.overwrite_partitions(psi.withColumn("ref_version", F.lit(version)), f"{root}/psi_history", ["ref_version"])
-        stored = spark.read.parquet(f"{root}/psi_history").where(F.col("ref_version") == version)
-        found = {r.week: (r.max_psi, r.n_drifted) for r in drift.drift_summary(stored).collect()}
+        history = psi.coalesce(1).withColumn("ref_version", F.lit(version))  # a row per week and feature
+        _, summary = together(
+            spark, lambda: sinks.overwrite_partitions(history, f"{root}/psi_history", ["ref_version"]), lambda: drift.drift_summary(psi).collect()
+        )
+        found = {r.week: (r.max_psi, r.n_drifted) for r in summary}
         drifted = 0
         while waiting and drifted < confirm:
             week = waiting.pop(0)
@@ -192,8 +195,9 @@ def reference_rollover(spark: SparkSession, data_dir: str, days: int = 60, confi
         if drifted < confirm:
             return spark.createDataFrame(rows, "week int, ref_version int, max_psi double, n_drifted int, refreshed boolean")
         version, newest = newest, newest + 1
-        recent = response.recent_window(first_receipts(first.where(F.col("week") <= week), ["txn_id"]), days)
-        latest = first.where(F.col("week") <= week).agg(F.max("event_time")).first()[0]
-        rebuilt = recent.select(F.col("txn_id").alias("ref_row_id"), F.lit(version).alias("ref_version"), F.lit(latest).alias("created_at"), "channel", *FEATURES, F.col("target").cast("int"))
+        date = F.timestamp_micros(F.lit(max(at for w, at in latest.items() if w <= week and at is not None)))
+        seen = first_receipts(first.where(F.col("week") <= week), ["txn_id"])
+        recent = seen.where(F.col("event_time") > date - F.make_interval(days=F.lit(days)))
+        rebuilt = recent.select(F.col("txn_id").alias("ref_row_id"), F.lit(version).alias("ref_version"), date.alias("created_at"), "channel", *FEATURES, F.col("target").cast("int"))
         sinks.overwrite_partitions(rebuilt, f"{root}/reference_rows", ["ref_version"])
         ref = spark.read.parquet(f"{root}/reference_rows").where(F.col("ref_version") == version)

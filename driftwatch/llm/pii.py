@@ -6,7 +6,8 @@ of transducers rewrites disguises (look-alike letters and digits, digits
 spelled as words, "at" and "dot" in place of the signs) and records which
 characters each rewritten piece came from.  The same detectors run on the
 rewritten text, and what they find is mapped back to the original
-characters.  Such spans are added where no plain one overlaps them.
+characters.  Such spans are added where no plain one overlaps them, and where
+an e-mail address goes on beyond the plain part of it.
 """
 
 from __future__ import annotations
@@ -85,19 +86,31 @@ DIGIT_WORDS = {
     ])
     for word in words.split()
 } | {"plus": "+"}
-_DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + r"|\d)"
-SPELLED = re.compile(rf"(?<!\w){_DIGIT}(?:[ ,.-]{{1,2}}{_DIGIT}){{7,}}(?!\w)", re.I)
-DIGIT_WORD = re.compile(r"[^\W\d_]+|\d")
-
-#: "name [at] host [dot] org" and "name at host dot org"; a bare "at" counts only before a spelled "dot".
-_DOT = r"(?:\s?[\[({<]\s?(?:dot|punkt|point|punto)\s?[\])}>]\s?|\s(?:dot|punkt|point|punto)\s)"
-_AT = r"\s?[\[({<]\s?(?:at|@|arroba)\s?[\])}>]\s?"
+_DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + r"|\d++)"
+#: Spelled digits and groups of digits in a row.
+SPELLED = re.compile(rf"(?<!\w){_DIGIT}(?:[ ,.-]{{1,2}}{_DIGIT})+(?!\w)", re.I)
+DIGIT_WORD = re.compile(r"[^\W\d_]+|\d+")
+
+_WORD = r"(?:dot|punkt|point|punto)"
+_OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
+#: "[dot]", "(.)" and " dot "; the other words stand in ordinary prose too, so beside plain dots they count only in brackets.
+_DOT = rf"(?:{_OPEN}(?:{_WORD}|\.){_CLOSE}|\s{_WORD}\s)"
+_SURE_DOT = rf"(?:{_OPEN}(?:{_WORD}|\.){_CLOSE}|\sdot\s)"
+_AT = rf"{_OPEN}(?:at|@|arroba){_CLOSE}"
+_NAME, _HOST = r"[\w%+-]{1,64}", r"[\w-]{1,63}"
+#: "name [at] host [dot] org" and "name at host dot org"; a bare "at" counts only before a disguised dot.
 DISGUISED = re.compile(
-    rf"(?<![\w.%+-])[\w%+-]{{1,64}}(?:(?:\.|{_DOT})[\w%+-]{{1,64}}){{0,8}}"
-    rf"(?:{_AT}[\w-]{{1,63}}(?:(?:\.|{_DOT})[\w-]{{1,63}}){{1,8}}|\s(?:at|arroba)\s[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,8}})",
+    rf"(?<![\w.%+-]){_NAME}(?:(?:\.|{_DOT}){_NAME}){{0,8}}"
+    rf"(?:{_AT}{_HOST}(?:(?:\.|{_DOT}){_HOST}){{1,8}}|\s(?:at|arroba)\s{_HOST}(?:\.{_HOST}){{0,8}}{_DOT}{_HOST}(?:(?:\.|{_DOT}){_HOST}){{0,8}})",
     re.I | re.A,
 )
-HINT = re.compile(r"[\[({<]\s?(?:at|@|arroba)\s?[\])}>]|\s(?:at|arroba)\s[\w-]{1,63}\s?[\[({<\s]\s?(?:dot|punkt|point|punto)", re.I)
+#: "name@host [dot] org" and "first[.]last@host.org".
+DOTS_ONLY = re.compile(
+    rf"(?<![\w.%+-]){_NAME}(?:(?:\.|{_SURE_DOT}){_NAME}){{0,8}}@{_HOST}(?:{_DOT}{_HOST}){{0,8}}(?:(?:\.|{_SURE_DOT}){_HOST}){{0,8}}", re.I | re.A
+)
+IP_DOTS = re.compile(rf"(?<![0-9])[0-9]++(?:(?:\.|{_DOT})[0-9]++){{3}}", re.I)
+HINT = re.compile(r"[\[({<]\s?(?:at|@|arroba)\s?[\])}>]|\s(?:at|arroba)\s[\w.-]{1,130}\s?[\[({<\s]\s?(?:dot|punkt|point|punto|\.)", re.I)
+DOT_HINT = re.compile(rf"[\[({{<\s]\s?(?:{_WORD}|\.)\s?[\])}}>\s]", re.I)
 DOT, AT = re.compile(_DOT, re.I), re.compile(_AT + r"|\s(?:at|arroba)\s", re.I)
 
 
@@ -145,17 +158,21 @@ def undisguise(text: str) -> Rewritten | None:
     """``text`` with disguises rewritten; None when it holds none."""
     out = Rewritten(text.translate(LOOKALIKES) if HAS_LOOKALIKE.search(text) else text)
     changed = out.text != text
-    spelled = [(m.start() + w.start(), m.start() + w.end(), DIGIT_WORDS.get(w[0].lower(), w[0])) for m in SPELLED.finditer(out.text) for w in DIGIT_WORD.finditer(m[0])]
-    if any(new != out.text[a:b] for a, b, new in spelled):
-        joined = []
-        for a, b, new in spelled:  # what stands between two spelled digits goes
-            near = joined and a - joined[-1][1] <= 2
-            joined.append((joined[-1][1] if near else a, b, new))
+    joined: list[tuple[int, int, str]] = []
+    for m in SPELLED.finditer(out.text):
+        digits = [(m.start() + w.start(), m.start() + w.end(), DIGIT_WORDS.get(w[0].lower(), w[0])) for w in DIGIT_WORD.finditer(m[0])]
+        if sum(len(new) for *_, new in digits) >= 8 and any(new != "+" and new != out.text[a:b] for a, b, new in digits):
+            joined += [digits[0], *((before[1], b, new) for before, (_, b, new) in zip(digits, digits[1:]))]  # what stands between two digits goes
+    if joined:
         out, changed = out.apply(joined), True
-    if HINT.search(out.text):
-        signs = [(m.start() + s.start(), m.start() + s.end(), sign) for m in DISGUISED.finditer(out.text) for pattern, sign in ((AT, "@"), (DOT, ".")) for s in pattern.finditer(m[0])]
-        if signs:
-            out, changed = out.apply(sorted(signs)), True
+    dotted = DOT_HINT.search(out.text)
+    steps = [(IP_DOTS, ((DOT, "."),))] if dotted else []  # first, so that "at 10 dot 0 dot 0 dot 7" is no e-mail address
+    steps += [(DISGUISED, ((AT, "@"), (DOT, ".")))] if HINT.search(out.text) else []
+    steps += [(DOTS_ONLY, ((DOT, "."),))] if dotted and "@" in out.text else []
+    for pattern, signs in steps:
+        found = [(m.start() + s.start(), m.start() + s.end(), new) for m in pattern.finditer(out.text) for sign, new in signs for s in sign.finditer(m[0])]
+        if found:
+            out, changed = out.apply(sorted(found)), True
     return out if changed else None
 
 
@@ -166,13 +183,13 @@ def spans(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str,
     clear = undisguise(text)
     if clear is None:
         return plain, plain
-    taken = sorted((a, b) for _, a, b in plain)
+    taken = sorted((a, b, kind) for kind, a, b in plain)
     found = []
     for kind, detect in DETECTORS.items():
         for span in detect(clear.text):
             a, b = clear.source(*span)
-            i = bisect_right(taken, (b, 0)) - 1
-            if i < 0 or taken[i][1] <= a:
+            i = bisect_right(taken, (b,)) - 1
+            if i < 0 or taken[i][1] <= a or kind == taken[i][2] == "email" and a <= taken[i][0] and taken[i][1] <= b:
                 found.append((kind, a, b))
     order = list(DETECTORS)
     return plain, sorted({*plain, *found}, key=lambda s: (order.index(s[0]), s[1], s[2]))

@@ -44,18 +44,33 @@ def test_plain_spans_match_the_patterns_on_random_texts():
     ("jane(at)example.com", "email", "jane(at)example.com"),
     ("call plus one five five five, zero one two three four five six now", "phone", "plus one five five five, zero one two three four five six"),
     ("host １０.0.0.７ is up", "ip", "１０.0.0.７"),
+    ("write to jane@example[dot]com now", "email", "jane@example[dot]com"),
+    ("write to jane@example dot com now", "email", "jane@example dot com"),
+    ("jane [at] example[.]com", "email", "jane [at] example[.]com"),
+    ("mail jane at mail.example[.]com", "email", "jane at mail.example[.]com"),
+    ("mail jane[.]doe@example.co[.]uk now", "email", "jane[.]doe@example.co[.]uk"),
+    ("host 10[.]0[.]0[.]7 is up", "ip", "10[.]0[.]0[.]7"),
+    ("the host at 10 dot 0 dot 0 dot 7 is up", "ip", "10 dot 0 dot 0 dot 7"),
+    ("call plus four nine 171 two three four five six seven now", "phone", "plus four nine 171 two three four five six seven"),
+    ("call +49 171 two three four five six seven now", "phone", "+49 171 two three four five six seven"),
 ])
 def test_disguised_data_maps_back_to_the_source(text, kind, source):
     plain, every = pii.spans(text)
     assert (kind, text.index(source), text.index(source) + len(source)) in every
     assert set(plain) <= set(every)
+    assert pii.redacted(text, every) == text.replace(source, f"[{kind.upper()}]")
 
 
-@pytest.mark.parametrize("text", ["We met at noon. Look at example.com for more.", "one or two of the three, four at most", "the point at issue", "Preis – 5 · 6"])
+@pytest.mark.parametrize("text", ["We met at noon. Look at example.com for more.", "one or two of the three, four at most", "the point at issue", "Preis – 5 · 6", "in 1990, 1991 or one, two", "plus 12 000 000 dot 5"])
 def test_ordinary_prose_has_none(text):
     assert pii.spans(text) == ([], [])
 
 
+def test_prose_after_an_address_stays():
+    for text in ("jane@example.com point taken", "+4912345678 two times"):
+        assert pii.redacted(text, pii.spans(text)[1]) in ("[EMAIL] point taken", "[PHONE] two times")
+
+
 def test_frames_with_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "a@b.co", "x"), (3, "a@b.co", "x"), (4, "1" * 100_000 + " " + "a" * 100_000 + "@ " + "0" * 9000 + "1.2.3.0", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")

@@ -25,14 +25,21 @@ from driftwatch.llm.rows import add_fields
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is no text of the page.
-OPAQUE = frozenset("script style title textarea noscript template iframe svg select button".split())
+#: Elements whose content is no markup and no text of the page.
+RAW = frozenset("script style title textarea noscript iframe".split())
+#: Elements with markup in them whose text is no text of the page.
+SILENT = frozenset("template svg select button".split())
+#: Elements that end a silent one which has no end tag of its own.
+FLOW = frozenset(
+    "address article aside blockquote dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table tbody td tfoot th thead tr ul".split()
+)
 #: Elements that end when the next of the same kind starts.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)""", re.S
 )
+SILENT_TAG = re.compile(rf"<(?P<end>/?)(?P<name>{'|'.join(sorted(SILENT))})(?=[\s/>])[^<>]*", re.I)
 NAMES = re.compile(r"""\b(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[a-z]+")
 
@@ -58,16 +65,36 @@ def features(tags: Sequence[tuple[str, tuple[str, ...], str | None]], text: str,
     ]
 
 
+def ended(html: str) -> set[int]:
+    """Where the silent elements start that have an end tag of their own."""
+    waiting, out = defaultdict(list), set()
+    for m in SILENT_TAG.finditer(html):
+        starts = waiting[m["name"].lower()]
+        if not m["end"]:
+            if not m[0].endswith("/"):
+                starts.append(m.start())
+        elif starts:
+            out.add(starts.pop())
+    return out
+
+
 def blocks(html: str) -> list[Block]:
-    """The leaf blocks of a page in order; white space inside a block is one space."""
+    """The leaf blocks of a page in order; white space inside a block is one space.
+
+    Text of a silent element is left out up to its end tag.  Without one it
+    ends where its parent does or the next paragraph or other block starts.
+    """
     out: list[Block] = []
     stack: list[tuple[str, tuple[str, ...], str | None]] = []
     parts: list[str] = []
     at = linked = links = 0
+    silent: int | None = None  # place of the outermost open silent element in the stack
+    loose = False  # it has no end tag of its own
+    whole: set[int] | None = None
 
     def add(piece: str) -> None:
         nonlocal linked
-        if piece:
+        if piece and silent is None:
             parts.append(unescape(piece) if "&" in piece else piece)
             linked += len(piece) if links else 0
 
@@ -86,6 +113,23 @@ def blocks(html: str) -> list[Block]:
         tag = (m["name"] or "").lower()
         if not tag:
             continue
+        closed = m["rest"].endswith("/")
+        if silent is not None:
+            if m["end"]:
+                links = 0 if tag == "a" else links
+                i = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), len(stack))
+                if i >= silent:
+                    del stack[i:]
+                    silent = silent if len(stack) > silent else None
+                    continue
+            elif not (loose and tag in FLOW):
+                if tag not in RAW and tag not in INLINE and tag not in VOID and not closed:
+                    stack.append((tag, (), None))
+                if tag not in RAW or closed:
+                    continue
+            if tag not in RAW:
+                del stack[silent:]
+                silent = None
         if m["end"]:
             if tag == "a":
                 links = 0
@@ -95,9 +139,14 @@ def blocks(html: str) -> list[Block]:
                     if stack[i][0] == tag:
                         del stack[i:]
                         break
-        elif tag in OPAQUE:
+        elif tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            at = end.end() if end else at if closed else len(html)
+        elif tag in SILENT:
+            if not closed:
+                whole = ended(html) if whole is None else whole
+                silent, loose = len(stack), m.start() not in whole
+                stack.append((tag, (), None))
         elif tag in INLINE:
             if tag == "a":
                 links = 1
@@ -113,6 +162,7 @@ def blocks(html: str) -> list[Block]:
                 mark = names.pop("data-main", None)
                 stack.append((tag, tuple(w for value in names.values() for w in map(singular, WORD.findall(value.lower()))), mark))
     add(html[at:])
+    del stack[len(stack) if silent is None else silent :]
     close()
     return out
 

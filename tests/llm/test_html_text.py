@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from itertools import product
 
+import pytest
+
 from driftwatch.llm import html_text
 
 
@@ -10,6 +12,18 @@ def test_blocks_of_broken_markup():
     assert [b.text for b in html_text.blocks(page)] == ["One & two", "three four", "a", "b", "c d", "e &am"]
 
 
+@pytest.mark.parametrize(("page", "texts"), [
+    ('<article><p>One <svg class="icon"/>two</p><p>three</p></article>', ["One two", "three"]),
+    ("<article><div><button>Share</div><p>One</p><p>two</p></article>", ["One", "two"]),
+    ("<article><select><option>A<option>B<p>One</p><p>two</p></article><button>x</button> three", ["One", "two", "three"]),
+    ("<p>One <svg><title/><g><path/><text>no</text></g></svg>two <button><div>no</div><p>no</p></button>three</p>", ["One two three"]),
+    ("<template><p>no</p><template><p>no</p></template><p>no</p></template><p>One", ["One"]),
+    ("<div>One <button>no</div>two<script>no", ["One", "two"]),
+])
+def test_only_the_text_of_icons_and_controls_is_left_out(page, texts):
+    assert [b.text for b in html_text.blocks(page)] == texts
+
+
 def test_decoding_finds_the_best_labels():
     field, page = html_text.shipped_field(), html_text.blocks(html_text.shipped_pages()[2])[:9]
     scores = field.scores(page)

@@ -2,8 +2,9 @@
 
 A template is licence wording with optional and replaceable regions.  It
 compiles into a non-deterministic automaton over words: an optional region
-can be skipped, a replaceable one accepts any words up to its limit, and
-everything else must match word for word.  A text has a licence's label when
+can be skipped, a replaceable one accepts any words up to its limit or any
+number, a choice accepts one of its wordings, and everything else must match
+word for word.  A text has a licence's label when
 some stretch of it takes the automaton from start to end.
 """
 
@@ -26,8 +27,9 @@ FIELDS = "n_words long, n_base long, first_word long, last_word long, base_label
 
 #: Every ASCII character but digits and letters separates words; letters become lower case.
 TO_WORDS = bytes(ord(chr(c).lower()) if chr(c).isalnum() or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
-MARKUP = re.compile(r"\[|\]|<[^<>:]*:(\d+)>|[^\[\]<>]+")
-ANY, END = b"", -1
+MARKUP = re.compile(r"\[|\]|\^|<[^<>:]*:(\d+)>|\{([^{}]*)\}|[^\[\]^<>{}]+")
+#: What the states of replaceable regions read: any word, or any number, for which "00" stands.
+ANY, NUMBER, END = b"", b"00", -1
 
 
 def words_of(text: str) -> list[bytes]:
@@ -36,7 +38,7 @@ def words_of(text: str) -> list[bytes]:
 
 @dataclass
 class Automaton:
-    """States in arrays: the word a state reads (``ANY`` reads all) and the states that follow."""
+    """States in arrays: the word a state reads (``ANY`` reads all, ``NUMBER`` all digits) and the states that follow."""
 
     label: str
     reads: list[bytes] = field(default_factory=list)
@@ -54,7 +56,8 @@ class Automaton:
         states, end = set(self.start), None
         while states and at < len(words):
             word, at = words[at], at + 1
-            states = {n for s in states if self.reads[s] in (word, ANY) for n in self.follow[s]}
+            read = (word, ANY, NUMBER) if word.isdigit() else (word, ANY)
+            states = {n for s in states if self.reads[s] in read for n in self.follow[s]}
             if END in states:
                 states.discard(END)
                 end = at
@@ -72,6 +75,10 @@ def compiled(label: str, template: str) -> Automaton:
             levels[-2].append(levels.pop())
         elif m[1]:
             levels[-1].append(int(m[1]))
+        elif m[2]:
+            levels[-1].append(tuple(map(words_of, m[2].split("|"))))
+        elif m[0] == "^":
+            levels[-1].append(NUMBER)
         else:
             levels[-1] += words_of(m[0])
 
@@ -81,6 +88,8 @@ def compiled(label: str, template: str) -> Automaton:
                 after = out.state(item, after)
             elif isinstance(item, list):
                 after = build(item, after) + after
+            elif isinstance(item, tuple):
+                after = tuple(s for choice in item for s in build(choice, after))
             else:
                 entry = after
                 for _ in range(item):
@@ -89,7 +98,7 @@ def compiled(label: str, template: str) -> Automaton:
         return after
 
     out.start = build(levels[0], (END,))
-    out.required = frozenset(w for w in levels[0] if isinstance(w, bytes))
+    out.required = frozenset(w for w in levels[0] if isinstance(w, bytes) and w != NUMBER)
     return out
 
 

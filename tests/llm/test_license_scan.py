@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from driftwatch.llm import license_scan as scan
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -35,6 +37,28 @@ def test_shipped_templates_accept_filled_wording_and_reject_changed_wording():
             assert automaton.label not in scan.scan(changed, {})[5].split(",")
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa"),
+    ("is licensed under Creative Commons Attribution-NoDerivatives 4.0 International", "cc-by-nd"),
+    ("licensed under a Creative Commons Attribution-Noncommercial 3.0 United States License", "cc-by-nc"),
+    ("licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 2.5 License.", "cc-by-nc-sa"),
+    ("licensed under a Creative Commons Attribution-Noncommercial-No Derivative Works 2.5 License.", "cc-by-nc-nd"),
+    ("available under the Creative Commons Attribution-ShareAlike License 4.0;", "cc-by-sa"),
+    *[(f"Licensed under CC {name} {version}.", "cc-" + name.lower()) for name in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for version in ("2.5", "4.0")],
+])
+def test_creative_commons_notices(text, label):
+    assert scan.scan(f"Hello. {text} Bye", {})[5] == label
+
+
+def test_long_notice_is_covered_whole():
+    text = (
+        "This work is licensed under a Creative Commons Attribution 4.0 International License. To view a copy of this license, "
+        "visit http://creativecommons.org/licenses/by/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA."
+    )
+    assert scan.scan(text, {})[6] == 1 - 3 / len(scan.words_of(text))
+
+
 def test_rows(spark):
     rows = [(1, None), (2, ""), (3, "Released under the MIT License. Not the MIT license license"), (4, "The MIT  LICENSE, or Apache-License"), (4, "x " * 50_000 + "general public license")]
     out = scan.scan_licenses(spark.createDataFrame([(*r, "old") for r in rows], "doc_id long, text string, labels string")).orderBy("doc_id", "n_words").collect()

@@ -68,11 +68,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources by weights 5, 2 and 1 takes."""
-    docs = materialise(table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    unit = F.struct("doc_id", "source").alias("unit")
-    copies = mixing.mix(docs).groupBy(unit).agg((F.max("mix_copy") + 1).alias("copies"))
+    sized = table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("hash"))
+    docs = materialise(sized.withColumn("row_id", F.monotonically_increasing_id()))
+    copies = mixing.mix(docs, content=["hash"]).groupBy("row_id").agg((F.max("mix_copy") + 1).alias("copies"))
     plans = mixing.source_targets(docs).withColumnRenamed("source", "name")
-    planned = docs.join(plans, docs["source"].eqNullSafe(plans["name"])).select("*", unit).join(copies, "unit", "left")
+    planned = docs.join(plans, docs["source"].eqNullSafe(plans["name"])).join(copies, "row_id", "left")
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"))
 
 

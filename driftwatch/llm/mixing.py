@@ -81,35 +81,47 @@ def mix(
     block_size: int = 1 << 14,
     shard_size: int = 1 << 24,
     seed: int = 7,
+    content: Sequence[str] | None = None,
 ) -> DataFrame:
     """The mixed data set: rows of ``docs``, each as often as the mix takes it.
 
     ``mix_copy`` numbers a row's copies from 0, ``mix_shard`` is its output
     shard and ``mix_place`` its place there.  Sizes are whole numbers, NULL
     counting as 0.  Each source's taken sizes differ from its target by at
-    most half of one document.  Rows that share a key are taken together; a
-    NULL source is a source of its own; a row of size 0 comes with its
-    neighbours in the random order.  No rows give no rows.  The same rows and seed give the
-    same result under any partitioning.  Columns with the names in ``FIELDS``
-    are replaced.
+    most half of one document.  Every row is a document of its own, whether
+    its key is missing, shared or repeated; a NULL source is a source of its
+    own; a row of size 0 comes with its neighbours in the random order.  No
+    rows give no rows.  The same rows and seed give the same result under any
+    partitioning; rows count as the same when they agree in key, source and
+    the columns ``content``, by default all.  Columns with the names in
+    ``FIELDS`` are replaced.
     """
     spark = docs.sparkSession
-    units = materialise(docs.groupBy(F.struct(named(key).alias("key"), named(source).cast("string").alias("source")).alias("unit")).agg(F.coalesce(F.sum(named(size)), F.lit(0)).cast("long").alias("n")))
-    units = units.select("unit", "unit.source", "n", F.xxhash64(F.lit(seed), F.col("unit.key").cast("string")).alias("order"))
+    kept = others(docs, FIELDS)
+    told = [named(c) for c in content] if content else [c for c in kept if "map<" not in docs.select(c).dtypes[0][1]]  # maps have no hash
+    rows = materialise(
+        docs.select(
+            F.struct(*kept).alias("row"), named(source).cast("string").alias("source"), F.coalesce(named(size), F.lit(0)).cast("long").alias("n"),
+            F.xxhash64(named(key).cast("string"), named(source).cast("string"), *told).alias("same"),
+        ).withColumn("at", F.monotonically_increasing_id())
+    )
+    # Equal rows get places of their own in the random order: it follows from a row's rank among all, not from its content.
+    ranked = running_sums(rows.select("at", "source", "n", "same", F.lit(1).alias("rank")), [], "same", ["rank"], tiebreak=["at"])
+    units = materialise(ranked.select("at", "source", "n", F.xxhash64(F.lit(seed), "cum_rank").alias("order")))
     wanted = source_targets(units, "n", "source", weights, most, share).collect()
     if not wanted:
         return docs.select(*others(docs, FIELDS), F.lit(0).alias(FIELDS[0]), F.lit(0).alias(FIELDS[1]), F.lit(0).cast("long").alias(FIELDS[2]))
 
     plan = [(r.source, i, r.source_size, r.target) for i, r in enumerate(wanted)]
     plans = spark.createDataFrame(plan, "name string, number int, all long, target double")
-    summed = running_sums(units, ["source"], "order", ["n"], tiebreak=["unit"])
+    summed = running_sums(units, ["source"], "order", ["n"], tiebreak=["at"])
     # A copy is taken when its middle lies before the target in the repeated random order.
     place = "cum_n - n + copy * all"
     taken = (
         summed.join(plans, summed["source"].eqNullSafe(plans["name"]))
-        .select("unit", "number", "n", "cum_n", "all", "target", "order", F.explode(F.sequence(F.lit(0), F.lit(most - 1))).alias("copy"))
+        .select("at", "number", "n", "cum_n", "all", "target", "order", F.explode(F.sequence(F.lit(0), F.lit(most - 1))).alias("copy"))
         .where(F.expr(f"{place} + n / 2D <= target and (all > 0 or copy = 0)"))
-        .select("unit", "number", "copy", F.expr(f"({place}) div {block_size}").alias("block"))
+        .select("at", "order", "number", "copy", F.expr(f"({place}) div {block_size}").alias("block"))
     )
 
     quotas = np.array([math.floor(r.target / block_size) + 1 for r in wanted], np.int64)
@@ -124,9 +136,8 @@ def mix(
                 yield pd.DataFrame({"number": number, "block": block, "mix_shard": shard})
 
     dealt = spark.range(shards).mapInPandas(deal, "number int, block long, mix_shard int")
-    mixed = taken.join(dealt, ["number", "block"]).select("unit", F.col("copy").alias("mix_copy"), "mix_shard", F.xxhash64(F.lit(seed), "unit", "copy").alias("mix_place"))
-    kept = docs.select(F.struct(*others(docs, FIELDS)).alias("row"), F.struct(named(key).alias("key"), named(source).cast("string").alias("source")).alias("unit"))
-    return kept.join(mixed, "unit").select("row.*", *FIELDS)
+    mixed = taken.join(dealt, ["number", "block"]).select("at", F.col("copy").alias("mix_copy"), "mix_shard", F.xxhash64(F.lit(seed), "order", "copy").alias("mix_place"))
+    return rows.select("at", "row").join(mixed, "at").select("row.*", *FIELDS)
 
 
 def shuffled(mixed: DataFrame) -> DataFrame:

@@ -41,6 +41,17 @@ def test_mix_meets_targets_under_any_partitioning(spark):
     assert len(shards) > 4
 
 
+def test_rows_without_a_key_or_with_equal_content_are_split(spark):
+    rows = [(None, "a", 10, f"text {i}") for i in range(300)] + [(7, "a", 10, "same") for _ in range(300)] + [(i, "b", 10, f"text {i}") for i in range(1000, 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, text string")
+    out = mixing.mix(docs.repartition(5), weights=(1, 9), share=0.5).collect()
+    assert Counter(map(tuple, out)) == Counter(map(tuple, mixing.mix(docs.repartition(2), weights=(1, 9), share=0.5).collect()))
+    for target in mixing.source_targets(docs, weights=(1, 9), share=0.5).collect():
+        assert abs(sum(r.size for r in out if r.source == target.source) - target.target) <= 5
+    taken = Counter(r.doc_id for r in out if r.source == "a")
+    assert 40 <= taken[None] <= 90 and 40 <= taken[7] <= 90
+
+
 def test_repeated_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a", 5), (1, "a", 5), (None, None, 3)], "doc_id long, source string, size long")
     assert sum(r.size for r in mixing.mix(docs).collect()) > 0

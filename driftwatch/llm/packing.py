@@ -1,20 +1,22 @@
 """Packing of tokenised documents into fixed-length sequences with a controlled mixture of sources.
 
-Sources take turns as in deficit round-robin: in every round a source earns
-tokens in proportion to its target share, sends the documents that its
-balance covers, and carries the rest of the balance on.  After r rounds a
-source with quantum q has earned r * q tokens, so a document whose source has
-sent c tokens up to and including it leaves in round ceil(c / q).  That makes
-the turns a running sum per source instead of a loop: balances carry across
-sequences and across partitions, and no task has to see all of a source.
-
-The documents in the order of their turns form one stream of tokens, which is
+Sources take turns as in deficit round-robin: in every round, by default one
+sequence long, a source earns tokens in proportion to its target share.  Its
+documents form one run of tokens, which is cut wherever the balance is spent,
+so every sequence holds the sources in their target shares.  A source that
+earns very little saves up for a few rounds instead of sending crumbs.  After
+r rounds a source with quantum q has sent r * q tokens.  That makes the turns
+a running sum per source instead of a loop: balances carry across sequences
+and across partitions, and no task has to see all of a source.
+
+The pieces in the order of their turns form one stream of tokens, which is
 cut every ``length`` tokens.  Only the last sequence can need padding.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
@@ -33,6 +35,8 @@ from driftwatch.session import materialise
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose tokens are remembered, and their longest length.
 REMEMBERED, LONGEST = 100_000, 40
+#: A source saves up until it can send this part of a sequence.
+LEAST_PART = 1 / 32
 FIELDS = ("start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 
 
@@ -96,7 +100,7 @@ def pack(
     ranks_file: str,
     end_id: int = 1,
     length: int = 2048,
-    sequences_per_round: int = 32,
+    sequences_per_round: int = 1,
     targets: Mapping[str | None, float] | None = None,
     key: str = "doc_id",
     text: str = "text",
@@ -106,7 +110,8 @@ def pack(
 
     ``start`` counts the document's ids before the piece, ``length`` those in
     it, ``doc_tokens`` all with the end id; ``sequence_id`` and ``offset``
-    place it; ``ids`` holds its ids as little-endian 16-bit integers.  With
+    place it; ``ids`` holds its ids as little-endian 16-bit integers.  Every
+    ``sequences_per_round`` sequences hold the sources in their shares.  With
     ``targets`` (weights by source) rounds follow them until a source runs
     dry; without, all sources last to the end.
 
@@ -126,22 +131,37 @@ def pack(
     tokens = materialise(rows.withColumn("n", (F.octet_length("ids") / 2).cast("long")).withColumn("at", F.monotonically_increasing_id()))
 
     sizes = tokens.select("key", "at", "source", "n")
-    shares = [(s, i, max(1.0, length * sequences_per_round * share)) for i, (s, share) in enumerate(source_shares(sizes, targets))]
-    quanta = docs.sparkSession.createDataFrame(shares, "name string, turn int, quantum double")
-    sent = running_sums(sizes, ["source"], "key", ["n"], tiebreak=["at"])
-    rounds = sent.join(quanta, sent["source"].eqNullSafe(quanta["name"])).select("at", "n", "turn", "cum_n", F.ceil(F.col("cum_n") / F.col("quantum")).alias("round"))
-    stream = running_sums(rounds.withColumnRenamed("cum_n", "sent"), [], "round", ["n"], tiebreak=["turn", "sent"])
-    placed = stream.select("at", (F.col("cum_n") - F.col("n")).alias("first"))
-
-    def piece(sequence):
-        begin = F.greatest(F.col("first"), sequence * length)
-        size = F.least(F.col("first") + F.col("n"), (sequence + 1) * length) - begin
-        start = begin - F.col("first")
-        return F.struct(
-            start.alias("start"), size.alias("length"), F.col("n").alias("doc_tokens"), sequence.alias("sequence_id"), (begin - sequence * length).alias("offset"),
-            F.substring("ids", (2 * start + 1).cast("int"), (2 * size).cast("int")).alias("ids"),
-        )
-
-    last = F.expr(f"(first + n - 1) div {length}")
-    pieces = F.transform(F.sequence(F.expr(f"first div {length}"), last), piece)
-    return tokens.join(placed, "at").select("row", F.inline(pieces)).select("row.*", *FIELDS)
+    turns = []
+    for i, (name, share) in enumerate(source_shares(sizes, targets)):
+        earned = max(length * sequences_per_round * share, 1e-9)
+        every = math.ceil(max(1.0, length * LEAST_PART) / earned)  # rounds between its turns
+        turns.append((name, i, every, every * earned))
+    quanta = docs.sparkSession.createDataFrame(turns, "name string, turn int, every long, quantum double")
+    sent = running_sums(sizes, ["source"], "key", ["n"], tiebreak=["at"]).withColumn("before", F.col("cum_n") - F.col("n"))
+    # Turn k sends its source's tokens from ceil(k * quantum) on; a document may take part in one turn more on each side than the division tells.
+    parts = (
+        sent.join(quanta, sent["source"].eqNullSafe(quanta["name"]))
+        .select("*", F.explode(F.expr("sequence(greatest(0L, floor(before / quantum) - 1), floor(cum_n / quantum) + 1)")).alias("k"))
+        .select("at", "turn", "before", F.expr("k * every + turn % every").alias("round"), F.expr("greatest(before, ceil(k * quantum))").alias("sent"), F.expr("least(cum_n, ceil((k + 1) * quantum))").alias("until"))
+        .where("sent < until")
+        .select("at", "turn", "round", "sent", F.expr("sent - before").alias("skip"), F.expr("until - sent").alias("size"))
+    )
+    stream = running_sums(parts, [], "round", ["size"], tiebreak=["turn", "sent"])
+    placed = stream.groupBy("at").agg(F.collect_list(F.struct("skip", "size", (F.col("cum_size") - F.col("size")).alias("first"))).alias("parts"))
+
+    def cut(part):
+        """The pieces of a part of a document, one for each sequence that it reaches into."""
+        first, end = part["first"], part["first"] + part["size"]
+
+        def piece(sequence):
+            begin = F.greatest(first, sequence * length)
+            size = F.least(end, (sequence + 1) * length) - begin
+            start = part["skip"] + begin - first
+            return F.struct(
+                start.alias("start"), size.alias("length"), F.col("n").alias("doc_tokens"), sequence.alias("sequence_id"), (begin - sequence * length).alias("offset"),
+                F.substring("ids", (2 * start + 1).cast("int"), (2 * size).cast("int")).alias("ids"),
+            )
+
+        return F.transform(F.sequence(F.floor(first / length), F.floor((end - 1) / length)), piece)
+
+    return tokens.join(placed, "at").select("row", F.inline(F.flatten(F.transform("parts", cut)))).select("row.*", *FIELDS)

@@ -56,5 +56,19 @@ def test_every_id_lies_in_one_piece_and_sources_keep_their_shares(spark, files):
     assert abs(share - half) < 0.05
 
 
+def test_every_sequence_holds_the_sources_in_their_shares(spark, files):
+    rnd = random.Random(5)
+    rows = [(i, "alpha " * rnd.randrange(1, 400), ["a", "a", "a", "b", "b", None][i % 6]) for i in range(240)] + [(900, "beta " * 9000, "b"), (901, "gamma " * 40, "few")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    held, total = defaultdict(lambda: defaultdict(int)), defaultdict(int)
+    for r in packing.pack(docs, files[0], length=256).collect():
+        held[r.sequence_id][r.source] += r.length
+        total[r.source] += r.length
+    assert len(held) > 100
+    for n, sources in held.items():
+        for source, size in total.items():
+            assert n == max(held) or abs(sources[source] / 256 - size / sum(total.values())) < 0.05, (n, source)
+
+
 def test_no_rows(spark, files):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string, source string"), files[0]).count() == 0

@@ -94,6 +94,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten nearest sign codes, itself included, of every hundredth embedding among all embeddings."""
-    codes = materialise(table(spark, data_dir, "embeddings").select("vec_id", code_search.sign_code(F.col("embedding")).alias("code")))
+    """The ten nearest sign codes, itself included, of every hundredth embedding among all embeddings.
+
+    Embeddings of more than 64 components are an error: a code would hold only their beginning.
+    """
+    wide = F.raise_error(F.lit("a sign code holds embeddings of at most 64 components"))
+    vector = F.when(F.size("embedding") > 64, wide).otherwise(F.col("embedding"))
+    codes = materialise(table(spark, data_dir, "embeddings").select("vec_id", code_search.sign_code(vector).alias("code")))
     return code_search.nearest_codes(codes, codes.where("vec_id % 100 = 0"), k=10)

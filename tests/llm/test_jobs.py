@@ -60,3 +60,9 @@ def test_mix_counts_rows_without_id_and_rows_that_share_one(spark, tmp_path):
 
 def test_whole_pipeline(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 50
+
+
+def test_embeddings_wider_than_a_code_are_an_error(spark, tmp_path):
+    spark.createDataFrame([(0, [1.0] * 65)], "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    with pytest.raises(Exception, match="at most 64 components"):
+        jobs.nearest_vectors(spark, str(tmp_path)).collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftwatch.llm.rows import with_totals
 from driftwatch.session import materialise
 
 
@@ -14,8 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node hands its larger
     neighbours the smallest node it knows, then each node's smaller
     neighbours are tied to the smallest of them.  The number of links never
-    grows, and about log(nodes) rounds suffice.  Every round is written to
-    the shared checkpoint folder.
+    grows, and about log(nodes) rounds suffice.  The links of a node with very
+    many neighbours are dealt to several tasks.  Every round is written to the
+    shared checkpoint folder.
     """
     edges = _distinct(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
     before = None
@@ -37,12 +39,10 @@ def _digest(edges: DataFrame) -> tuple:
 
 def _tie_larger(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("root", "node")).toDF("u", "v")
-    least = both.groupBy("u").agg(F.min("v").alias("m"))
-    tied = both.where("v > u").join(least, "u")
+    tied = with_totals(both, ["u"], "v", m=F.min("v")).where("v > u")
     return tied.select(F.col("v").alias("node"), F.least("m", "u").alias("root"))
 
 
 def _tie_smaller(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.min("root").alias("m"))
-    tied = edges.join(least, "node").select(F.col("root").alias("node"), F.col("m").alias("root"))
-    return tied.union(least.select("node", "m"))
+    least = with_totals(edges, ["node"], "root", m=F.min("root"))
+    return least.select(F.explode(F.array("root", "node")).alias("node"), F.col("m").alias("root"))

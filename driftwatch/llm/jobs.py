@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm import code_search, html_text, license_scan, line_rules, mixing, packing, pii, simhash, url_filter, warc
+from driftwatch.llm import circulant_minhash, code_search, html_text, license_scan, line_rules, mixing, packing, periodic_runs, pii, simhash, source_terms, url_filter, warc
 from driftwatch.session import materialise, run_folder
 
 
@@ -102,3 +102,33 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vector = F.when(F.size("embedding") > 64, wide).otherwise(F.col("embedding"))
     codes = materialise(table(spark, data_dir, "embeddings").select("vec_id", code_search.sign_code(vector).alias("code")))
     return code_search.nearest_codes(codes, codes.where("vec_id % 100 = 0"), k=10)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of shingles and near-duplicate component of every document, and whether it is the one to keep."""
+    found = circulant_minhash.near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's use of words lies from the other sources of its language, and its most telling terms."""
+    return source_terms.source_divergence(table(spark, data_dir, "documents"))
+
+
+def periodic_text(docs: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(*[part for field in ("start", "length", "period") for part in (r[field].cast("string"), F.lit("\n" if field == "period" else ","))]))
+    wide = found.withColumns({"longest": longest, "lines": F.array_join(lines, "")})
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    return wide.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.call_function("div", 1000 * length, period).alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

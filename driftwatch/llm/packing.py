@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
 
@@ -33,53 +33,28 @@ from driftwatch.session import materialise
 
 #: How byte-level BPE of this family splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose tokens are remembered, and their longest length.
-REMEMBERED, LONGEST = 100_000, 40
+#: This text in a document is one token of its own.
+END_TEXT = "<|endoftext|>"
 #: A source saves up until it can send this part of a sequence.
 LEAST_PART = 1 / 32
 FIELDS = ("start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 
 
-class Tokenizer:
-    """Token ids of texts as little-endian 16-bit integers, from a file of token ranks.
+@lru_cache(maxsize=2)
+def tokenizer(ranks_file: str, end_id: int) -> Callable[[str], bytes]:
+    """A function giving a text's token ids, then the end id, as little-endian 16-bit integers.
 
-    A space after a character that isn't one always starts a new piece, so
-    the tokens of " word" don't depend on its neighbours and are remembered.
+    The file lists the ranks of all ordinary tokens.  The text ``END_TEXT``
+    stands for the one special token, whose id comes after theirs.
     """
-
-    def __init__(self, ranks_file: str, end_id: int):
-        lines = Path(ranks_file).read_bytes().splitlines()
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        if max(ranks.values()) >= 1 << 16:
-            raise ValueError("token ids must fit in 16 bits")
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.end = np.array([end_id], "<u2").tobytes()
-        self.known: dict[str, bytes] = {}
-
-    def plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
-
-    def word(self, word: str) -> bytes:
-        ids = self.plain(" " + word)
-        if len(word) <= LONGEST:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[word] = ids
-        return ids
-
-    def ids(self, text: str | None) -> bytes:
-        """The text's ids, then the end id."""
-        text = text or ""
-        if "  " in text:  # longer runs of spaces are pieces of their own
-            return self.plain(text) + self.end
-        first, *words = text.split(" ")
-        known = self.known.get
-        return b"".join([self.plain(first), *[known(w) or self.word(w) for w in words], self.end])
-
-
-@lru_cache(maxsize=2)
-def tokenizer(ranks_file: str, end_id: int) -> Tokenizer:
-    return Tokenizer(ranks_file, end_id)
+    lines = Path(ranks_file).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    special = {END_TEXT: max(ranks.values()) + 1}
+    if special[END_TEXT] >= 1 << 16:
+        raise ValueError("token ids must fit in 16 bits")
+    encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special).encode_to_numpy
+    end = np.array([end_id], "<u2").tobytes()
+    return lambda text: encode(text, allowed_special="all").astype("<u2").tobytes() + end
 
 
 def source_shares(tokens: DataFrame, targets: Mapping[str | None, float] | None) -> list[tuple[str | None, float]]:
@@ -120,7 +95,7 @@ def pack(
     Columns with the names in ``FIELDS`` are replaced.
     """
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids = tokenizer(ranks_file, end_id).ids
+        ids = tokenizer(ranks_file, end_id)
         for batch in texts:
             yield batch.map(ids, na_action=None)
 

@@ -52,3 +52,28 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= rows:
         spark.conf.set(name, str(rows))
+
+
+def part_of(column: str) -> Column:
+    """One of 64 parts for a value, so that the rows of one key can be dealt to several tasks."""
+    return F.pmod(F.xxhash64(column), F.lit(64)).cast("int")
+
+
+def with_totals(df: DataFrame, keys: Sequence[str], spread_by: str, having: str = "true", **totals: Column) -> DataFrame:
+    """``df`` with aggregates of each group on all of its rows; groups whose totals don't meet ``having`` are left out.
+
+    Totals are added up per task first and come back to each part of the group,
+    dealt by ``spread_by``.  So no task gets all rows of a large group, and a
+    small group costs no more than its rows.  Rows with a null key are left out.
+    """
+    part = part_of(spread_by)
+    found = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), part))
+    whole = df.groupBy(*keys).agg(*[value.alias(name) for name, value in totals.items()], found.alias("parts")).where(having)
+    held = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.call_function("shiftrightunsigned", F.col("parts"), i).bitwiseAND(F.lit(1)) == 1)
+    return df.withColumn("part", part).join(whole.withColumn("part", F.explode(held)).drop("parts"), [*keys, "part"]).drop("part")
+
+
+def spread_join(df: DataFrame, values: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``df`` joined to ``values``, one row per ``key``; the rows of a frequent key are dealt to several tasks by ``spread_by``."""
+    dealt = df.withColumn("part", part_of(spread_by))
+    return dealt.join(dealt.select(key, "part").distinct().join(values, key), [key, "part"]).drop("part")

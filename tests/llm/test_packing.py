@@ -15,17 +15,16 @@ from driftwatch.llm import packing
 def files():
     folder = os.environ["TOKENIZER_DIR"]
     plain = Plain.from_file(f"{folder}/byte_bpe_50k.json")
-    plain.encode_special_tokens = True
     return f"{folder}/byte_bpe_50k.tiktoken", lambda t: plain.encode(t or "", add_special_tokens=False).ids + [1]
 
 
-def test_remembered_words_give_the_same_ids(files):
+def test_ids_are_those_of_the_tokenizer_file(files):
     ranks, slow = files
     rnd, fast = random.Random(2), packing.tokenizer(ranks, 1)
-    pieces = ["word", " ", " ", "  ", "\n", "\t", "'s", "12", "é", "ßen", "!!", "|", " ", "<|endoftext|>", "I'll", "\r\n"]
-    for _ in range(3000):
+    pieces = ["word", "x", " ", " ", "  ", "\n", "\t", "\r\n", "\v", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "\u3000", "'s", "12", "½", "é", "e\u0301", "ßen", "!!", "|", "<|endoftext|>", "I'll", "日本", "🙂"]
+    for _ in range(20_000):
         text = "".join(rnd.choices(pieces, k=rnd.randrange(12)))
-        assert np.frombuffer(fast.ids(text), "<u2").tolist() == slow(text), repr(text)
+        assert np.frombuffer(fast(text), "<u2").tolist() == slow(text), repr(text)
 
 
 def test_every_id_lies_in_one_piece_and_sources_keep_their_shares(spark, files):

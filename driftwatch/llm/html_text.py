@@ -59,6 +59,7 @@ def features(tags: Sequence[tuple[str, tuple[str, ...], str | None]], text: str,
     """What the field sees of a block: its ancestors' tags and names, and the kind of its text."""
     words = text.count(" ") + 1
     seen = {f"in {tag}" for tag, _, _ in tags} | {f"named {name}" for _, names, _ in tags for name in names}
+    seen |= set() if any(names for _, names, _ in tags) else {"named nothing"}
     return [
         "any", *sorted(seen), f"words {min(4, words.bit_length())}",
         "sentence" if text[-1] in ".!?…\"”" else "no sentence", "links" if 2 * linked > len(text) else "few links", "mark" if "©" in text else "no mark",
@@ -254,7 +255,7 @@ def extract_text(pages: DataFrame, html: str = "html", tagger: Field | None = No
     """``pages`` with ``text``, the main text of each page, and ``n_chars``, its code points.
 
     Null and empty pages have an empty text.  Columns with these names are
-    replaced; repeated rows are answered each.
+    replaced; repeated rows are answered each, and no rows give no rows.
     """
     tagger = tagger or shipped_field()
 

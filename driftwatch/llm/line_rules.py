@@ -99,6 +99,6 @@ def clean_lines(docs: DataFrame, text: str = "text", min_words: int = 50, max_lo
     ``max_lost`` of its words.  Words are runs of characters other than ASCII
     white space.  A null or empty text has no words, an empty clean text, and
     isn't kept.  Columns of ``docs`` with the names in ``FIELDS`` are
-    replaced; repeated rows are judged each.
+    replaced; repeated rows are judged each, and no rows give no rows.
     """
     return add_fields(docs, lambda t: judge(t, min_words, max_lost), FIELDS, [text])

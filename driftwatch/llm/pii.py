@@ -112,6 +112,24 @@ IP_DOTS = re.compile(rf"(?<![0-9])[0-9]++(?:(?:\.|{_DOT})[0-9]++){{3}}", re.I)
 HINT = re.compile(r"[\[({<]\s?(?:at|@|arroba)\s?[\])}>]|\s(?:at|arroba)\s[\w.-]{1,130}\s?[\[({<\s]\s?(?:dot|punkt|point|punto|\.)", re.I)
 DOT_HINT = re.compile(rf"[\[({{<\s]\s?(?:{_WORD}|\.)\s?[\])}}>\s]", re.I)
 DOT, AT = re.compile(_DOT, re.I), re.compile(_AT + r"|\s(?:at|arroba)\s", re.I)
+BRACKETED_AT = re.compile(_AT, re.I)
+
+#: Endings of host names that count after a bare "at"; endings that are also common words are left out.
+ENDINGS = frozenset("com org net edu gov mil info biz io co uk de fr es eu ch nl pl pt se dk fi cz ru jp cn br au ca mx example".split())
+#: Words that stand before "at" in ordinary sentences.
+NO_NAMES = frozenset(
+    "a about all also and are arrive arrived available back be been book booked buy bought call called click contact download each find follow found free get go here him her hosted i is it join "
+    "live located look looked looking looks me meet met more now offered on online only open or order ordered out page published read register registered released see seen shop sign site sold "
+    "start started stay stop store that them there these they this those today tomorrow up us visit visited was watch we website were work worked working works write you".split()
+)
+
+
+def is_address(found: str) -> bool:
+    """Whether a disguised address is one: with a bare "at", its name must not be an everyday word and its host must end like one."""
+    if BRACKETED_AT.search(found):
+        return True
+    name, host = AT.split(found, maxsplit=1)
+    return name.lower() not in NO_NAMES and re.split(r"\W+", found)[-1].lower() in ENDINGS and bool(host)
 
 
 class Rewritten:
@@ -166,11 +184,11 @@ def undisguise(text: str) -> Rewritten | None:
     if joined:
         out, changed = out.apply(joined), True
     dotted = DOT_HINT.search(out.text)
-    steps = [(IP_DOTS, ((DOT, "."),))] if dotted else []  # first, so that "at 10 dot 0 dot 0 dot 7" is no e-mail address
-    steps += [(DISGUISED, ((AT, "@"), (DOT, ".")))] if HINT.search(out.text) else []
-    steps += [(DOTS_ONLY, ((DOT, "."),))] if dotted and "@" in out.text else []
-    for pattern, signs in steps:
-        found = [(m.start() + s.start(), m.start() + s.end(), new) for m in pattern.finditer(out.text) for sign, new in signs for s in sign.finditer(m[0])]
+    steps = [(IP_DOTS, bool, ((DOT, "."),))] if dotted else []  # first, so that "at 10 dot 0 dot 0 dot 7" is no e-mail address
+    steps += [(DISGUISED, is_address, ((AT, "@"), (DOT, ".")))] if HINT.search(out.text) else []
+    steps += [(DOTS_ONLY, bool, ((DOT, "."),))] if dotted and "@" in out.text else []
+    for pattern, good, signs in steps:
+        found = [(m.start() + s.start(), m.start() + s.end(), new) for m in pattern.finditer(out.text) if good(m[0]) for sign, new in signs for s in sign.finditer(m[0])]
         if found:
             out, changed = out.apply(sorted(found)), True
     return out if changed else None
@@ -214,7 +232,7 @@ def find_personal_data(docs: DataFrame, text: str | Column = "text") -> DataFram
 
     Positions count code points and ends are exclusive.  Null and empty texts
     have none.  Columns with these names are replaced; repeated rows are
-    answered each.
+    answered each, and no rows give no rows.
     """
     def row(value: str | None) -> tuple[str, str]:
         plain, every = spans(value)
@@ -224,7 +242,11 @@ def find_personal_data(docs: DataFrame, text: str | Column = "text") -> DataFram
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with every found span of ``text`` replaced by its kind; a null text stays null."""
+    """``docs`` with every found span of ``text`` replaced by its kind.
+
+    Null and empty texts stay as they are, repeated rows are treated each,
+    other columns are kept, and no rows give no rows.
+    """
     small_batches(docs.sparkSession)
     clean = F.pandas_udf(lambda texts: texts.map(lambda t: None if t is None else redacted(t, spans(t)[1])), "string")
     return docs.withColumn(text, clean(text))

@@ -106,8 +106,8 @@ def write_archive(
     key: str = "page_id",
     url: str = "url",
     html: str = "html",
-    file_bytes: int = 1 << 28,
-    shard_bytes: int = 1 << 25,
+    file_bytes: int = 1 << 24,
+    shard_bytes: int = 1 << 27,
     least_revisit_bytes: int = 100,
     date: str = "1970-01-01T00:00:00Z",
 ) -> DataFrame:
@@ -118,7 +118,9 @@ def write_archive(
     address has no target line, and a null key has an empty record id and is
     never referred to.  Repeated rows are written each; payloads under
     ``least_revisit_bytes`` are always whole.  No rows give an empty manifest.
-    ``date`` stands in every record, since pages carry none.
+    ``date`` stands in every record, since pages carry none.  A shard holds
+    ``shard_bytes`` of payload and is one task's work; its files end at
+    ``file_bytes`` compressed.
     """
     spark = pages.sparkSession
     small_batches(spark)
@@ -135,7 +137,7 @@ def write_archive(
     marks = revisits(rows, least_revisit_bytes).select("page_id", "digest", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"))
     both = rows.select("page_id", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("refers_to"), "url", "html").unionByName(marks)
     # A page's marks stand just before it, so the writer needs no join on the payload.
-    placed = both.withColumn("shard", shard_of("page_id")).repartition("shard").sortWithinPartitions("shard", "page_id", F.col("digest").asc_nulls_last(), "url", "html")
+    placed = both.withColumn("shard", shard_of("page_id")).repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard", "page_id", F.col("digest").asc_nulls_last(), "url", "html")
 
     files, path = opened(folder)
     files.create_dir(f"{path}/parts", recursive=True)
@@ -208,4 +210,4 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 yield pd.DataFrame({n: pd.Series([r[i] for r in rows], dtype=object) for i, n in enumerate(names)})
 
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
-    return manifest.select("file").repartition("file").mapInPandas(read, RECORDS)
+    return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInPandas(read, RECORDS)  # a fixed number, which Spark doesn't merge

@@ -47,6 +47,21 @@ def test_accuracy_on_held_out_pages():
     assert right >= 0.8 * total, (right, total)
 
 
+PARAGRAPHS = ["The lake froze early this year.", "Skaters came from all three villages, and the old ferry lay still.", "Nobody fell in.", "By March it was over."]
+
+
+@pytest.mark.parametrize("frame", [
+    "{}", "<html><body>{}</body></html>", "<html><body><h1>The lake</h1>{}</body></html>", "<body><div>{}</div></body>", "<body><div><div>{}</div></div><footer>Made at home</footer></body>",
+    "<body><nav><a>Home</a><a>About</a></nav>{}</body>", "<body><table><tr><td>{}</td></tr></table></body>", "<body><section>{}</section></body>",
+])
+def test_pages_without_article_or_names_keep_all_paragraphs(frame):
+    """None of these pages is among the labelled ones."""
+    for texts in (PARAGRAPHS, PARAGRAPHS[:2], PARAGRAPHS[1:] * 5):
+        found = html_text.main_text(frame.format("".join(f"<p>{t}</p>" for t in texts)), html_text.shipped_field()).split("\n")
+        assert [t for t in found if t != "The lake"] == texts
+        assert ("The lake" in found) == ("<h1>" in frame)
+
+
 def test_rows(spark):
     article = "<nav><a>Home</a></nav><article><h1>T</h1><p>It rained all day &amp; night.</p></article><footer>&copy; x</footer>"
     long = "<article>" + "<p>It rained again.</p>" * 20_000 + "</article>"

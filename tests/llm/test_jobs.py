@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from driftwatch.llm import jobs
 
 ROWS = {
     jobs.simhash_groups: "documents", jobs.document_quality: "documents", jobs.url_verdicts: "pages", jobs.personal_data: "documents",
-    jobs.source_mix: "documents", jobs.archived_pages: "pages", jobs.page_texts: "pages", jobs.document_licenses: "documents",
+    jobs.near_duplicate_documents: "documents", jobs.source_mix: "documents", jobs.archived_pages: "pages", jobs.page_texts: "pages", jobs.document_licenses: "documents",
 }
 
 
@@ -41,6 +42,17 @@ def test_pipeline_stages_keep_the_columns_and_survive_odd_rows(spark, sf0001):
         assert (corpus_pipeline.pack_sequences(spark, rows, sf0001).count() > 0) == (rows is docs)
 
 
+def test_stages_keep_columns_named_like_their_own(spark, sf0001):
+    names = ["row", "clean_text", "kept", "n_words", "made0", "name", "mix_size", "mix_copy", "mix_shard", "mix_place", "size", "at", "n", "key", "spans", "part"]
+    docs = jobs.table(spark, sf0001, "documents")
+    docs = docs.select("*", *[F.concat(F.lit(f"{c} "), "doc_id").alias(c) for c in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, sf0001)
+        assert out.columns == docs.columns, name
+        assert out.count() > 0 and out.where(" or ".join(f"{c} <> concat('{c} ', doc_id)" for c in names)).count() == 0, name
+    assert corpus_pipeline.pack_sequences(spark, docs, sf0001).where("clean_text <> concat('clean_text ', doc_id)").count() == 0
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, sf0001):
     schema = jobs.table(spark, sf0001, "documents").schema
     texts = ["one two three four", "five six seven eight", "nine ten eleven twelve"]

@@ -41,6 +41,8 @@ def test_plain_spans_match_the_patterns_on_random_texts():
     ("Write to jane.doe [at] example [dot] com today.", "email", "jane.doe [at] example [dot] com"),
     ("mail jane at example dot co dot uk, please", "email", "jane at example dot co dot uk"),
     ("mail jаne@exаmple.com now", "email", "jаne@exаmple.com"),
+    ("ask info at shop dot example dot de about it", "email", "info at shop dot example dot de"),
+    ("look [at] example dot museum", "email", "look [at] example dot museum"),
     ("jane(at)example.com", "email", "jane(at)example.com"),
     ("call plus one five five five, zero one two three four five six now", "phone", "plus one five five five, zero one two three four five six"),
     ("host １０.0.0.７ is up", "ip", "１０.0.0.７"),
@@ -61,7 +63,9 @@ def test_disguised_data_maps_back_to_the_source(text, kind, source):
     assert pii.redacted(text, every) == text.replace(source, f"[{kind.upper()}]")
 
 
-@pytest.mark.parametrize("text", ["We met at noon. Look at example.com for more.", "one or two of the three, four at most", "the point at issue", "Preis – 5 · 6", "in 1990, 1991 or one, two", "plus 12 000 000 dot 5"])
+@pytest.mark.parametrize("text", ["We met at noon. Look at example.com for more.", "one or two of the three, four at most", "the point at issue", "Preis – 5 · 6", "in 1990, 1991 or one, two", "plus 12 000 000 dot 5",
+    "Look at example dot com for more.", "We met at noon dot matrix printers", "Visit us at example dot org today", "They arrived at the dot and left", "Stop at every red dot on the map",
+    "She works at home dot by dot", "the cat sat at dawn point by point", "Find it at shop dot example dot com"])
 def test_ordinary_prose_has_none(text):
     assert pii.spans(text) == ([], [])
 

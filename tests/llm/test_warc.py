@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+
+from pyspark.sql import functions as F
 
 from driftwatch.llm import warc
 
@@ -19,7 +22,9 @@ def test_round_trip(spark, scratch_dir):
         assert {f for f in os.listdir(folder) if f.endswith(".gz")} == {n for n, *_ in names[-1]}
         assert not os.path.exists(f"{folder}/parts")
     assert names[0] == names[1] and len(names[0]) > 3
-    out = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in warc.read_archive(spark, folder).collect()]
+    read = warc.read_archive(spark, folder)
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
+    out = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in read.collect()]
     expected = []
     for page, _, html in rows:
         data = (html or "").encode()
@@ -28,6 +33,15 @@ def test_round_trip(spark, scratch_dir):
     assert sorted(out, key=str) == sorted(expected, key=str)
 
 
+def test_files_roll_at_the_default_sizes(spark, scratch_dir):
+    """Incompressible pages of 40 MB in all: one shard, three files."""
+    rnd = random.Random(3)
+    rows = [(i, "u", rnd.randbytes(500_000).hex()) for i in range(40)]
+    manifest = warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8), f"{scratch_dir}/rolled").collect()
+    assert sorted(r.file for r in manifest) == [f"pages-000000-{i:04d}.warc.gz" for i in range(len(manifest))] and len(manifest) > 1
+    assert warc.read_archive(spark, f"{scratch_dir}/rolled").count() == 40
+
+
 def test_no_rows(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.write_archive(pages, f"{scratch_dir}/none").count() == 0

@@ -8,19 +8,27 @@ again by the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.llm import jobs, line_rules, mixing, packing, pii, simhash
 from driftwatch.session import materialise
 
 
+def with_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The rows in the struct ``row`` with a new text, and its length where they have one."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.select(*[new.get(c, F.col("row")[c]).alias(c) for c in columns])
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules, and failing lines from the others."""
-    columns = docs.columns
+    """Drops documents that fail the quality rules, and failing lines from the others.
+
+    Null and empty texts fail.  Repeated rows are judged each, columns of any
+    name are kept, and no rows give no rows.
+    """
     judged = line_rules.clean_lines(docs.select(F.struct("*").alias("row"), "text")).where("kept")
-    clean = judged.select("row.*", "clean_text").withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")})
-    return clean.select(*columns)
+    return with_text(judged, docs.columns, F.col("clean_text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,18 +44,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replaces personal data by its kind."""
-    return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Replaces personal data by its kind.
+
+    Null and empty texts stay.  Repeated rows are treated each, columns of any
+    name are kept, and no rows give no rows.
+    """
+    return with_text(pii.redact(docs.select(F.struct("*").alias("row"), "text")), docs.columns, F.col("text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources' words meet their weights, in shuffled order."""
-    mixed = mixing.mix(docs.withColumn("mix_size", jobs.word_count(F.col("text"))), size="mix_size")
-    return mixing.shuffled(mixed).select(*docs.columns)
+    """Repeats or leaves out documents so that the sources' words meet their weights, in shuffled order.
+
+    A null source is one of its own, and a null or empty text has size 0.
+    Repeated rows are drawn each, columns of any name are kept, and no rows
+    give no rows.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", jobs.word_count(F.col("text")).alias("size"))
+    return mixing.shuffled(mixing.mix(rows)).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids in sequences of 2048, one row per piece of a document."""
+    """Token ids in sequences of 2048, one row per piece of a document.
+
+    Null and empty texts are one end token.  Repeated rows are packed each,
+    columns named like the result's are replaced, and no rows give no rows.
+    """
     return packing.pack(docs, jobs.ranks_file())
 
 

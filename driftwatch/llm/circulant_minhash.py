@@ -94,7 +94,7 @@ def long_lists(rows: list[np.ndarray]) -> pa.ListArray:
 
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(at, key, name, n, bands, shingles)`` per document; equal sets have equal names."""
+    """``(at, key, name, n, bands)`` per row of ``docs (at, key, text)``; equal sets have equal names."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
@@ -112,10 +112,22 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                     codes[i] = code
                 first = last
             names = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("key"), names, pa.array([len(s) for s in sets], pa.int64()), long_lists(codes), long_lists(sets)], ["key", "name", "n", "bands", "shingles"])
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("at"), batch.column("key"), names, sizes, long_lists(codes)], ["at", "key", "name", "n", "bands"])
 
-    kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"key {kind}, name binary, n long, bands array<long>, shingles array<long>").withColumn("at", F.monotonically_increasing_id())
+    return docs.mapInArrow(sketch, f"at long, key {docs.schema['key'].dataType.simpleString()}, name binary, n long, bands array<long>")
+
+
+def whole_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``(id, set (n, shingles))`` per row of ``docs (at, text)``."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = WordNumbers()
+        for batch in batches:
+            sets = [shingle_set(t, shingle_words, numbers) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("at"), pa.array([len(s) for s in sets], pa.int64()), long_lists(sets)], ["id", "n", "shingles"])
+
+    return docs.select("at", "text").mapInArrow(build, "id long, n long, shingles array<long>").select("id", F.struct("n", "shingles").alias("set"))
 
 
 def similar(percent: int, a: str = "a", b: str = "b") -> Column:
@@ -196,13 +208,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5,
     table gives an empty result, and further columns of ``docs`` are ignored.
     """
     small_batches(docs.sparkSession)
-    made = materialise(sketches(docs.select(named(key).alias("key"), named(text).cast("binary").alias("text")), shingle_words))
+    texts = materialise(docs.select(F.monotonically_increasing_id().alias("at"), named(key).alias("key"), named(text).cast("binary").alias("text")))
+    made = materialise(sketches(texts, shingle_words))
     rows = materialise(with_totals(made.where("n > 0").select("at", "key", "name", "n", "bands"), ["name"], "at", id=F.min("at"), first=F.min("key")))
     single = rows.where("at = id")
     members = single.select("id", F.posexplode("bands").alias("band", "code"))
     members = materialise(with_totals(members, ["band", "code"], "id", "first_id <> last_id", first_id=F.min("id"), last_id=F.max("id")).drop("last_id"))
-    sets = made.join(members.select(F.col("id").alias("at")).distinct(), "at", "left_semi")
-    sets = materialise(sets.select(F.col("at").alias("id"), F.struct("n", "shingles").alias("set")))
+    candidates = texts.join(members.select(F.col("id").alias("at")).distinct(), "at", "left_semi")
+    sets = materialise(whole_sets(candidates, shingle_words))  # built again for these alone: stored for all, they'd take more room than the texts
     links = materialise(first_links(members, sets, percent))
     further = last_links(members, components(links), sets, single.select("id", "bands"), percent)
     roots = components(links.union(further))

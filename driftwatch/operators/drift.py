@@ -25,7 +25,6 @@ from pyspark.sql.window import Window
 
 from driftwatch.constants import FEATURES, N_BINS, PSI_CRITICAL, PSI_WARNING, SHARE_EPS
 from driftwatch.functions.columns import psi_status
-from driftwatch.operators.ordered import running_sums
 from driftwatch.session import materialise
 
 
@@ -49,72 +48,76 @@ def long_values(df: DataFrame, keys: Sequence[str], features: Sequence[str] = FE
     return stacked
 
 
-def _probabilities(n_bins: int) -> list[float]:
-    return [i / n_bins for i in range(n_bins + 1)]
+NO_REFERENCE = "the reference holds no rows; does this version exist?"
+#: Rank accuracy of the rough quantiles, and how far around them the exact ones are looked for.
+RANK_ACCURACY, RANK_MARGIN = 10_000, 0.001
 
 
-def value_counts(long: DataFrame, by: Sequence[str] = ("feature",)) -> DataFrame:
-    """Rows per ``(by..., value)``, NaN folded into NULL.
+def exact_deciles(ref_long: DataFrame, by: Sequence[str] = ("feature",), n_bins: int = N_BINS) -> DataFrame:
+    """Decile edges per group with the number of reference values below each: ``(by..., edges, below, n_ref)``.
 
-    Missing values keep a row (value NULL) so that groups without any
-    value are still listed.  Map-side partial counts collapse repeated
-    values before the shuffle.
-    """
-    clean = long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
-    return clean.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("rc"))
-
-
-def quantiles_from_counts(points: DataFrame, probabilities: Sequence[float], by: Sequence[str] = ("feature",)) -> DataFrame:
-    """Exact linearly interpolated quantiles per group from ``(by..., value, rc)`` counts.
-
-    Quantile p sits at position p * (n - 1) of the n sorted values and
-    interpolates between the values at its floor and ceiling ranks
-    (NumPy's default).  The values at those ranks are found from exact
-    running counts over value ranges, so a feature with billions of
-    distinct values is never gathered in one task.  Returns ``(by..., _q
-    array<double>, n)`` for every group in ``points``; a group whose values
-    are all missing gets ``_q`` NULL and ``n`` 0.
+    Edges are the distinct linearly interpolated percentiles (NumPy's default),
+    ascending; a group with no values gets empty lists.  A first pass finds
+    rough quantiles with a sketch.  A second one counts the values near them one by
+    one and all others in bulk, so the exact values at the wanted ranks are
+    found without sorting the reference: about 2% of a large group's values,
+    and all of a small one's, are looked at singly.
     """
     by = list(by)
-    counted = points.withColumn("_m", F.when(F.col("value").isNotNull(), F.col("rc")).otherwise(F.lit(0)))
-    cum = running_sums(counted, by, "value", ["_m"], totals=True).withColumn("n", F.col("all__m").cast("long"))
-    pos = [F.lit(float(p)) * (F.col("n") - 1) for p in probabilities]
-    ranks = F.array(*[F.floor(x).cast("long") for x in pos], *[F.ceil(x).cast("long") for x in pos])
-    held = F.filter(F.array_distinct(ranks), lambda r: (r >= F.col("cum__m") - F.col("_m")) & (r < F.col("cum__m")))
-    found = (
-        cum.select(*by, "n", "value", held.alias("_held"))
-        .select(*by, "n", F.when(F.size("_held") > 0, F.transform("_held", lambda r: F.struct(r.alias("rank"), F.col("value").alias("value")))).alias("_held"))
-        .groupBy(*by)
-        .agg(F.max("n").alias("n"), F.map_from_entries(F.flatten(F.collect_list("_held"))).alias("_at"))
-    )
-
-    def interpolate(x: Column) -> Column:
-        lo, hi = F.floor(x).cast("long"), F.ceil(x).cast("long")
-        vlo, vhi = F.element_at("_at", lo), F.element_at("_at", hi)
-        return F.when(vlo == vhi, vlo).otherwise((hi.cast("double") - x) * vlo + (x - lo.cast("double")) * vhi)
-
-    quantiles = F.when(F.col("n") > 0, F.array(*[interpolate(x) for x in pos]))
-    return found.select(*by, quantiles.alias("_q"), "n")
-
-
-def exact_edges(
-    ref_long: DataFrame,
-    by: Sequence[str] = ("feature",),
-    n_bins: int = N_BINS,
-) -> DataFrame:
-    """Decile edges per group: distinct exact percentiles, ascending.
-
-    Returns ``(by..., edges array<double>, n_ref)``; a group with no values
-    gets an empty list.  The reference is scanned once, into per-value
-    counts that the quantiles read.
-    """
-    by = list(by)
-    q = quantiles_from_counts(value_counts(ref_long, by), _probabilities(n_bins), by)
-    return q.select(
+    probabilities = [i / n_bins for i in range(n_bins + 1)]
+    near = [max(0.0, p - RANK_MARGIN) for p in probabilities] + [min(1.0, p + RANK_MARGIN) for p in probabilities]
+    clean = ref_long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+    rough = clean.groupBy(*by).agg(F.count("value").alias("n"), F.percentile_approx("value", near, RANK_ACCURACY).alias("_q"))
+    bounds = rough.select(*by, "n", *[F.try_element_at("_q", F.lit(i + 1)).alias(f"_q{i}") for i in range(len(near))])
+
+    k, value = len(probabilities), F.col("value")
+    single = F.col("n") <= RANK_ACCURACY
+    for i in range(k):
+        single = single | value.between(F.col(f"_q{i}"), F.col(f"_q{i + k}"))
+    passed = sum(F.when(F.col(f"_q{i + k}") < value, 1).otherwise(0) for i in range(k))
+    counts = clean.join(F.broadcast(bounds), by).groupBy(*by, "n", passed.alias("_slot"), F.when(single, value).alias("value")).agg(F.count("value").alias("_c"))
+    before = Window.partitionBy(*by).orderBy("_slot", F.col("value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumn("_upto", F.sum("_c").over(before)).withColumn("_under", F.col("_upto") - F.col("_c"))
+
+    positions = F.array(*[F.lit(p) * (F.col("n") - 1) for p in probabilities])
+    ranks = F.array_distinct(F.concat(F.transform(positions, lambda x: F.floor(x)), F.transform(positions, lambda x: F.ceil(x))))
+    held = F.when(value.isNotNull(), F.filter(ranks, lambda r: (r >= F.col("_under")) & (r < F.col("_upto"))))
+    at = F.transform(held, lambda r: F.struct(r.alias("rank"), F.struct("value", "_under", "_upto").alias("at")))
+    found = placed.select(*by, "n", at.alias("_held")).groupBy(*by).agg(F.max("n").alias("n"), F.map_from_entries(F.flatten(F.collect_list("_held"))).alias("_at"))
+
+    def edge(x: Column) -> Column:
+        lo, hi = F.floor(x), F.ceil(x)
+        vlo, vhi = F.try_element_at("_at", lo)["value"], F.try_element_at("_at", hi)["value"]
+        return F.struct(F.when(vlo == vhi, vlo).otherwise((hi - x) * vlo + (x - lo) * vhi).alias("edge"), F.try_element_at("_at", lo).alias("lo"), F.try_element_at("_at", hi).alias("hi"))
+
+    def with_count(e: Column) -> Column:
+        below = F.when(e["edge"] == e["lo"]["value"], e["lo"]["_under"]).when(e["edge"] == e["hi"]["value"], e["hi"]["_under"]).otherwise(e["lo"]["_upto"])
+        return F.struct(e["edge"].alias("edge"), below.alias("below"))
+
+    edges = F.when(F.col("n") > 0, F.array_sort(F.array_distinct(F.transform(F.transform(positions, edge), with_count))))
+    listed = found.select(*by, edges.alias("_e"), F.col("n").alias("n_ref"))
+    none = {"edge": F.array().cast("array<double>"), "below": F.array().cast("array<long>")}
+    return listed.select(*by, *[F.coalesce(F.col(f"_e.{c}"), none[c]).alias(name) for c, name in (("edge", "edges"), ("below", "below"))], "n_ref")
+
+
+def exact_edges(ref_long: DataFrame, by: Sequence[str] = ("feature",), n_bins: int = N_BINS) -> DataFrame:
+    """Decile edges per group, ``(by..., edges array<double>, n_ref)``; see :func:`exact_deciles`."""
+    return exact_deciles(ref_long, by, n_bins).drop("below")
+
+
+def profile_of_deciles(deciles: DataFrame, by: Sequence[str] = ("feature",), eps: float = SHARE_EPS) -> DataFrame:
+    """Reference bins with counts and smoothed shares, as :func:`profile_from_edges`, without reading the reference again."""
+    bins = deciles.where(F.size("edges") >= 2).select("*", F.explode(F.sequence(F.lit(1), F.size("edges") - 1)).alias("bin"))
+    upto = F.when(F.col("bin") == F.size("edges") - 1, F.col("n_ref")).otherwise(F.element_at("below", F.col("bin") + 1))
+    counted = bins.select(
         *by,
-        F.coalesce(F.array_sort(F.array_distinct("_q")), F.array().cast("array<double>")).alias("edges"),
-        F.col("n").alias("n_ref"),
+        "bin",
+        F.element_at("edges", F.col("bin")).alias("lo"),
+        F.element_at("edges", F.col("bin") + 1).alias("hi"),
+        (upto - F.element_at("below", F.col("bin"))).alias("ref_count"),
+        "n_ref",
     )
+    return counted.withColumn("ref_share", F.col("ref_count") / F.col("n_ref") + F.lit(eps))
 
 
 def approx_edges(
@@ -221,10 +224,15 @@ def reference_profile(ref_long: DataFrame, by: Sequence[str] = ("feature",), n_b
     Returns ``(edges, profile)``; both are small and meant to be reused.
     A reference without rows, such as an unknown version, is an error.
     """
-    edges = materialise(approx_edges(ref_long, by, n_bins) if approximate else exact_edges(ref_long, by, n_bins))
+    if approximate:
+        edges = materialise(approx_edges(ref_long, by, n_bins))
+        profile = profile_from_edges(ref_long, edges, by, eps, n_bins)
+    else:
+        deciles = materialise(exact_deciles(ref_long, by, n_bins))
+        edges, profile = deciles.drop("below"), profile_of_deciles(deciles, by, eps)
     if edges.isEmpty():
-        raise ValueError("the reference holds no rows; does this version exist?")
-    return edges, profile_from_edges(ref_long, edges, by, eps, n_bins)
+        raise ValueError(NO_REFERENCE)
+    return edges, profile
 
 
 def batch_bin_counts(batch_long: DataFrame, edges: DataFrame, group: Sequence[str], edge_keys: Sequence[str] = ("feature",), n_bins: int = N_BINS) -> DataFrame:
@@ -285,6 +293,11 @@ def psi_table(batch_long: DataFrame, ref_long: DataFrame, group: Sequence[str] =
     often the result is read.
     """
     edges, profile = reference_profile(ref_long, ("feature",), n_bins, eps, approximate)
+    return psi_against(batch_long, edges, profile, group, n_bins, eps)
+
+
+def psi_against(batch_long: DataFrame, edges: DataFrame, profile: DataFrame, group: Sequence[str] = ("week",), n_bins: int = N_BINS, eps: float = SHARE_EPS) -> DataFrame:
+    """As :func:`psi_table`, against a reference profile that is already there."""
     counts = batch_bin_counts(batch_long, edges, list(group), ("feature",), n_bins)
     return materialise(psi_from_counts(counts, profile, edges, list(group), ("feature",), eps))
 

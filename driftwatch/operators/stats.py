@@ -6,22 +6,23 @@
 * Chi-square and Jensen-Shannon distance for categorical columns.
 * A per-batch verdict over all monitored columns, each with its own test.
 
-The numeric tests never copy reference values into every batch.  For each
-feature, one running sum over the union of reference and batch values
-gives the reference CDF at every batch value; running sums over each
-batch's own values give its CDF.  Both use the range-split helper of
-:mod:`driftwatch.operators.ordered`, so a feature or a batch holding most
-of the rows is still spread over many tasks.
+Both numeric tests compare a batch's empirical distribution function with
+the reference's.  Reference and batch values are counted per value and split
+into value ranges, so a feature or a batch holding most of the rows is still
+spread over many tasks, and reference rows are never copied per batch.  A
+small table says how many values of each side lie before a range; with it,
+every range is compared by itself and the parts are put together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.operators.ordered import running_aggregates, running_sums
 from driftwatch.session import materialise
 
 KS_ALPHA = 0.05
@@ -30,62 +31,100 @@ JS_THRESHOLD = 0.1
 SD_FLOOR = 0.001
 
 
-def _clean(long: DataFrame) -> DataFrame:
-    """NaN counts as missing, like NULL."""
-    return long.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+def carried_counts(parts: pd.DataFrame, group: Sequence[str]) -> pd.DataFrame:
+    """For one key and each of its value ranges: every side's values before the range and in all.
 
-
-def _reference_points(ref_long: DataFrame, key: str) -> DataFrame:
-    """Reference values counted per (key, value): ``rc`` rows at the value."""
-    return ref_long.where(F.col("value").isNotNull()).groupBy(key, "value").agg(F.count(F.lit(1)).alias("rc"))
-
-
-def _batch_points(batch_long: DataFrame, group: Sequence[str], key: str) -> DataFrame:
-    """Batch values counted per (group, key, value): ``cnt`` rows at the value.
-
-    Missing values are kept as one NULL point per (group, key), so the
-    pairs present can be listed from this table without another scan.
+    ``parts`` has the values of each side in each range and the range's first
+    value; sides are the reference (``batch`` false) and each batch.
+    """
+    side = ["batch", *group]
+    ranges = parts.groupby("range")["first"].min().sort_index()
+    follows = ranges[::-1].ffill().shift(1)[::-1]  # ranges without any value take no part
+    wide = parts.groupby(["range", *side], dropna=False)["n"].sum().unstack("range", fill_value=0).reindex(columns=ranges.index, fill_value=0)
+    before = wide.cumsum(axis=1) - wide
+    out = before.stack().rename("before").reset_index()
+    out["total"] = np.repeat(wide.sum(axis=1).to_numpy(), len(ranges))
+    out["next"] = out["range"].map(follows)
+    return out
+
+
+def range_distances(points: pd.DataFrame, carried: pd.DataFrame, group: Sequence[str]) -> pd.DataFrame:
+    """Per batch, the largest gap and the area between its distribution function F and the reference's G over one value range.
+
+    F is constant between a batch's own values.  G only rises, so it crosses
+    that constant at most once in between; the place is found by search.
     """
-    return batch_long.groupBy(*group, key, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    group = list(group)
+    batches = carried[carried["batch"]].reset_index(drop=True)
+    out = batches[group].assign(n_batch=batches["total"], n_ref=0, gap=np.nan, area=np.nan)
+    reference = carried[~carried["batch"]]
+    n = int(reference["total"].sum())
+    out["n_ref"] = n
+    points = points[points["value"].notna()]
+    if not n or not len(points) or not batches["total"].any():
+        return out
+    low, high = points["value"].min(), carried["next"].iloc[0]
+    high = points["value"].max() if pd.isna(high) else high
+
+    ref = points[~points["batch"]].sort_values("value")
+    at = np.concatenate([[low], ref["value"]])
+    upto = int(reference["before"].sum()) + np.concatenate([[0], ref["c"].cumsum()])
+    share = upto / n
+    below = np.concatenate([[0.0], np.cumsum(np.diff(at) * share[:-1])])  # area under G from the range's start
+
+    def area(x: np.ndarray) -> np.ndarray:
+        i = np.maximum(at.searchsorted(x, side="right") - 1, 0)
+        return below[i] + (x - at[i]) * share[i]
+
+    known = batches[batches["total"] > 0].rename_axis("b").reset_index()
+    own = points[points["batch"]].merge(known[[*group, "b", "before"]], on=group).sort_values(["b", "value"])
+    steps = pd.DataFrame({"b": np.concatenate([known["b"], own["b"]]), "start": np.concatenate([np.full(len(known), low), own["value"]]), "k": np.concatenate([known["before"], own["before"] + own.groupby("b")["c"].cumsum()])})
+    steps = steps.sort_values(["b", "start", "k"])
+    b, start = steps["b"].to_numpy(), steps["start"].to_numpy()
+    end = np.where(np.append(b[1:] == b[:-1], False), np.append(start[1:], high), high)
+    level = steps["k"].to_numpy() / out["n_batch"].to_numpy()[b]
+
+    first, last = share[at.searchsorted(start, side="right") - 1], share[np.maximum(at.searchsorted(end, side="left") - 1, 0)]
+    gap = np.where(end > start, np.maximum(np.abs(level - first), np.abs(level - last)), 0.0)
+    over = share.searchsorted(level, side="right")  # from here on G lies above the level
+    cross = np.clip(np.append(at, np.inf)[over], start, end)
+    between = level * (2 * cross - start - end) + area(start) + area(end) - 2 * area(cross)
+    sums = pd.DataFrame({"b": b, "gap": gap, "area": np.maximum(between, 0.0)}).groupby("b").agg({"gap": "max", "area": "sum"})
+    out.loc[sums.index, ["gap", "area"]] = sums[["gap", "area"]]
+    return out
+
+
+def distances(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str] = ("week",), key: str = "feature") -> DataFrame:
+    """``(group..., key, n_ref, n_batch, gap, area, sd_ref)`` for every (group, key) in the batches.
+
+    ``gap`` is the largest difference of the two empirical distribution
+    functions, ``area`` the integral of their absolute difference; both are
+    NULL when a side has no values.  NaN counts as missing, like NULL.
+    """
+    group = list(group)
+    types = {f.name: f.dataType for f in batch_long.schema.fields}
+    value = F.when(~F.isnan("value"), F.col("value")).alias("value")
+    ref = ref_long.select(F.lit(False).alias("batch"), *[F.lit(None).cast(types[g]).alias(g) for g in group], key, value)
+    both = ref.unionByName(batch_long.select(F.lit(True).alias("batch"), *group, key, value))
+    counts = both.groupBy("batch", *group, key, "value").agg(F.count("*").alias("c"))
+    ranged = materialise(counts.repartitionByRange(key, F.col("value").asc_nulls_first()).withColumn("range", F.spark_partition_id()))
 
+    fields = ", ".join(f"`{g}` {types[g].simpleString()}" for g in group)
+    name = f"`{key}` {types[key].simpleString()}"
+    n = F.sum(F.when(F.col("value").isNotNull(), F.col("c")).otherwise(0)).alias("n")
+    parts = ranged.groupBy(key, "range", "batch", *group).agg(n, F.min("value").alias("first"))
 
-def cdf_points(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str] = ("week",), key: str = "feature") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Both empirical CDFs at every distinct batch value.
+    def carry(rows: pd.DataFrame) -> pd.DataFrame:
+        return carried_counts(rows, group).assign(**{key: rows[key].iloc[0]})
 
-    Returns ``(points, ref_summary, pairs)``.  ``points`` has one row per
-    (group, key, value) with ``cnt``/``cum_cnt``/``m`` for the batch and
-    ``rc``/``cum_rc`` (reference rows at and up to the value) and
-    ``cum_rv`` (sum of reference values up to it); ``ref_summary`` has
-    ``n_ref``, ``mean_ref`` and ``sd_ref`` per key; ``pairs`` lists every
-    (group, key) present in the batches with ``n_batch`` (its non-missing
-    values) beside the reference summary.
-    """
-    group = list(group)
-    ref_long, batch_long = _clean(ref_long), _clean(batch_long)
-    refp = materialise(_reference_points(ref_long, key))
-    all_points = materialise(_batch_points(batch_long, group, key))
-    bp = all_points.where(F.col("value").isNotNull())
-    union = (
-        refp.select(key, "value", "rc")
-        .unionByName(bp.select(key, "value", F.lit(0).cast("long").alias("rc")))
-        .groupBy(key, "value")
-        .agg(F.sum("rc").alias("rc"))
-        .withColumn("rv", F.col("rc") * F.col("value"))
-    )
-    ref_cdf = running_sums(union, [key], "value", ["rc", "rv"])
-    batch_cdf = running_sums(bp, [*group, key], "value", ["cnt"])
-    m = bp.groupBy(*group, key).agg(F.sum("cnt").alias("m"), F.sum(F.col("cnt") * F.col("value")).alias("_sv"))
-    points = (
-        batch_cdf.join(ref_cdf.select(key, "value", "rc", "cum_rc", "cum_rv"), [key, "value"])
-        .join(m, [*group, key])
-    )
-    ref_summary = ref_long.where(F.col("value").isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_ref"), F.avg("value").alias("mean_ref"), F.stddev_pop("value").alias("sd_ref")
-    )
-    ref_summary = materialise(ref_summary)
-    n_batch = F.sum(F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))).cast("long")
-    pairs = all_points.groupBy(*group, key).agg(n_batch.alias("n_batch")).join(F.broadcast(ref_summary), key, "left")
-    return materialise(points), ref_summary, materialise(pairs)
+    def compare(points: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
+        return range_distances(points, carried, group).assign(**{key: carried[key].iloc[0]})
+
+    carried = parts.groupBy(key).applyInPandas(carry, f"{name}, range int, batch boolean, {fields}, before long, total long, next double")
+    compared = ranged.groupBy(key, "range").cogroup(carried.groupBy(key, "range")).applyInPandas(compare, f"{fields}, {name}, n_batch long, n_ref long, gap double, area double")
+    whole = compared.groupBy(*group, key).agg(F.max("n_ref").alias("n_ref"), F.max("n_batch").alias("n_batch"), F.max("gap").alias("gap"), F.sum("area").alias("area"))
+    spread = ref.groupBy(key).agg(F.stddev_pop("value").alias("sd_ref"))
+    return whole.join(F.broadcast(spread), key, "left")
 
 
 def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
@@ -100,135 +139,28 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(lam < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def ks_table(
-    ref_long: DataFrame,
-    batch_long: DataFrame,
-    group: Sequence[str] = ("week",),
-    key: str = "feature",
-    alpha: float = KS_ALPHA,
-    prepared: tuple[DataFrame, DataFrame, DataFrame] | None = None,
-) -> DataFrame:
-    """KS statistic, p-value and verdict per (group, key); NULL when a side is empty.
-
-    The sup of |F_b - F_ref| is reached at a batch value v, either as
-    F_b(v) - F_ref(v) or, just below v, as F_ref(v-) - F_b(v-).
-    ``prepared`` takes the result of :func:`cdf_points` for these inputs
-    when it is already computed.
-    """
-    group = list(group)
-    points, ref_summary, pairs = prepared or cdf_points(ref_long, batch_long, group, key)
-    pts = points.join(F.broadcast(ref_summary.select(key, "n_ref")), key)
-    n, m = F.col("n_ref"), F.col("m")
-    up = F.col("cum_cnt") / m - F.col("cum_rc") / n
-    down = (F.col("cum_rc") - F.col("rc")) / n - (F.col("cum_cnt") - F.col("cnt")) / m
-    gaps = pts.groupBy(*group, key).agg(F.max(F.greatest(up, down)).alias("_d"))
-    out = pairs.join(gaps, [*group, key], "left")
-    has = (F.col("n_batch") > 0) & F.coalesce(F.col("n_ref") > 0, F.lit(False))
-    d = F.when(has, F.greatest(F.col("_d"), F.lit(0.0)))
-    nref = F.coalesce(F.col("n_ref"), F.lit(0)).cast("double")
-    p = F.when(has, ks_p_value(d, nref, F.col("n_batch").cast("double")))
-    return out.select(
-        *group,
-        key,
-        d.alias("d"),
-        p.alias("p_value"),
-        (p < alpha).alias("drifted"),
-        F.coalesce(F.col("n_ref"), F.lit(0)).cast("long").alias("n_ref"),
-        F.col("n_batch").cast("long").alias("n_batch"),
-    )
+def ks_test(alpha: float = KS_ALPHA) -> dict[str, Column]:
+    """Statistic, p-value and verdict as columns over the result of :func:`distances`."""
+    p = F.when(F.col("gap").isNotNull(), ks_p_value(F.col("gap"), F.col("n_ref").cast("double"), F.col("n_batch").cast("double")))
+    return {"d": F.col("gap"), "p_value": p, "drifted": p < alpha}
 
 
-def wasserstein_table(
-    ref_long: DataFrame,
-    batch_long: DataFrame,
-    group: Sequence[str] = ("week",),
-    key: str = "feature",
-    threshold: float = WASSERSTEIN_THRESHOLD,
-    sd_floor: float = SD_FLOOR,
-    prepared: tuple[DataFrame, DataFrame, DataFrame] | None = None,
-) -> DataFrame:
-    """First Wasserstein distance per (group, key), raw and over the reference sd.
-
-    W1 = (mean_b - mean_ref) + 2 * integral of (F_b - F_ref)^+ dx, and the
-    positive part equals the integral over u of (Q_ref(u) - Q_b(u))^+.  On
-    the step of batch value b (u from c- to c, with phi = F_ref(b)) it is
-    G(c) - G(u0) - b (c - u0) for u0 = max(c-, phi) < c, where G is the
-    integral of Q_ref.  G at a level is found by rank: a running max over
-    reference rank intervals and lookup levels, ordered by rank.
-    ``prepared`` takes the result of :func:`cdf_points` for these inputs
-    when it is already computed.
-    """
-    group = list(group)
-    points, ref_summary, pairs = prepared or cdf_points(ref_long, batch_long, group, key)
-    n_tab = ref_summary.select(key, "n_ref", "mean_ref", "sd_ref")
-    pts = points.join(F.broadcast(n_tab), key)
-    n, m = F.col("n_ref"), F.col("m")
-    c_hi = F.col("cum_cnt") / m
-    c_lo = (F.col("cum_cnt") - F.col("cnt")) / m
-    phi = F.col("cum_rc") / n
-    u0 = F.greatest(c_lo, phi)
-    steps = pts.select(
-        *group, key, "value", "n_ref", "m",
-        F.col("cum_cnt").alias("k_hi"),
-        (F.col("cum_cnt") - F.col("cnt")).alias("k_lo"),
-        c_hi.alias("c_hi"), u0.alias("u0"),
-        (u0 == phi).alias("u0_is_phi"),
-        (F.col("cum_rv") / n).alias("g_phi"),
-    ).where(F.col("c_hi") > F.col("u0"))
-    steps = materialise(steps)
-
-    # Reference rank intervals: rows (cum_lt, cum_le] of each distinct value.
-    ref_pts = _reference_points(_clean(ref_long), key).withColumn("rv", F.col("rc") * F.col("value"))
-    ref_cum = running_sums(ref_pts, [key], "value", ["rc", "rv"]).select(
-        key, "value", (F.col("cum_rc") - F.col("rc")).alias("cum_lt"), (F.col("cum_rv") - F.col("rv")).alias("sum_lt")
-    )
-    ref_cum = materialise(ref_cum)
-    # Levels to look up: c_hi always, u0 when it is the lower step end.
-    levels = steps.select(*group, key, "value", F.lit("hi").alias("which"), (F.col("k_hi").cast("decimal(19,0)") * F.col("n_ref")).alias("num"), "m").unionByName(
-        steps.where(~F.col("u0_is_phi")).select(*group, key, "value", F.lit("lo").alias("which"), (F.col("k_lo").cast("decimal(19,0)") * F.col("n_ref")).alias("num"), "m")
-    )
-    # Rank threshold T = ceil(num / m); level 0 has G = 0 and needs no lookup.
-    levels = materialise(levels.withColumn("rank", F.expr("(num + m - 1) div m")))
-    lookups = levels.where(F.col("rank") >= 1)
-    seq = ref_cum.select(key, (F.col("cum_lt") + 1).cast("long").alias("rank"), F.lit(0).alias("kind"), (F.col("cum_lt") + 1).cast("long").alias("start")).unionByName(
-        lookups.select(key, "rank", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("start")).distinct()
-    )
-    seq = seq.withColumn("_ord", F.col("rank") * 2 + F.col("kind"))
-    matched = running_aggregates(seq, [key], "_ord", {"start": "max"}).where(F.col("kind") == 1).select(
-        key, "rank", F.col("cum_start").alias("start")
-    )
-    found = matched.join(ref_cum.withColumn("start", (F.col("cum_lt") + 1).cast("long")), [key, "start"]).select(
-        key, "rank", F.col("value").alias("q"), "cum_lt", "sum_lt"
-    )
-    g = (F.col("sum_lt") + F.col("q") * (F.col("num").cast("double") / F.col("m") - F.col("cum_lt"))) / F.col("n_ref_l")
-    g_levels = (
-        levels.join(found, [key, "rank"], "left")
-        .join(F.broadcast(n_tab.select(key, F.col("n_ref").alias("n_ref_l"))), key)
-        .select(*group, key, "value", "which", F.when(F.col("rank") >= 1, g).otherwise(F.lit(0.0)).alias("g"))
-    )
-    g_wide = g_levels.groupBy(*group, key, "value").agg(
-        F.max(F.when(F.col("which") == "hi", F.col("g"))).alias("g_hi"),
-        F.max(F.when(F.col("which") == "lo", F.col("g"))).alias("g_lo"),
-    )
-    pos = (
-        steps.join(g_wide, [*group, key, "value"])
-        .withColumn("g_u0", F.when(F.col("u0_is_phi"), F.col("g_phi")).otherwise(F.col("g_lo")))
-        .select(*group, key, (F.col("g_hi") - F.col("g_u0") - F.col("value") * (F.col("c_hi") - F.col("u0"))).alias("_a"))
-        .groupBy(*group, key)
-        .agg(F.sum("_a").alias("_pos"))
-    )
-    means = points.select(*group, key, "m", (F.col("_sv") / F.col("m")).alias("mean_b")).distinct()
-    out = pairs.join(means.drop("m"), [*group, key], "left").join(pos, [*group, key], "left")
-    has = (F.col("n_batch") > 0) & F.coalesce(F.col("n_ref") > 0, F.lit(False))
-    dist = F.when(has, F.greatest(F.lit(0.0), F.col("mean_b") - F.col("mean_ref") + F.lit(2.0) * F.coalesce(F.col("_pos"), F.lit(0.0))))
-    norm = dist / F.greatest(F.lit(sd_floor), F.col("sd_ref"))
-    return out.select(
-        *group,
-        key,
-        dist.alias("distance"),
-        norm.alias("normalised"),
-        (norm >= threshold).alias("drifted"),
-    )
+def wasserstein_test(threshold: float = WASSERSTEIN_THRESHOLD, sd_floor: float = SD_FLOOR) -> dict[str, Column]:
+    """First Wasserstein distance, raw and in reference standard deviations, and its verdict, over the result of :func:`distances`."""
+    normalised = F.col("area") / F.greatest(F.lit(sd_floor), F.col("sd_ref"))
+    return {"distance": F.col("area"), "normalised": normalised, "drifted": normalised >= threshold}
+
+
+def ks_table(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str] = ("week",), key: str = "feature", alpha: float = KS_ALPHA) -> DataFrame:
+    """KS statistic, p-value and verdict per (group, key); NULL when a side is empty."""
+    found = distances(ref_long, batch_long, group, key)
+    return found.select(*group, key, *[c.alias(name) for name, c in ks_test(alpha).items()], "n_ref", "n_batch")
+
+
+def wasserstein_table(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str] = ("week",), key: str = "feature", threshold: float = WASSERSTEIN_THRESHOLD, sd_floor: float = SD_FLOOR) -> DataFrame:
+    """First Wasserstein distance per (group, key), raw and over the reference sd; NULL when a side is empty."""
+    found = distances(ref_long, batch_long, group, key)
+    return found.select(*group, key, *[c.alias(name) for name, c in wasserstein_test(threshold, sd_floor).items()])
 
 
 def category_counts(long: DataFrame, group: Sequence[str], key: str = "column") -> DataFrame:

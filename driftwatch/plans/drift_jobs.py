@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from driftwatch.constants import FEATURES, SHARE_EPS
 from driftwatch.operators import drift
 from driftwatch.functions.columns import clean_category
-from driftwatch.session import materialise, run_folder
+from driftwatch.session import materialise, run_folder, store_root
 from driftwatch.sources import sinks
 from driftwatch.sources.tables import batches, read_table, reference
 
@@ -35,22 +35,40 @@ def batch_long(spark: SparkSession, data_dir: str, keys=("week",)) -> DataFrame:
     return drift.long_values(b, list(keys), FEATURES)
 
 
+def reference_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(ref_version, feature, edges, below, n_ref)`` of all stored reference versions.
+
+    Computed once and kept under the store root; a changed reference table
+    gets new ones.
+    """
+    key = sinks.content_key(spark, f"{data_dir.rstrip('/')}/reference_rows.parquet")
+    by = ("ref_version", "feature")
+    return sinks.computed_once(spark, f"{store_root(spark)}/reference_deciles/{key}", lambda: drift.exact_deciles(reference_long(spark, data_dir, None, by[:1]), by).coalesce(1))
+
+
+def known_reference(spark: SparkSession, data_dir: str, version: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Edges and profile of a stored reference version; an unknown version is an error."""
+    deciles = reference_deciles(spark, data_dir).where(F.col("ref_version") == version).drop("ref_version")
+    if deciles.isEmpty():
+        raise ValueError(drift.NO_REFERENCE)
+    return deciles.drop("below"), drift.profile_of_deciles(deciles)
+
+
 def psi_by_week(spark: SparkSession, data_dir: str, ref_version: int = 1) -> DataFrame:
     """PSI of every feature in every weekly batch against reference ``ref_version``."""
-    out = drift.psi_table(batch_long(spark, data_dir), reference_long(spark, data_dir, ref_version), ("week",))
+    out = drift.psi_against(batch_long(spark, data_dir), *known_reference(spark, data_dir, ref_version))
     return out.select(F.col("week").cast("int"), "feature", "psi", "n_batch")
 
 
 def reference_edges(spark: SparkSession, data_dir: str, ref_version: int = 1) -> DataFrame:
     """Decile edges of every feature of one reference version."""
-    edges = drift.exact_edges(reference_long(spark, data_dir, ref_version))
+    edges, _ = known_reference(spark, data_dir, ref_version)
     return edges.select("feature", "edges", F.size("edges").cast("int").alias("n_edges"))
 
 
 def reference_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges, bin counts and smoothed shares for every stored reference version, kept as a table by version."""
-    ref_long = reference_long(spark, data_dir, None, ("ref_version",))
-    _, profile = drift.reference_profile(ref_long, ("ref_version", "feature"))
+    profile = drift.profile_of_deciles(reference_deciles(spark, data_dir), ("ref_version", "feature"))
     path = run_folder(spark, "reference_profiles")
     sinks.overwrite(profile, path, ["ref_version"])
     return spark.read.schema(profile.schema).parquet(path).select(
@@ -60,7 +78,7 @@ def reference_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def week_bin_counts(spark: SparkSession, data_dir: str, ref_version: int = 1) -> DataFrame:
     """Per week, feature and reference bin: batch count and share beside the reference share."""
-    edges, profile = drift.reference_profile(reference_long(spark, data_dir, ref_version))
+    edges, profile = known_reference(spark, data_dir, ref_version)
     out = drift.bin_count_table(batch_long(spark, data_dir), edges, profile, ("week",))
     return out.select(F.col("week").cast("int"), "feature", "bin", "lo", "hi", "batch_count", "n_batch", "batch_share", "ref_share", "n_outside")
 
@@ -74,7 +92,7 @@ def week_feature_report(spark: SparkSession, data_dir: str, ref_version: int = 1
     """Per week every feature ranked by PSI with its status and the week's summary, kept as a table by week."""
     report = drift.feature_drift_report(psi_by_week(spark, data_dir, ref_version))
     path = run_folder(spark, "feature_reports")
-    sinks.overwrite(report.repartition(spark.sparkContext.defaultParallelism, "week"), path, ["week"])
+    sinks.overwrite(report.coalesce(1), path)  # a row per week and feature
     return spark.read.schema(report.schema).parquet(path).select(*report.columns)
 
 
@@ -87,7 +105,7 @@ def latest_week_report(spark: SparkSession, data_dir: str, ref_version: int = 1)
     """The per-feature report of the highest week present, however small that week is."""
     latest = read_table(spark, data_dir, "prod_txns").agg(F.max("week")).first()[0]
     rows = batch_long(spark, data_dir).where(F.col("week") == F.lit(latest))
-    return drift.feature_drift_report(drift.psi_table(rows, reference_long(spark, data_dir, ref_version), ("week",)).withColumn("week", F.col("week").cast("int")))
+    return drift.feature_drift_report(drift.psi_against(rows, *known_reference(spark, data_dir, ref_version)).withColumn("week", F.col("week").cast("int")))
 
 
 def psi_by_week_and_merchant(spark: SparkSession, data_dir: str, ref_version: int = 1) -> DataFrame:
@@ -97,7 +115,7 @@ def psi_by_week_and_merchant(spark: SparkSession, data_dir: str, ref_version: in
     aggregated map-side first, so its rows never meet in one task.
     """
     long = batch_long(spark, data_dir, ("week", "merchant_id"))
-    out = drift.psi_table(long, reference_long(spark, data_dir, ref_version), ("week", "merchant_id"))
+    out = drift.psi_against(long, *known_reference(spark, data_dir, ref_version), ("week", "merchant_id"))
     return out.select(F.col("week").cast("int"), "merchant_id", "feature", "psi", "n_batch")
 
 
@@ -123,7 +141,7 @@ def psi_by_week_and_segment(spark: SparkSession, data_dir: str, ref_version: int
     tiers = read_table(spark, data_dir, "merchants").groupBy("merchant_id").agg(F.min("tier").alias("tier"))
     rows = batches(spark, data_dir, ["channel", "merchant_id", *FEATURES]).join(tiers, "merchant_id", "left")
     rows = rows.withColumns({c: F.coalesce(clean_category(c), F.lit("unknown")) for c in ("channel", "tier")})
-    edges, profile = drift.reference_profile(reference_long(spark, data_dir, ref_version))
+    edges, profile = known_reference(spark, data_dir, ref_version)
     counts = drift.batch_bin_counts(drift.long_values(rows, ["week", "channel", "tier"], FEATURES), edges, ["week", "channel", "tier"])
     ways = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("segment")) for d, c in (("channel", "channel"), ("merchant_tier", "tier"))])
     segments = counts.select("week", "feature", "bin", "cnt", F.inline(ways)).groupBy("week", "dimension", "segment", "feature", "bin").agg(F.sum("cnt").alias("cnt"))
@@ -139,7 +157,7 @@ def psi_noise_floor(spark: SparkSession, data_dir: str, ref_version: int = 1, se
     counts, so its cost doesn't depend on its size.  The seed follows from
     the feature and the size, so the result doesn't depend on partitioning.
     """
-    edges, profile = drift.reference_profile(reference_long(spark, data_dir, ref_version))
+    edges, profile = known_reference(spark, data_dir, ref_version)
     counts = drift.batch_bin_counts(batch_long(spark, data_dir), edges, ["week"])
     psi = materialise(drift.psi_from_counts(counts, profile, edges, ["week"]))
     bins = profile.groupBy("feature").agg(F.transform(F.array_sort(F.collect_list(F.struct("bin", "ref_count"))), lambda b: b["ref_count"]).alias("bins"))

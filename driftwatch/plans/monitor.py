@@ -27,9 +27,10 @@ from pyspark.sql import types as T
 from driftwatch.constants import CHAMPION, FEATURES
 from driftwatch.operators import alerts, drift, quality
 from driftwatch.functions.columns import batch_of_date
+from driftwatch.plans.drift_jobs import known_reference
 from driftwatch.session import materialise, run_folder, store_root, together
 from driftwatch.sources import alert_log, sinks
-from driftwatch.sources.tables import batches, read_table, reference, served_latest
+from driftwatch.sources.tables import batches, read_table, served_latest
 
 RESULT_SCHEMA = "week int, n_txn bigint, f1 double, pr_auc double, max_psi double, n_drifted int, alert_status string"
 DEFAULT_RUN_TIME = dt.datetime(2025, 1, 6, 9, 0, 0, tzinfo=dt.timezone.utc)
@@ -183,8 +184,8 @@ def run_monitor(
         return first if weeks is None else first.where(F.col("week").isin(list(weeks)))
 
     def drifted() -> DataFrame:
-        ref_long = drift.long_values(reference(spark, data_dir, ref_version) if ref_rows is None else ref_rows, [], FEATURES)
-        return drift.psi_table(drift.long_values(rows(FEATURES), ["week"], FEATURES), ref_long, ["week"])
+        known = known_reference(spark, data_dir, ref_version) if ref_rows is None else drift.reference_profile(drift.long_values(ref_rows, [], FEATURES))
+        return drift.psi_against(drift.long_values(rows(FEATURES), ["week"], FEATURES), *known)
 
     def served() -> DataFrame:
         first = rows(["target"])
@@ -197,25 +198,19 @@ def run_monitor(
     if tracked is not None:
         metrics = metrics.where(F.col("name").isin(list(tracked)))
 
-    def save(table: DataFrame, path: str) -> None:
-        """Replaces the monitored weeks; every task writes the files of its own weeks."""
-        spread = table.repartition(spark.sparkContext.defaultParallelism, "week")
-        (sinks.overwrite if weeks is None else sinks.overwrite_partitions)(spread, path, ["week"])
-
     together(
         spark,
-        lambda: save(drift.feature_drift_report(psi, ["week"]), store.reports),
+        lambda: sinks.save_latest(drift.feature_drift_report(psi, ["week"]), store.reports, weeks is None),
         lambda: record_alerts(spark, results, store.alert_log, model_version, run_time),
         lambda: log_metrics(spark, metrics, store.metrics),
     )
-    save(results, store.results)
+    sinks.save_latest(results, store.results, weeks is None)
     return results
 
 
 def stored_results(spark: SparkSession, store: MonitorStore) -> DataFrame:
     """The stored results table; empty before the first run."""
-    columns = [c.split()[0] for c in RESULT_SCHEMA.split(",")]
-    return sinks.read_or_empty(spark, store.results, RESULT_SCHEMA).select(*columns)
+    return sinks.read_latest(spark, store.results, RESULT_SCHEMA)
 
 
 def backfill(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.constants import CHALLENGER, CHAMPION, FEATURES, PSI_CRITICAL
 from driftwatch.operators import drift, quality, response, sampling
-from driftwatch.plans.drift_jobs import batch_long, psi_by_week, reference_long
+from driftwatch.plans.drift_jobs import batch_long, known_reference, psi_by_week
 from driftwatch.session import materialise, run_folder, together
 from driftwatch.sources import sinks
 from driftwatch.sources.tables import batches, first_receipts, history_txns, read_table, reference, training_features
@@ -21,7 +21,7 @@ SEGMENT_FEATURES = ("v14", "v10", "v4", "amount_log")
 
 def trailing_comparison(spark: SparkSession, data_dir: str, ref_version: int = 1, lookback: int = 3) -> DataFrame:
     """PSI of each week against the pooled previous ``lookback`` weeks, on the reference's edges."""
-    edges = drift.exact_edges(reference_long(spark, data_dir, ref_version))
+    edges, _ = known_reference(spark, data_dir, ref_version)
     counts = drift.batch_bin_counts(batch_long(spark, data_dir), edges, ["week"])
     counts = materialise(counts)
     weeks = counts.select("week").distinct()
@@ -74,7 +74,7 @@ def model_comparison(
     a, b = _scored(spark, data_dir, champion), _scored(spark, data_dir, challenger)
     both = a.select("txn_id").join(b.select("txn_id"), "txn_id")
     holdout = materialise(labelled.join(both, "txn_id"))
-    edges = drift.exact_edges(reference_long(spark, data_dir, ref_version))
+    edges, _ = known_reference(spark, data_dir, ref_version)
     long = drift.long_values(holdout, ["txn_id"], list(features))
     segments = holdout.select("txn_id", F.lit("all").alias("segment")).unionByName(
         response.segment_bins(long, edges, features)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftwatch.constants import FEATURES
 from driftwatch.functions.columns import clean_category
 from driftwatch.operators import drift, stats
-from driftwatch.session import materialise
+from driftwatch.session import materialise, together
 from driftwatch.plans.drift_jobs import batch_long, reference_long
 from driftwatch.sources.tables import batches, read_table, reference
 
@@ -43,84 +43,48 @@ def channel_drift(spark: SparkSession, data_dir: str, ref_version: int = 1) -> D
 def dataset_drift(spark: SparkSession, data_dir: str, ref_version: int = 1) -> DataFrame:
     """Per week and monitored column: the chosen test and its verdict, plus the week's verdict.
 
-    KS and Wasserstein share one computation of both CDFs over the numeric
-    features, each test reading the features chosen for it;
-    chi-square runs on the categorical columns and on numeric columns with
-    few distinct reference values (compared as numbers).
+    KS and Wasserstein share one comparison of the numeric features'
+    distributions; chi-square runs on the categorical columns and on numeric
+    columns with few distinct reference values (compared as numbers).
     """
     catalog = read_table(spark, data_dir, "feature_catalog")
     ref = reference(spark, data_dir, ref_version)
-    first = materialise(batches(spark, data_dir, [*FEATURES, "channel"]))
-    ref_long = drift.long_values(ref, [], FEATURES)
-    b_long = drift.long_values(first, ["week"], FEATURES)
-
-    ref_distinct = ref_long.where(F.col("value").isNotNull()).groupBy(F.col("feature").alias("column_name")).agg(
-        F.countDistinct(F.col("value") + F.lit(0.0)).alias("n_distinct"), F.count(F.lit(1)).alias("n_values")
-    ).unionByName(
-        ref.select(clean_category("channel").alias("c")).where(F.col("c").isNotNull()).agg(
-            F.countDistinct("c").alias("n_distinct"), F.count(F.lit(1)).alias("n_values")
-        ).select(F.lit("channel").alias("column_name"), "n_distinct", "n_values")
-    )
-    tests = materialise(stats.choose_tests(catalog, ref_distinct))
-
-    def chosen(long_df, col, test):
-        cols = tests.where(F.col("test") == test).select(F.col("column_name").alias(col))
-        return long_df.join(F.broadcast(cols), col, "left_semi")
-
-    # The test names in use (at most four values) decide which tests run at all.
-    in_use = {r.test for r in tests.select("test").distinct().collect()}
-    parts = []
-    numeric_tests = [t for t in ("ks", "wasserstein") if t in in_use]
-    if numeric_tests:
-        # Both numeric tests share one computation of the two CDFs; each then reads its own features.
-        numeric = tests.where(F.col("test").isin(*numeric_tests)).select(F.col("column_name").alias("feature"))
-        shared = stats.cdf_points(
-            ref_long.join(F.broadcast(numeric), "feature", "left_semi"),
-            b_long.join(F.broadcast(numeric), "feature", "left_semi"),
-            ["week"],
-            "feature",
-        )
-
-        def share_of(test):
-            cols = tests.where(F.col("test") == test).select(F.col("column_name").alias("feature"))
-            return tuple(t.join(F.broadcast(cols), "feature", "left_semi") for t in shared)
-
-        table = {"ks": stats.ks_table, "wasserstein": stats.wasserstein_table}
-        for test in numeric_tests:
-            out = table[test](
-                chosen(ref_long, "feature", test), chosen(b_long, "feature", test), ["week"], "feature", prepared=share_of(test)
-            )
-            parts.append(out.select("week", F.col("feature").alias("column_name"), F.lit(test).alias("test"), "drifted"))
-
-    def as_category(v):
-        return F.when(v.isNotNull(), (v + F.lit(0.0)).cast("string"))
-
-    ref_cats = ref_long.select(F.col("feature").alias("column"), as_category(F.col("value")).alias("category")).unionByName(
-        _channel_long(ref, [])
-    )
-    b_cats = b_long.select("week", F.col("feature").alias("column"), as_category(F.col("value")).alias("category")).unionByName(
-        _channel_long(first, ["week"])
-    )
-    if "chi_square" in in_use:
-        chi = stats.categorical_table(
-            chosen(ref_cats, "column", "chi_square"), chosen(b_cats, "column", "chi_square"), ["week"], "column"
-        )
-        parts.append(chi.select("week", F.col("column").alias("column_name"), F.lit("chi_square").alias("test"), "drifted"))
-
-    verdicts = spark.createDataFrame([], "week int, column_name string, test string, drifted boolean")
-    for part in parts:
-        verdicts = verdicts.unionByName(part.withColumn("week", F.col("week").cast("int")))
-    present = b_cats.select("week", F.col("column").alias("column_name")).distinct()
-    grid = present.join(F.broadcast(tests.select("column_name", "test")), "column_name")
-    per_col = grid.join(verdicts, ["week", "column_name", "test"], "left")
-    share = per_col.groupBy("week").agg(
-        F.try_divide(F.count_if(F.col("drifted")), F.count("drifted")).alias("share_drifted")
-    )
-    return per_col.join(share, "week").select(
-        F.col("week").cast("int"),
-        "column_name",
-        "test",
-        "drifted",
-        "share_drifted",
-        (F.col("share_drifted") >= 0.5).alias("dataset_drifted"),
+    values = drift.long_values(ref, [], FEATURES, drop_missing=True).select("feature", (F.col("value") + F.lit(0.0)).cast("string").alias("category"))
+    named = values.unionByName(_channel_long(ref, []).where(F.col("category").isNotNull()).withColumnRenamed("column", "feature"))
+    ref_distinct = named.groupBy(F.col("feature").alias("column_name")).agg(F.countDistinct("category").alias("n_distinct"), F.count(F.lit(1)).alias("n_values"))
+    chosen = {r.column_name: r.test for r in stats.choose_tests(catalog, ref_distinct).collect()}  # a row per monitored column
+    numeric = [f for f in FEATURES if chosen.get(f) in ("ks", "wasserstein")]
+    few = [f for f in FEATURES if chosen.get(f) == "chi_square"]
+
+    def compared() -> DataFrame:
+        """Both numeric tests; each feature takes the verdict of its own."""
+        rows = drift.long_values(batches(spark, data_dir, numeric), ["week"], numeric)
+        found = stats.distances(drift.long_values(ref, [], numeric), rows)
+        by_gap = F.col("feature").isin([f for f in numeric if chosen[f] == "ks"])
+        verdict = F.when(by_gap, stats.ks_test()["drifted"]).otherwise(stats.wasserstein_test()["drifted"])
+        return materialise(found.select("week", F.col("feature").alias("column_name"), verdict.alias("drifted")))
+
+    def counted() -> DataFrame:
+        """Chi-square columns, numbers as text, and the weeks present."""
+
+        def categories(df: DataFrame, keys: list[str]) -> DataFrame:
+            long = _channel_long(df, keys)
+            if few:
+                numbers = drift.long_values(df, keys, few).select(*keys, F.col("feature").alias("column"), (F.col("value") + F.lit(0.0)).cast("string").alias("category"))
+                long = long.unionByName(numbers)
+            return long
+
+        first = batches(spark, data_dir, ["channel", *few])
+        tested = stats.categorical_table(categories(ref, []), categories(first, ["week"]), ["week"], "column")
+        return materialise(first.select("week").distinct().join(tested, "week", "left").select("week", F.col("column").alias("column_name"), "drifted"))
+
+    parts = together(spark, *([compared] if numeric else []), counted)
+    verdicts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    tests = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("test")) for c, t in chosen.items() if c in (*FEATURES, "channel")])
+    grid = parts[-1].select("week").distinct().select("week", F.inline(tests))
+    per_col = grid.join(verdicts, ["week", "column_name"], "left")
+    share = F.try_divide(F.count_if(F.col("drifted")), F.count("drifted"))
+    shares = per_col.groupBy("week").agg(share.alias("share_drifted"))
+    return per_col.join(shares, "week").select(
+        F.col("week").cast("int"), "column_name", "test", "drifted", "share_drifted", (F.col("share_drifted") >= 0.5).alias("dataset_drifted")
     )

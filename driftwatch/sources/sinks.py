@@ -1,14 +1,19 @@
 """Writers for the tables the monitor keeps: results, reports, logs, profiles.
 
-Plain Parquet folders.  Upserts rewrite only the partitions they touch
-(dynamic partition overwrite).
+Plain Parquet folders.  Large tables replace only the partitions that an
+update touches (dynamic partition overwrite); small ones get the new rows
+appended, and readers take the latest rows of each key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import time
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftwatch.session import materialise
 
@@ -59,3 +64,43 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def save_latest(df: DataFrame, path: str, replace_all: bool = False) -> None:
+    """Adds a small table's rows to those at ``path``, stamped with the time; with ``replace_all`` they are all that stays."""
+    stamped = df.withColumn("saved_at", F.lit(time.time_ns() // 1000)).coalesce(1)
+    (overwrite if replace_all else append)(stamped, path)
+
+
+def read_latest(spark: SparkSession, path: str, schema: str, key: str = "week") -> DataFrame:
+    """The rows that :func:`save_latest` saved last for each ``key``."""
+    rows = read_or_empty(spark, path, f"{schema}, saved_at long")
+    last = rows.groupBy(key).agg(F.max("saved_at").alias("saved_at"))
+    return rows.join(last, [key, "saved_at"]).select(*rows.drop("saved_at").columns)
+
+
+def content_key(spark: SparkSession, path: str) -> str:
+    """A short name for the present content of a table: it follows from its files' names, sizes and times."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    seen = []
+    while files.hasNext():
+        file = files.next()
+        seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:20]
+
+
+def computed_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table kept under ``path``, computed on first use.
+
+    Every attempt writes a folder of its own and any complete one is read, so
+    runs at the same time don't disturb each other.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    tries = [str(f.getPath()) for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    done = next((t for t in sorted(tries) if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(t, "_SUCCESS"))), None)
+    if done is None:
+        done = f"{path}/{uuid.uuid4().hex}"
+        compute().write.parquet(done)
+    return spark.read.parquet(done)

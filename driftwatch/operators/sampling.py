@@ -6,11 +6,13 @@ the same rows whatever the partitioning or row order.  Exact quotas are
 met by ranking rows on that hash within each group; the ranks come from
 :func:`driftwatch.operators.ordered.running_sums`, which splits every
 group into value ranges, so a class holding almost all rows is never
-sorted in one task.
+sorted in one task.  Only keys are ranked: the row at the quota gives a cut
+value, and all rows are then judged by comparing with it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -36,14 +38,19 @@ def stratified_split(df: DataFrame, label: str = "class", key: str = "txn_id", t
 
     Halves round up.  Rows must be unique per ``key``.
     """
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    quota = sizes.select(label, F.round(F.col("_n") * F.lit(test_share)).cast("long").alias("_k"))
-    ranked = seeded_rank(df, [label], seed, key)
-    return (
-        ranked.join(F.broadcast(quota), label)
-        .withColumn("split", F.when(F.col("_rank") <= F.col("_k"), F.lit("test")).otherwise(F.lit("train")))
-        .drop("_rank", "_k")
-    )
+    keys = df.select(label, key)
+    quota = class_quotas(keys, label, test_share).select(label, F.col("n_test").alias("_rank"))
+    last = seeded_rank(keys, [label], seed, key).join(F.broadcast(quota), [label, "_rank"])
+    order = F.struct(seeded_hash(seed, key).alias("hash"), F.col(key).alias("key"))
+    cuts = last.select(label, order.alias("_cut"))  # none for a class without test rows
+    test = F.coalesce(order <= F.col("_cut"), F.lit(False))
+    return df.join(F.broadcast(cuts), label, "left").withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("_cut")
+
+
+def class_quotas(df: DataFrame, label: str = "class", test_share: float = 0.2) -> DataFrame:
+    """``(label, n_train, n_test)``: how many rows of each class a stratified split puts on each side."""
+    test = F.round(F.count(F.lit(1)) * F.lit(test_share)).cast("long")
+    return df.groupBy(label).agg((F.count(F.lit(1)) - test).alias("n_train"), test.alias("n_test"))
 
 
 def split_sizes(split: DataFrame, label: str = "class") -> DataFrame:
@@ -51,26 +58,24 @@ def split_sizes(split: DataFrame, label: str = "class") -> DataFrame:
     return split.groupBy("split", F.col(label).alias("class")).agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
-def class_weight(split: DataFrame, label: str = "class") -> DataFrame:
-    """Legitimate over fraud training rows; fraud rows get this weight, others 1."""
-    train = split.where(F.col("split") == "train")
-    counts = train.agg(
-        F.count_if(F.col(label) == 0).cast("long").alias("n_negative"),
-        F.count_if(F.col(label) == 1).cast("long").alias("n_positive"),
-    )
-    return counts.withColumn(
-        "pos_weight", F.when(F.col("n_positive") > 0, F.col("n_negative") / F.col("n_positive"))
-    )
+def class_weight(quotas: DataFrame, label: str = "class") -> DataFrame:
+    """Legitimate over fraud training rows, from :func:`class_quotas`; fraud rows get this weight, others 1."""
+    rows = [F.coalesce(F.sum(F.when(F.col(label) == c, F.col("n_train"))), F.lit(0)).alias(name) for c, name in ((0, "n_negative"), (1, "n_positive"))]
+    return quotas.agg(*rows).withColumn("pos_weight", F.when(F.col("n_positive") > 0, F.col("n_negative") / F.col("n_positive")))
 
 
 def batch_sample(df: DataFrame, key: str = "txn_id", n: int = 5000, batches: Sequence[int] = tuple(range(1, 13)), seed: int = 42) -> DataFrame:
     """For each batch id, min(n, N) distinct rows without replacement.
 
     Batches draw independently (the hash is salted with the batch id) and
-    may share rows.  Rows must be unique per ``key``.
+    may share rows.  Rows must be unique per ``key``.  Only rows with a small
+    hash are ranked: on average ten standard deviations more than ``n``, so
+    that a batch never runs short.
     """
     ids = F.array(*[F.lit(int(b)) for b in batches])
-    exploded = df.select(F.explode(ids).alias("batch"), *df.columns)
+    total = df.count()
+    limit = min(1.0, (n + 10 * math.sqrt(n) + 100) / max(1, total)) * 2**32
+    exploded = df.select(F.explode(ids).alias("batch"), *df.columns).where(seeded_hash(seed, "batch", key) < limit)
     ranked = seeded_rank(exploded, ["batch"], seed, key, ["batch"])
     return ranked.where(F.col("_rank") <= F.lit(n)).drop("_rank")
 

@@ -112,7 +112,7 @@ def stratified_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-split legitimate transactions per training-split fraud transaction."""
-    return sampling.class_weight(split_history(spark, data_dir))
+    return sampling.class_weight(sampling.class_quotas(history_txns(spark, data_dir)))
 
 
 def stand_in_batches(spark: SparkSession, data_dir: str, n: int = 5000, weeks: Sequence[int] = DEFAULT_WEEKS, seed: int = 42) -> DataFrame:

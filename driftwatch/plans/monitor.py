@@ -109,14 +109,15 @@ def run_name(week: Column) -> Column:
     return F.concat(F.lit("monitoring_week_"), F.when(F.length(text) < 2, F.lpad(text, 2, "0")).otherwise(text))
 
 
-def metric_rows(results: DataFrame, top: DataFrame) -> DataFrame:
+def metric_rows(results: DataFrame, top: DataFrame, run: Column | None = None) -> DataFrame:
     """Per week a tracked run: named metrics and parameters in long form.
 
     Metrics: f1_score, pr_auc, max_psi, n_drifted_features, alert_fired and
     psi_<feature> of the week's top features; parameters: week and
-    alert_status.  NULL metrics give no row.
+    alert_status.  NULL metrics give no row.  ``run`` names a row's run, by
+    default after its week.
     """
-    run = run_name(F.col("week"))
+    run = run_name(F.col("week")) if run is None else run
     metric_cols = {
         "f1_score": F.col("f1"),
         "pr_auc": F.col("pr_auc"),
@@ -146,7 +147,11 @@ def metric_rows(results: DataFrame, top: DataFrame) -> DataFrame:
 
 def record_alerts(spark: SparkSession, results: DataFrame, log_path: str, model: str, run_time: dt.datetime) -> None:
     """Append the weeks' alerts to the stored log once per (model, week, type)."""
-    raised = alerts.all_alerts(results.withColumn("model_name", F.lit(model)), ["model_name"], "week")
+    append_alerts(spark, alerts.all_alerts(results.withColumn("model_name", F.lit(model)), ["model_name"], "week"), log_path, run_time)
+
+
+def append_alerts(spark: SparkSession, raised: DataFrame, log_path: str, run_time: dt.datetime) -> None:
+    """Append raised alerts to the stored log once per (model, week, type)."""
     existing = sinks.read_or_empty(spark, log_path, alert_log.LOG_SCHEMA)
     fresh = alert_log.unseen(alert_log.new_alert_rows(raised, run_time), existing)
     sinks.append(fresh.select(*alert_log.LOG_SCHEMA.names), log_path)

@@ -4,6 +4,7 @@ retraining window, model comparison and reference rebuilds."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +36,17 @@ def drift_persistence(spark: SparkSession, data_dir: str, ref_version: int = 1)
     return response.drift_episodes(psi, weeks)
 
 
-def labelled_first_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First receipt per transaction, labelled rows only, with event time and features."""
-    first = batches(spark, data_dir, ["event_time", *FEATURES, "target"], keys=["txn_id"])
+def labelled_first_receipts(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """First receipt per transaction, labelled rows only, with event time and ``columns``."""
+    first = batches(spark, data_dir, ["event_time", *columns, "target"], keys=["txn_id"])
     return first.where(F.col("target").isNotNull())
 
 
 def retraining_window(spark: SparkSession, data_dir: str, days: int = 90, holdout_share: float = 0.2) -> DataFrame:
     """The last ``days`` of labelled production rows; the most recent fifth held out."""
-    recent = response.recent_window(labelled_first_receipts(spark, data_dir), days)
-    split = response.time_holdout(recent, holdout_share)
+    times = labelled_first_receipts(spark, data_dir, [])
+    recent = response.recent_window(labelled_first_receipts(spark, data_dir), days, keys=times)
+    split = response.time_holdout(recent, holdout_share, keys=response.recent_window(times, days))
     return split.select("txn_id", "event_time", *FEATURES, F.col("target").cast("int"), "split")
 
 

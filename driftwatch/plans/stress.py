@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.constants import FEATURES
-from driftwatch.functions.columns import psi_status
+from driftwatch.functions.columns import drift_magnitude, psi_status
 from driftwatch.operators import drift, sampling
-from driftwatch.plans.drift_jobs import reference_long
 from driftwatch.plans.feature_jobs import DEFAULT_WEEKS, SHIFTED_FEATURES
 from driftwatch.session import materialise
 from driftwatch.sources.tables import history_txns, training_features
@@ -30,33 +29,23 @@ def drift_stress_test(
     columns: Sequence[str] = SHIFTED_FEATURES,
     n: int = 5000,
     weeks: Sequence[int] = DEFAULT_WEEKS,
-    ref_version: int = 1,
     seed: int = 42,
 ) -> DataFrame:
-    """Per stand-in batch: shift magnitude and phase, largest PSI, drifted count, status, first alerts."""
-    card = history_txns(spark, data_dir)
-    feats = training_features(card)
+    """Per stand-in week: the injected shift, what the monitor sees of it, and the first weeks with a warning and a critical status.
+
+    The reference is the history's training split, so nothing but the
+    injected shift sets the weeks apart from it.
+    """
+    feats = materialise(training_features(history_txns(spark, data_dir)))
     stds = materialise(sampling.population_stddev(drift.long_values(feats, [], FEATURES)).select("feature", "stddev"))
-    drawn = sampling.batch_sample(card.select("txn_id"), "txn_id", n, weeks, seed)
-    rows = drawn.join(feats, "txn_id")
-    sched = sampling.drift_schedule(rows.select(F.col("batch").alias("week")).distinct())
-    rows = rows.join(F.broadcast(sched.select(F.col("week").alias("batch"), "magnitude")), "batch")
-    shifted = sampling.inject_shift(rows, list(columns), "magnitude", stds, "txn_id", seed=seed, salt=["batch"])
-    long = drift.long_values(shifted.withColumnRenamed("batch", "week"), ["week"], FEATURES)
-    psi = drift.psi_table(long, reference_long(spark, data_dir, ref_version), ["week"])
-    summary = materialise(drift.drift_summary(psi, ["week"]).join(F.broadcast(sched), "week"))
-    status = psi_status("max_psi")
-    firsts = summary.agg(
-        F.min(F.when(F.col("max_psi") >= 0.10, F.col("week"))).alias("first_warning_batch"),
-        F.min(F.when(F.col("max_psi") >= 0.20, F.col("week"))).alias("first_critical_batch"),
-    ).withColumn("_one", F.lit(1))
-    return summary.withColumn("_one", F.lit(1)).join(F.broadcast(firsts), "_one").select(
-        F.col("week").cast("int").alias("batch"),
-        "magnitude",
-        "phase",
-        "max_psi",
-        "n_drifted",
-        status.alias("psi_status"),
-        F.col("first_warning_batch").cast("int"),
-        F.col("first_critical_batch").cast("int"),
+    train = sampling.stratified_split(feats, "target", "txn_id", 0.2, seed).where("split = 'train'")
+    drawn = sampling.batch_sample(feats.select("txn_id"), "txn_id", n, weeks, seed).withColumnRenamed("batch", "week")
+    rows = drawn.join(feats, "txn_id").withColumn("magnitude", drift_magnitude("week"))
+    shifted = materialise(sampling.inject_shift(rows, list(columns), "magnitude", stds, "txn_id", seed=seed, salt=["week"]))
+    psi = drift.psi_table(drift.long_values(shifted, ["week"], FEATURES), drift.long_values(train, [], FEATURES), ["week"])
+    sizes = shifted.groupBy("week", "magnitude").agg(F.count(F.lit(1)).alias("n_txn"))
+    found = materialise(sizes.join(drift.drift_summary(psi, ["week"]), "week").withColumn("status", psi_status("max_psi")))
+    first = found.agg(*[F.min(F.when(F.col("status") == level, F.col("week"))).alias(f"first_{level.lower()}") for level in ("WARNING", "CRITICAL")])
+    return found.withColumn("_one", F.lit(1)).join(F.broadcast(first.withColumn("_one", F.lit(1))), "_one").select(
+        F.col("week").cast("int"), "magnitude", "n_txn", "max_psi", "n_drifted", "status", F.col("first_warning").cast("int"), F.col("first_critical").cast("int")
     )

@@ -63,3 +63,11 @@ def test_log_lines_hold_exactly_one_object(spark):
 def test_run_names_stay_apart_from_week_100(spark):
     names = [r[0] for r in spark.range(1, 121).select(monitor.run_name(F.col("id"))).collect()]
     assert len(set(names)) == 120 and names[0] == "monitoring_week_01" and names[99] == "monitoring_week_100"
+
+
+def test_only_lines_of_one_whole_object_are_alerts(spark):
+    good = '{"severity": "warning", "type": "data_drift", "message": "it\'s } ] fine"}'
+    lines = [good, f"  {good} ", good + "]", good + "] junk", good + "}", good + " " + good, good + ", " + good, good.replace('"', "'"), good[:-1], good + ',"end":1', good + ',"end":1}', f"[{good}]", '"text"', "7"]
+    alerts, rest = alert_log.parse_lines(spark.createDataFrame(list(enumerate(lines)), "line_id long, raw string"))
+    assert {r.line_id for r in alerts.collect()} == {0, 1}
+    assert {r.line_id for r in rest.collect()} == set(range(2, len(lines)))

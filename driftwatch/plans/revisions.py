@@ -10,7 +10,7 @@ delivery that is processed twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,18 +25,6 @@ from driftwatch.sources.tables import first_receipts, read_table
 RECEIPTS = "week int, txn_id long, received_at timestamp, bins array<tinyint>, sign int"
 
 
-def bin_number(value: Column, edges: list[float]) -> Column:
-    """Bin of a value among a feature's few edges; 0 outside them, NULL when missing."""
-
-    def search(low: int, high: int) -> Column:
-        """How many edges lie at or below the value, when it is at least ``low`` and at most ``high``."""
-        middle = (low + high) // 2
-        return F.lit(low) if low == high else F.when(value < edges[middle], search(low, middle)).otherwise(search(middle + 1, high))
-
-    last = F.when(value == edges[-1], len(edges) - 1).when(value > edges[-1], 0) if edges else F.when(F.lit(True), 0)
-    return F.when(value.isNotNull() & ~F.isnan(value), last.otherwise(search(0, max(0, len(edges) - 1)))).cast("tinyint")
-
-
 def known_receipts(spark: SparkSession, store: str, weeks: list[int] | None = None) -> DataFrame:
     """The store's receipts that no later correction took back."""
     rows = sinks.read_or_empty(spark, store, RECEIPTS)
@@ -51,7 +39,7 @@ def process_delivery(spark: SparkSession, rows: DataFrame, edges: DataFrame, sto
     delivery is in the store as a whole or not at all.
     """
     by_feature = {r.feature: list(r.edges) for r in edges.collect()}  # at most eleven edges per feature
-    bins = F.array(*[bin_number(F.col(f).cast("double"), by_feature[f]) for f in FEATURES])
+    bins = F.array(*[drift.bin_number(F.col(f).cast("double"), by_feature[f]) for f in FEATURES])
     arrived = first_receipts(rows.select("week", "txn_id", "received_at", bins.alias("bins"), F.lit(1).alias("sign")))
     weeks = [r.week for r in rows.select("week").distinct().collect()]  # batch numbers, which prune the store's partitions
     old = known_receipts(spark, store, weeks).select("week", "txn_id", F.struct("received_at", "bins").alias("old"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.constants import FEATURES
+from driftwatch.constants import FEATURES, PSI_WARNING
 from driftwatch.functions.columns import clean_category
-from driftwatch.operators import drift, stats
+from driftwatch.operators import drift, joint, stats
 from driftwatch.session import materialise, together
-from driftwatch.plans.drift_jobs import batch_long, reference_long
+from driftwatch.plans.drift_jobs import batch_long, reference_long, week_drift_summary
 from driftwatch.sources.tables import batches, read_table, reference
 
 
@@ -88,3 +88,21 @@ def dataset_drift(spark: SparkSession, data_dir: str, ref_version: int = 1) -> D
     return per_col.join(shares, "week").select(
         F.col("week").cast("int"), "column_name", "test", "drifted", "share_drifted", (F.col("share_drifted") >= 0.5).alias("dataset_drifted")
     )
+
+
+def joint_drift(spark: SparkSession, data_dir: str, ref_version: int = 1, seed: int = 42, fit_rows: int = joint.FIT_ROWS) -> DataFrame:
+    """Whether a classifier can tell each week's transactions from the reference, beside the week's largest PSI.
+
+    A week is drifted when the classifier beats what chance gives in 95 of 100
+    weeks without drift.  ``joint_only`` marks drift in how features go together that no
+    single feature shows.
+    """
+    ref = reference(spark, data_dir, ref_version)
+    if ref.isEmpty():
+        raise ValueError(drift.NO_REFERENCE)
+    told = joint.two_sample_auc(batches(spark, data_dir, FEATURES), ref, seed=seed, fit_rows=fit_rows)
+    rows = F.col("n_ref").cast("double"), F.col("n_batch").cast("double")
+    chance = F.when(F.col("auc").isNotNull(), 0.5 + 1.645 * F.sqrt((rows[0] + rows[1] + 1) / (12 * rows[0] * rows[1])))
+    judged = told.withColumn("drifted", F.col("auc") > chance).join(week_drift_summary(spark, data_dir, ref_version).select("week", "max_psi"), "week", "left")
+    joint_only = F.when(F.col("drifted").isNotNull(), F.col("drifted") & (F.col("max_psi") < PSI_WARNING))
+    return judged.select(F.col("week").cast("int"), "n_ref", "n_batch", "auc", "drifted", "max_psi", joint_only.alias("joint_only"))

@@ -127,17 +127,22 @@ def write_archive(
     rows = pages.select(named(key).cast("long").alias("page_id"), named(url).alias("url"), F.coalesce(named(html), F.lit("")).alias("html"))
     sizes = rows.groupBy("page_id").agg(F.sum(F.octet_length("html") + F.lit(1)).alias("n"))
     shard = F.floor((F.col("cum_n") - F.col("n")) / F.lit(shard_bytes))
-    first = running_sums(sizes, [], "page_id", ["n"]).where("page_id is not null").groupBy(shard.alias("shard")).agg(F.min("page_id").alias("first"))
-    bounds = np.array(sorted(r.first for r in first.select("first").toLocalIterator())[1:], np.int64)  # a number for each shard
+    shards = running_sums(sizes, [], "page_id", ["n"]).groupBy(F.col("page_id").isNull().alias("nameless"), shard.alias("shard")).agg(F.min("page_id").alias("first"), F.max("n").alias("n"))
+    found = list(shards.toLocalIterator())  # a row for each shard
+    bounds = np.array(sorted(r["first"] for r in found if not r.nameless)[1:], np.int64)
+    nameless = sum(-(-r.n // shard_bytes) for r in found if r.nameless)  # pages without a key fill shards of their own
 
     @F.pandas_udf("int")
     def shard_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.where(ids.isna(), 0, bounds.searchsorted(ids.fillna(0).astype("int64"), side="right")))
+        return pd.Series(nameless + bounds.searchsorted(ids.fillna(0).astype("int64"), side="right"))
 
+    spread = F.pmod(F.xxhash64("url", "html"), F.lit(max(1, nameless))).cast("int")
     marks = revisits(rows, least_revisit_bytes).select("page_id", "digest", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"))
     both = rows.select("page_id", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("refers_to"), "url", "html").unionByName(marks)
     # A page's marks stand just before it, so the writer needs no join on the payload.
-    placed = both.withColumn("shard", shard_of("page_id")).repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard", "page_id", F.col("digest").asc_nulls_last(), "url", "html")
+    # Shards are dealt by number: hashing them would put several into one task.
+    numbered = both.withColumn("shard", F.when(F.col("page_id").isNull(), spread).otherwise(shard_of("page_id")))
+    placed = numbered.repartitionById(nameless + len(bounds) + 1, "shard").sortWithinPartitions("shard", "page_id", F.col("digest").asc_nulls_last(), "url", "html")
 
     files, path = opened(folder)
     files.create_dir(f"{path}/parts", recursive=True)

@@ -42,6 +42,16 @@ def test_files_roll_at_the_default_sizes(spark, scratch_dir):
     assert warc.read_archive(spark, f"{scratch_dir}/rolled").count() == 40
 
 
+def test_shards_keep_their_size_without_ids(spark, scratch_dir):
+    """Pages without an id are dealt to several shards, too."""
+    rows = [(i if i % 3 else None, f"u{i}", f"{i:06d}" * 200) for i in range(600)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    manifest = warc.write_archive(pages, f"{scratch_dir}/dealt", shard_bytes=60_000)
+    records = {r.file: r.records for r in manifest.collect()}
+    assert len(records) >= 12 and sum(records.values()) == 600 and max(records.values()) < 100
+    assert warc.read_archive(spark, f"{scratch_dir}/dealt").where("page_id is null").count() == 200
+
+
 def test_no_rows(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.write_archive(pages, f"{scratch_dir}/none").count() == 0

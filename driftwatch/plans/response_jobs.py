@@ -101,7 +101,9 @@ REFERENCE_COLUMNS = ["ref_row_id", "ref_version", "created_at", "channel", *FEAT
 
 
 def next_reference_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: the highest stored reference version plus one."""
+    """One row: the highest stored reference version plus one; 1 where the folder has no reference yet."""
+    if not sinks.table_exists(spark, f"{data_dir.rstrip('/')}/reference_rows.parquet"):
+        return spark.createDataFrame([(1,)], "ref_version int")
     return read_table(spark, data_dir, "reference_rows").agg((F.max("ref_version") + 1).cast("int").alias("ref_version"))
 
 

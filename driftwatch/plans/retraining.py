@@ -32,6 +32,8 @@ LOOP_SCHEMA = f"week int, model_no int, {monitor.RESULT_SCHEMA.removeprefix('wee
 #: Name of the served model in the alert log, whichever number is in force.
 SERVED = "retrained"
 ROWS_PER_TASK = 20_000
+#: Fits that Spark's scheduler can serve at the same time.
+MOST_FITS = 8
 
 
 def needs_retraining(row: Row, before: Sequence[dict], pause: int = 12) -> bool:
@@ -75,6 +77,11 @@ class Retrainer:
         seen = f"{[r for r in self.content if r[0] <= week]}|{self.days}"
         return f"{self.root}/models/week-{week:02d}-{hashlib.sha256(seen.encode()).hexdigest()[:16]}"
 
+    def at_once(self, week: int) -> int:
+        """How many fits like this week's fill the cluster: one where the rows are many."""
+        rows = sum(n for w, n, _ in self.content if week - self.days / 7 < w <= week)
+        return max(1, min(MOST_FITS, self.first.sparkSession.sparkContext.defaultParallelism // max(1, math.ceil(rows / ROWS_PER_TASK))))
+
     def fit(self, week: int) -> None:
         """Leaves the week's train and holdout rows in ``splits`` and its model in ``models``; None where the train rows lack a class."""
         if week in self.models:
@@ -113,15 +120,15 @@ def holdout_quality(holdout: DataFrame, models: dict[str, PipelineModel]) -> dic
 
 
 def retraining_loop(
-    spark: SparkSession, data_dir: str, rounds: int = M.GBT_ROUNDS, seed: int = 42, days: int = 60, ahead: int = 8, store: str | None = None
+    spark: SparkSession, data_dir: str, rounds: int = M.GBT_ROUNDS, seed: int = 42, days: int = 60, store: str | None = None
 ) -> DataFrame:
     """Run the whole cycle over all weeks; one row per week with the model in force and what was decided.
 
     The first model and reference come from labelled history.  A model that
     does better on the most recent fifth of its window is in force from the
     next week on, with the last ``days`` of transactions as its reference.
-    After a new model has been turned down, the next ``ahead`` weeks that call
-    for one are fitted at the same time, as they will most likely be needed.
+    Where one fit leaves most of the cluster idle, the next weeks that call for
+    a new model so far are fitted beside it.
 
     Models, references, results, the PSI of every week against every
     reference, reports, alerts and metrics are kept in one folder per history
@@ -157,14 +164,14 @@ def retraining_loop(
         psi, batch = together(spark, drifted, served)
         return monitor.results_table(batch, psi).orderBy("week").collect()
 
-    waiting, turned_down = look_ahead(), False
+    waiting = look_ahead()
     while waiting:
         now = waiting.pop(0)
         week, retrained, promoted = now.week, needs_retraining(now, rows), False
         if retrained:
-            next_ones = [r.week for r in waiting if r.max_psi >= PSI_CRITICAL and r.f1 is not None and r.f1 < F1_THRESHOLD and r.week not in retrainer.models]
             if week not in retrainer.models:
-                together(spark, *[lambda w=w: retrainer.fit(w) for w in [week, *next_ones[: ahead - 1 if turned_down else 0]]])
+                due = [week, *(r.week for r in waiting if needs_retraining(r, []) and r.week not in retrainer.models)]
+                together(spark, *[lambda w=w: retrainer.fit(w) for w in due[: retrainer.at_once(week)]])
             fitted = retrainer.models[week]
             if fitted:
                 found = holdout_quality(retrainer.splits[week].where(F.col("split") == "holdout"), {"new": fitted, "old": serving})
@@ -172,7 +179,6 @@ def retraining_loop(
                 for name, r in found.items():
                     logged += [(f"retraining_week_{week:02d}", "metric", f"{name}_{metric}", r[metric], None, week) for metric in ("f1", "pr_auc")]
                 logged.append((f"retraining_week_{week:02d}", "param", "promoted", None, str(promoted).lower(), week))
-            turned_down = not promoted
         rows.append({**now.asDict(), "model_no": number, "retrained": retrained, "promoted": promoted})
         if promoted:
             serving, number, version = fitted, number + 1, version + 1

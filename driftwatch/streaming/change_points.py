@@ -1,10 +1,10 @@
 """Day-by-day watch for changed feature means in arriving production rows.
 
-Rows are read with Structured Streaming.  Keyed state holds the first receipt of
-every transaction; when an earlier one turns up, the old values are taken
+Rows are read with Structured Streaming.  The first receipt of every transaction
+is stored; when an earlier one turns up, the old values are taken
 back and the new ones added.  So each micro-batch gives signed corrections to
-the count and the sum of every date and feature, and late or re-sent rows
-correct past dates without reading any stored transaction again.  Sums are
+the count and the sum of every date and feature.  It looks its transactions up
+among the stored ones with one join, whatever their number.  Sums are
 exact decimals: neither the order of arrival nor a restart changes them.
 
 The daily sums hold a row per date and feature.  A two-sided cumulative sum
@@ -20,7 +20,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from driftwatch.constants import FEATURES
 from driftwatch.functions.columns import epoch_day
@@ -29,23 +28,22 @@ from driftwatch.session import run_folder
 from driftwatch.sources import sinks
 from driftwatch.sources.tables import reference
 
+RECEIPTS = "txn_id long, received long, day long, values array<double>, replaced struct<day: long, values: array<double>>"
 TOTALS = "day long, feature string, n long, total decimal(38,15)"
 ALARMS = "feature string, alarm_day date, direction string, start_day date, mean_before double, mean_after double"
 
 
-def corrections(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new rows of one transaction change: its old values with sign -1, those of its first receipt with +1."""
-    old = state.get if state.exists else None
-    first = old
-    for rows in frames:
-        received = rows["received"].to_numpy()
-        at = int(received.argmin())
-        if first is None or received[at] < first[0]:
-            first = (int(received[at]), int(rows["day"].iat[at]), [None if v is None or v != v else float(v) for v in rows["values"].iat[at]])
-    if first is not old:
-        state.update(first)
-        changed = [(sign, row[1], row[2]) for sign, row in ((-1, old), (1, first)) if row is not None]
-        yield pd.DataFrame(changed, columns=["sign", "day", "values"])
+def earliest(receipts: DataFrame) -> DataFrame:
+    """``(txn_id, received, day, values)`` of each transaction's first receipt."""
+    return receipts.groupBy("txn_id").agg(F.min_by(F.struct("received", "day", "values"), "received").alias("first")).select("txn_id", "first.*")
+
+
+def new_first_receipts(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """First receipts among ``rows`` that are earlier than the stored one of their transaction, which they replace, or have none."""
+    first = earliest(rows)
+    known = earliest(stored.join(first.select("txn_id"), "txn_id", "left_semi"))
+    known = known.select("txn_id", F.col("received").alias("before"), F.struct("day", "values").alias("replaced"))
+    return first.join(known, "txn_id", "left").where(F.col("before").isNull() | (F.col("received") < F.col("before"))).drop("before")
 
 
 def daily_changes(changed: DataFrame) -> DataFrame:
@@ -61,24 +59,30 @@ def daily_changes(changed: DataFrame) -> DataFrame:
 def start(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = 1000) -> StreamingQuery:
     """Take in what has arrived in ``source`` since the last run with the same ``root``, then stop.
 
-    ``root`` keeps the stream's checkpoint and the daily sums, each increment's
-    under its number: a repeated increment replaces its own.
+    ``root`` keeps the stream's checkpoint, the first receipts and the daily sums,
+    each increment's under its number: a repeated increment replaces its own.
     """
     rows = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     values = F.array(*[F.col(f).cast("double") for f in FEATURES])
     narrow = rows.select("txn_id", F.unix_micros("received_at").alias("received"), epoch_day("event_time").alias("day"), values.alias("values"))
-    changed = narrow.groupBy("txn_id").applyInPandasWithState(
-        corrections, "sign int, day long, values array<double>", "received long, day long, values array<double>", "update", GroupStateTimeout.NoTimeout
-    )
+    receipts = f"{root}/receipts"
 
     def add(batch: DataFrame, epoch: int) -> None:
-        sums = daily_changes(batch)
+        if epoch > 0:
+            stored = spark.read.schema(f"{RECEIPTS}, epoch int").parquet(receipts).where(F.col("epoch") < epoch)
+            found = new_first_receipts(batch, stored)
+        else:
+            found = earliest(batch).withColumn("replaced", F.lit(None).cast("struct<day: long, values: array<double>>"))
+        sinks.overwrite(found, f"{receipts}/epoch={epoch}")
+        kept = spark.read.schema(RECEIPTS).parquet(f"{receipts}/epoch={epoch}")
+        taken_back = kept.where(F.col("replaced").isNotNull()).select(F.lit(-1).alias("sign"), "replaced.day", "replaced.values")
+        sums = daily_changes(kept.select(F.lit(1).alias("sign"), "day", "values").unionByName(taken_back))
         if epoch > 0:
             sums = sums.unionByName(spark.read.schema(TOTALS).parquet(f"{root}/totals/epoch={epoch - 1}"))
         both = sums.groupBy("day", "feature").agg(F.sum("n").alias("n"), F.sum("total").cast("decimal(38,15)").alias("total"))
         sinks.overwrite(both.coalesce(1), f"{root}/totals/epoch={epoch}")
 
-    return changed.writeStream.foreachBatch(add).outputMode("update").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+    return narrow.writeStream.foreachBatch(add).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
 
 
 def mean_changes(days: Iterable[tuple[int, int, float]], mean: float, spread: float, slack: float = 0.1, limit: float = 100.0) -> Iterator[tuple]:

@@ -74,6 +74,17 @@ def test_an_earlier_receipt_replaces_the_values_of_a_later_one(spark, scratch_di
     assert [(r.day, r.n, float(r.total)) for r in left] == [(day, 1, 0.7), (day + 1, 1, 0.2)]
 
 
+def test_receipts_are_looked_up_with_one_join(spark):
+    def receipts(rows):
+        return spark.createDataFrame(rows, "txn_id long, received long, day long, values array<double>")
+
+    stored = receipts([(1, 5, 3, [0.1]), (1, 4, 2, [0.7]), (2, 5, 3, [0.2]), (9, 1, 1, [0.9])])
+    found = change_points.new_first_receipts(receipts([(1, 3, 1, [0.5]), (2, 6, 9, [9.0]), (3, 8, 4, [0.3]), (3, 7, 4, [0.4])]), stored)
+    rows = {r["txn_id"]: (r["received"], r["day"], r["values"], r["replaced"]) for r in found.collect()}
+    assert rows == {1: (3, 1, [0.5], (2, [0.7])), 3: (7, 4, [0.4], None)}
+    assert "Python" not in found._jdf.queryExecution().toString()  # no call for each transaction
+
+
 def test_a_shift_is_dated_from_where_it_began():
     days = [(day, 50, 50 * (0.0 if day < 20 else 1.5)) for day in range(40)]
     (alarm, direction, since, before, after), = change_points.mean_changes(days, 0.0, 1.0)

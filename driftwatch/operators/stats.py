@@ -8,8 +8,9 @@
 
 Both numeric tests compare a batch's empirical distribution function with
 the reference's.  Reference and batch values are counted per value and split
-into value ranges, so a feature or a batch holding most of the rows is still
-spread over many tasks, and reference rows are never copied per batch.  A
+into value ranges of limited size, so a feature or a batch holding most of the
+rows is still spread over many tasks, a comparison needs no more memory where
+there are more rows, and reference rows are never copied per batch.  A
 small table says how many values of each side lie before a range; with it,
 every range is compared by itself and the parts are put together.
 """
@@ -29,6 +30,19 @@ KS_ALPHA = 0.05
 WASSERSTEIN_THRESHOLD = 0.1
 JS_THRESHOLD = 0.1
 SD_FLOOR = 0.001
+#: A value range holds at most 2 to this power counted values.
+RANGE_BITS = 17
+
+
+def value_ranges(counts: DataFrame, key: str, bits: int) -> DataFrame:
+    """Stored ``counts`` with the number of their ``range``, ascending with the value; each holds at most ``2 ** bits`` rows.
+
+    Equal values may fall on both sides of a border.
+    """
+    order = [F.col(key), F.col("value").asc_nulls_first()]
+    # Within a partition the ids count its rows one by one, so their upper bits change after 2 ** bits rows.
+    number = F.shiftright(F.monotonically_increasing_id(), bits)
+    return materialise(counts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("range", number))
 
 
 def carried_counts(parts: pd.DataFrame, group: Sequence[str]) -> pd.DataFrame:
@@ -107,7 +121,7 @@ def distances(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str] =
     ref = ref_long.select(F.lit(False).alias("batch"), *[F.lit(None).cast(types[g]).alias(g) for g in group], key, value)
     both = ref.unionByName(batch_long.select(F.lit(True).alias("batch"), *group, key, value))
     counts = both.groupBy("batch", *group, key, "value").agg(F.count("*").alias("c"))
-    ranged = materialise(counts.repartitionByRange(key, F.col("value").asc_nulls_first()).withColumn("range", F.spark_partition_id()))
+    ranged = value_ranges(counts, key, RANGE_BITS)
 
     fields = ", ".join(f"`{g}` {types[g].simpleString()}" for g in group)
     name = f"`{key}` {types[key].simpleString()}"
@@ -120,7 +134,7 @@ def distances(ref_long: DataFrame, batch_long: DataFrame, group: Sequence[str] =
     def compare(points: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
         return range_distances(points, carried, group).assign(**{key: carried[key].iloc[0]})
 
-    carried = parts.groupBy(key).applyInPandas(carry, f"{name}, range int, batch boolean, {fields}, before long, total long, next double")
+    carried = parts.groupBy(key).applyInPandas(carry, f"{name}, range long, batch boolean, {fields}, before long, total long, next double")
     compared = ranged.groupBy(key, "range").cogroup(carried.groupBy(key, "range")).applyInPandas(compare, f"{fields}, {name}, n_batch long, n_ref long, gap double, area double")
     whole = compared.groupBy(*group, key).agg(F.max("n_ref").alias("n_ref"), F.max("n_batch").alias("n_batch"), F.max("gap").alias("gap"), F.sum("area").alias("area"))
     spread = ref.groupBy(key).agg(F.stddev_pop("value").alias("sd_ref"))

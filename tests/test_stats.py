@@ -73,6 +73,13 @@ def test_against_brute_force_with_ties_and_missing(spark):
         assert ws[(w, f)].normalised == pytest.approx(ws[(w, f)].distance / max(0.001, sd), rel=1e-9)
 
 
+def test_a_value_range_has_a_limited_size(spark):
+    rows = [(f, float(v % 97)) for f in ("a", "b") for v in range(500)]
+    ranged = stats.value_ranges(_long(spark, rows, False), "feature", 4)
+    ranges = ranged.groupBy("feature", "range").agg({"value": "count"}).collect()
+    assert sum(r[2] for r in ranges) == 1000 and max(r[2] for r in ranges) <= 16
+
+
 def test_empty_side_gives_nulls(spark):
     ref = _long(spark, [("x", 1.0), ("x", 2.0), ("y", None)], False)
     batch = _long(spark, [(1, "x", None), (1, "y", 1.0)], True)

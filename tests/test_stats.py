@@ -80,6 +80,19 @@ def test_a_value_range_has_a_limited_size(spark):
     assert sum(r[2] for r in ranges) == 1000 and max(r[2] for r in ranges) <= 16
 
 
+@pytest.mark.parametrize("bits", [0, 3])
+def test_small_value_ranges_give_the_same_distances(spark, monkeypatch, bits):
+    monkeypatch.setattr(stats, "RANGE_BITS", bits)
+    rnd = random.Random(3)
+    ref = [round(rnd.gauss(0, 1), 1) for _ in range(200)]
+    batches = {w: [round(rnd.gauss(0.4 * w, 1), 1) for _ in range(60 * w)] for w in (1, 2)}
+    found = stats.distances(_long(spark, [("x", v) for v in ref], False), _long(spark, [(w, "x", v) for w, vs in batches.items() for v in vs], True)).collect()
+    assert len(found) == 2
+    for r in found:
+        assert r.gap == pytest.approx(brute_ks(ref, batches[r.week]), abs=1e-12)
+        assert r.area == pytest.approx(brute_w1(ref, batches[r.week]), rel=1e-9)
+
+
 def test_empty_side_gives_nulls(spark):
     ref = _long(spark, [("x", 1.0), ("x", 2.0), ("y", None)], False)
     batch = _long(spark, [(1, "x", None), (1, "y", 1.0)], True)

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from driftwatch.operators import stats
 from driftwatch.plans import stats_jobs
 
 
@@ -31,3 +32,9 @@ def test_verdicts_follow_the_chosen_tests(spark, data_root):
         share = sum(verdicts) / len(verdicts) if verdicts else None
         assert rows[0].share_drifted == pytest.approx(share)
         assert all(r.dataset_drifted == (share is not None and share >= 0.5) for r in rows)
+
+
+def test_verdicts_do_not_depend_on_the_size_of_value_ranges(spark, sf0001, monkeypatch):
+    whole = stats_jobs.dataset_drift(spark, sf0001).orderBy("week", "column_name").collect()
+    monkeypatch.setattr(stats, "RANGE_BITS", 5)
+    assert whole and stats_jobs.dataset_drift(spark, sf0001).orderBy("week", "column_name").collect() == whole

@@ -31,7 +31,6 @@ from driftwatch.sources.tables import batches, first_receipts, read_table
 LOOP_SCHEMA = f"week int, model_no int, {monitor.RESULT_SCHEMA.removeprefix('week int, ')}, retrained boolean, promoted boolean"
 #: Name of the served model in the alert log, whichever number is in force.
 SERVED = "retrained"
-ROWS_PER_TASK = 20_000
 #: Fits that Spark's scheduler can serve at the same time.
 MOST_FITS = 8
 
@@ -80,7 +79,7 @@ class Retrainer:
     def at_once(self, week: int) -> int:
         """How many fits like this week's fill the cluster: one where the rows are many."""
         rows = sum(n for w, n, _ in self.content if week - self.days / 7 < w <= week)
-        return max(1, min(MOST_FITS, self.first.sparkSession.sparkContext.defaultParallelism // max(1, math.ceil(rows / ROWS_PER_TASK))))
+        return max(1, min(MOST_FITS, self.first.sparkSession.sparkContext.defaultParallelism // max(1, math.ceil(rows / M.ROWS_PER_TASK))))
 
     def fit(self, week: int) -> None:
         """Leaves the week's train and holdout rows in ``splits`` and its model in ``models``; None where the train rows lack a class."""
@@ -97,8 +96,7 @@ class Retrainer:
             self.models[week] = None
             return
         if not sinks.table_exists(spark, f"{path}/fitted"):  # written last, so that a broken run leaves no half model in use
-            # Hundreds of short passes: few rows are quicker in few tasks.
-            rows = M.with_class_weight(train, size.legit / size.fraud).coalesce(math.ceil((size.legit + size.fraud) / ROWS_PER_TASK)).persist(StorageLevel.MEMORY_AND_DISK)
+            rows = M.evenly_spread(M.with_class_weight(train, size.legit / size.fraud), size.legit + size.fraud).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 M.fit(rows, M.classifier_pipeline(rounds=self.rounds, seed=self.seed)).write().overwrite().save(path)
             finally:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.constants import FEATURES
 from driftwatch.operators import drift, quality
-from driftwatch.plans.retraining import decisions, is_better, needs_retraining, retraining_loop
+from driftwatch.plans.retraining import decisions, is_better, needs_retraining, retraining_loop, weeks_to_retrain
 from driftwatch.sources.tables import first_receipts, read_table
 
 
@@ -36,6 +36,12 @@ def test_when_a_new_model_is_needed(now, before, expected):
     assert needs_retraining(Row(**now), before) is expected
 
 
+def test_weeks_of_lasting_drift_are_known_ahead():
+    coming = [Row(**week(n, 0.5, f1=0.7 if n == 18 else None)) for n in range(1, 32)]
+    assert weeks_to_retrain(coming, []) == [3, 16, 18, 31]
+    assert weeks_to_retrain(coming[2:], [week(1, 0.5), week(2, 0.5, True)]) == [15, 18, 31]
+
+
 def test_a_better_model_is_worse_in_nothing():
     old = Row(f1=0.8, pr_auc=0.5)
     assert is_better(Row(f1=0.8, pr_auc=0.6), old) and is_better(Row(f1=0.9, pr_auc=0.5), old)

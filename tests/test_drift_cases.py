@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftwatch.operators import drift
 
@@ -131,3 +133,14 @@ def test_summary_counts_strictly_above_warning(spark):
     out = {r.week: r for r in drift.drift_summary(psi).collect()}
     assert out[1].max_psi == pytest.approx(0.10) and out[1].n_drifted == 0
     assert out[2].max_psi == 0.0 and out[2].n_drifted == 0
+
+
+def test_a_value_is_compared_with_few_edges(spark):
+    inf, edges = math.inf, [-math.inf, -1.0, 0.0, 2.5, math.inf]
+    values = [None, math.nan, -inf, -3.0, -1.0, -0.0, 2.0, 2.5, 9.0, inf]
+    for known, bins in ((edges, [None, None, 1, 1, 2, 3, 3, 4, 4, 4]), (edges[1:4], [None, None, None, None, 1, 2, 2, 2, None, None]), ([1.0], [None] * 10), ([], [None] * 10)):
+        wide = drift.with_edge_columns(spark.createDataFrame([(known,)], "edges array<double>"))
+        rows = _ref(spark, values).select(F.when(~F.isnan("value"), F.col("value")).alias("value")).coalesce(1).crossJoin(wide)
+        assert [r[0] for r in rows.select(drift.bin_from_edge_columns(F.col("value"))).collect()] == bins
+    text = str(drift.bin_from_edge_columns(F.col("value")))
+    assert all(len(re.findall(rf"_e{i}\b", text)) == 1 for i in range(1, 11))
